@@ -55,6 +55,27 @@ best AS (
     SELECT *, row_number() OVER (PARTITION BY "user" ORDER BY score DESC, other) AS r
     FROM pair_scores)
   WHERE r = 1
+),
+name_counts AS (
+  SELECT uname, word, count(*) AS tf FROM occurrences WHERE uname IS NOT NULL GROUP BY uname, word
+),
+name_edges AS (
+  SELECT uname AS "user", word FROM (
+    SELECT *, row_number() OVER (PARTITION BY uname ORDER BY tf DESC, word) AS r FROM name_counts)
+  WHERE r <= 100
+)
+"""
+
+# Yesterday's vocabulary file parsed into (user, words).
+_VOCAB_CTE = r"""
+vocab AS (
+  SELECT f[1] AS "user", CASE WHEN len(f) >= 2 AND f[2] NOT IN ('', '\N') THEN f[2] END AS words
+  FROM (SELECT string_split(regexp_replace(value, '\r$', ''), ',') AS f FROM vocab_lines)
+),
+old_pairs AS (
+  SELECT DISTINCT "user", word FROM (
+    SELECT "user", unnest(list_filter(string_split(words, '|'), lambda w: w <> '')) AS word
+    FROM vocab WHERE words IS NOT NULL)
 )
 """
 
@@ -166,3 +187,43 @@ LOOKUP_MATCH_REQUESTS_SQL = _with(
              FROM lookups WHERE kind = 'user' AND value IS NOT NULL) r
        JOIN best b ON b."user" = r."user" """
 )
+
+
+def _with_vocab(select: str) -> str:
+    return "WITH " + _TOKEN_CTES.strip() + ",\n" + _VOCAB_CTE.strip() + "\n" + select.strip()
+
+
+VOCAB_TEXT_SCAN_SQL = "WITH " + _VOCAB_CTE.strip() + """\nSELECT "user", words FROM vocab"""
+
+DAILY_ACTIVE_VOCAB_SQL = "WITH " + _VOCAB_CTE.strip() + """
+SELECT v."user", v.words FROM vocab v JOIN posts t ON v."user" = t."user".screen_name"""
+
+USER_VOCAB_UPSERT_SQL = _with_vocab(
+    """, new_rows AS (
+         SELECT "user", string_agg(word, '|' ORDER BY word) AS words FROM name_edges GROUP BY "user")
+       SELECT "user", words FROM new_rows
+       UNION ALL
+       SELECT "user", max(words) FROM vocab WHERE "user" NOT IN (SELECT "user" FROM new_rows) GROUP BY "user" """
+)
+
+VOCAB_USER_UPSERT_SQL = _with_vocab(
+    """, new_rows AS (
+         SELECT word, string_agg("user", '|' ORDER BY "user") AS users FROM name_edges GROUP BY word)
+       SELECT word, users FROM new_rows
+       UNION ALL
+       SELECT word, string_agg("user", '|' ORDER BY "user") FROM old_pairs
+       WHERE word NOT IN (SELECT word FROM new_rows) GROUP BY word"""
+)
+
+VOCAB_DRIFT_SQL = _with_vocab(
+    """, users AS (SELECT "user" FROM vocab UNION SELECT "user" FROM name_edges),
+       both_sides AS (
+         SELECT coalesce(y."user", t."user") AS "user", y.word AS yw, t.word AS tw
+         FROM old_pairs y FULL OUTER JOIN name_edges t ON y."user" = t."user" AND y.word = t.word)
+       SELECT u."user",
+              count(b.tw) FILTER (WHERE b.yw IS NULL) AS added,
+              count(b.yw) FILTER (WHERE b.tw IS NULL) AS removed,
+              count(b.yw) FILTER (WHERE b.tw IS NOT NULL) AS kept
+       FROM users u LEFT JOIN both_sides b ON b."user" = u."user"
+       GROUP BY u."user" """
+)
