@@ -52,7 +52,7 @@ def overlap_scores(edges: DataFrame, key: str = "uid", block_size: int = DEFAULT
 
 
 def overlap_with(chosen: DataFrame, edges: DataFrame, key: str = "uid",
-                 block_size: int = DEFAULT_BLOCK) -> DataFrame:
+                 block_size: int = DEFAULT_BLOCK, exclude_self: bool = True) -> DataFrame:
     """Overlap scores of chosen users against everyone: ``(user, other, score)``.
 
     ``chosen`` holds ``(user, word)`` edges of the users asked about. The
@@ -63,7 +63,9 @@ def overlap_with(chosen: DataFrame, edges: DataFrame, key: str = "uid",
     blocks = _word_blocks(e, block_size, 1)
     right = e.join(blocks, "word").withColumn("rb", F.pmod(F.xxhash64("other"), F.col("nb")).cast("int"))
     left = chosen.join(blocks, "word").select("user", "word", _block_range(F.col("nb")).alias("rb"))
-    pairs = left.join(right.drop("nb"), ["word", "rb"]).where(F.col("user") != F.col("other"))
+    pairs = left.join(right.drop("nb"), ["word", "rb"])
+    if exclude_self:
+        pairs = pairs.where(F.col("user") != F.col("other"))
     return pairs.groupBy("user", "other").agg(F.count(F.lit(1)).alias("score"))
 
 

@@ -7,6 +7,26 @@ tokenizer is the same lookaround-free pattern chain as
 ``kindred.functions.text``.
 """
 
+def token_list_sql(desc: str, text: str, stops: str) -> str:
+    """DuckDB expression: ordered tokens of ``desc`` + ' ' + ``text`` (steps 1 to 11)."""
+    clean = (
+        f"lower(regexp_replace(regexp_replace(coalesce({desc}, '') || ' ' || {text}, "
+        r"'[^\x01-\x7E]', '', 'g'), '^https?://[^ ]+', ''))"
+    )
+    words = (
+        "regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(" + clean + ", "
+        r"""'[;@#$%&?!()\[\]{}<>"]|\.\.\.|--', ' ', 'g'), """
+        r"'[:,]([^0-9]|$)', ' \1', 'g'), "
+        r"""'([^'' ])(n''t|''ll|''re|''ve|''s|''m|''d)\b', '\1 \2', 'g'), """
+        r"'\b(?:(can)(not)|(gon|wan)(na)|(got)(ta)|(gim|lem)(me))\b', '\1\3\5\7 \2\4\6\8', 'g'), "
+        r"'[!-/:-@\[-`{-~]', '', 'g')"
+    )
+    return (
+        f"list_filter(string_split_regex({words}, " + r"'[\x01-\x20]+'), "
+        f"lambda t: t <> '' AND NOT list_contains({stops}, t))"
+    )
+
+
 # English posts, their cleaned text and their word string (steps 1 to 9).
 _TOKEN_CTES = r"""
 stops AS (SELECT list(term) AS words FROM stop_terms WHERE term IS NOT NULL),

@@ -1,0 +1,54 @@
+"""A keyed table on plain files that streaming micro-batches upsert into.
+
+Each micro-batch writes its upserted rows into its own ``batch=<id>``
+partition with dynamic partition overwrite, so a retried batch replaces
+exactly what it wrote before and the store stays idempotent. The current
+table keeps, for every key, the row of the latest batch. ``compact`` folds
+the log into one snapshot partition when it grows long.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+BATCH_COL = "batch"
+
+
+class KeyedStore:
+    def __init__(self, root: str, keys: list[str]):
+        self.root = root
+        self.keys = keys
+
+    def write_batch(self, rows: DataFrame, batch_id: int) -> None:
+        (
+            rows.withColumn(BATCH_COL, F.lit(int(batch_id)).cast("long"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(BATCH_COL)
+            .parquet(self.root)
+        )
+
+    def upsert_batch(self, rows: DataFrame, batch_id: int) -> None:
+        """``foreachBatch`` handler: write the batch's rows under its batch id."""
+        self.write_batch(rows, batch_id)
+
+    def current(self, spark: SparkSession, schema=None) -> DataFrame:
+        """One row per key: the row written by the greatest batch."""
+        try:
+            log = spark.read.parquet(self.root)
+        except Exception:
+            if schema is None:
+                raise
+            return spark.createDataFrame([], schema)
+        values = [c for c in log.columns if c not in self.keys and c != BATCH_COL]
+        latest = log.groupBy(*self.keys).agg(
+            F.max(F.struct(F.col(BATCH_COL), *[F.col(c) for c in values])).alias("_v")
+        )
+        return latest.select(*self.keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+
+    def compact(self, spark: SparkSession, snapshot_batch: int, target: str) -> "KeyedStore":
+        """Write the current table as one batch of a new store at ``target``."""
+        snap = KeyedStore(target, self.keys)
+        snap.write_batch(self.current(spark), snapshot_batch)
+        return snap
