@@ -21,7 +21,7 @@ from kindred.session import work_dir
 MAX_ROUNDS = 64
 
 
-def _ensure_checkpoint_dir(df: DataFrame) -> None:
+def ensure_checkpoint_dir(df: DataFrame) -> None:
     spark = df.sparkSession
     if not spark.sparkContext.getCheckpointDir():
         work_dir(spark, "graph")
@@ -35,7 +35,7 @@ def _compose(p: DataFrame) -> DataFrame:
 
 def components(best: DataFrame) -> DataFrame:
     """``(user, component)``: component = smallest node id (as a string) of each component."""
-    _ensure_checkpoint_dir(best)
+    ensure_checkpoint_dir(best)
     f = best.select(F.col("user").alias("node"), F.col("other").alias("target")).checkpoint()
     # p jumps an even number of steps (2, 4, 8, ...). Once p(x) is on x's
     # cycle, further even jumps leave it in place, and a pointer that stays
@@ -67,7 +67,7 @@ def damped_rank(best: DataFrame, damping: float = 0.85, rounds: int = 9) -> Data
     S_2K = S_K + d^K A^K S_K and A^2K = A^K A^K; the truncated tail is below
     d^(2^rounds), under 1e-18 for the default nine rounds.
     """
-    _ensure_checkpoint_dir(best)
+    ensure_checkpoint_dir(best)
     p = best.select(F.col("user").alias("node"), F.col("other").alias("target")).checkpoint()
     n = p.count()
     s = p.select("node", F.lit(1.0).alias("mass")).checkpoint()

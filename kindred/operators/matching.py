@@ -2,14 +2,16 @@
 
 score(a, b) is the number of words both a's and b's vocabularies hold.
 
-Pair counting is a self-join of the edge table on ``word``. A word held by
-``n`` users yields ``n * (n - 1)`` pairs, and one word can be held by a large
-share of all users, so a plain join would put all of that word's pairs into
-one task. Each word's users are therefore split into hash blocks of about
-``block_size`` users, and the join key is ``(word, left block, right block)``:
-every task sees at most about ``block_size ** 2`` pairs whatever the word's
-popularity. The split is exact: every pair of a word's users meets in exactly
-one block pair. Words held by one user make no pair and are dropped first.
+Pair counting joins the edge table with per-word posting lists. A word held
+by ``n`` users yields ``n * (n - 1)`` pairs and one word can be held by a
+large share of all users, so a word's users are split into hash blocks of
+about ``block_size`` and its posting list is one bounded array per block.
+Every edge ``(user, word)`` is joined to each block of its word; those rows
+(edge-sized, not pair-sized) are repartitioned by ``user`` and only then
+exploded into pairs, so the pairs are counted and ranked inside the task
+that produced them and never cross the network. The split is exact: every
+pair of a word's users meets in exactly one (edge, block) row. Words held by
+a single user make no pair and are dropped first.
 """
 
 from __future__ import annotations
@@ -36,17 +38,43 @@ def _block_range(nb) -> F.Column:
     return F.explode(F.sequence(F.lit(0), nb - F.lit(1)))
 
 
+def posting_blocks(edges: DataFrame, key: str = "uid", block_size: int = DEFAULT_BLOCK,
+                   min_users: int = 2) -> tuple[DataFrame, DataFrame]:
+    """``(word, nb)`` block counts and ``(word, b, others)`` bounded posting arrays."""
+    e = edges.select(F.col(key).alias("other"), "word")
+    blocks = _word_blocks(e, block_size, min_users)
+    keyed = e.join(blocks, "word").withColumn("b", F.pmod(F.xxhash64("other"), F.col("nb")).cast("int"))
+    postings = keyed.groupBy("word", "b").agg(F.collect_list("other").alias("others"))
+    return blocks, postings
+
+
+def _pair_partitions(df: DataFrame) -> int:
+    spark = df.sparkSession
+    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(shuffle, spark.sparkContext.defaultParallelism)
+
+
+def _pairs_from(chosen: DataFrame, blocks: DataFrame, postings: DataFrame, by_user: bool) -> DataFrame:
+    """``(user, other)`` rows: each chosen edge against every posting block of its word."""
+    reps = chosen.join(blocks, "word").select("user", "word", _block_range(F.col("nb")).alias("b"))
+    joined = reps.join(postings, ["word", "b"]).select("user", "others")
+    if by_user:
+        # An explicit count keeps adaptive execution from merging these small,
+        # edge-sized partitions: the pairs they explode into are the real work.
+        joined = joined.repartition(_pair_partitions(joined), "user")
+    return joined.select("user", F.explode("others").alias("other"))
+
+
 def overlap_scores(edges: DataFrame, key: str = "uid", block_size: int = DEFAULT_BLOCK,
                    min_overlap: int = 1) -> DataFrame:
-    """``(user, other, score)`` for every ordered pair of distinct users sharing a word."""
-    e = edges.select(F.col(key).alias("_u"), "word")
-    blocks = _word_blocks(e, block_size, 2)
-    keyed = e.join(blocks, "word").withColumn("_b", F.pmod(F.xxhash64("_u"), F.col("nb")).cast("int"))
-    left = keyed.select("word", F.col("_u").alias("user"), F.col("_b").alias("lb"),
-                        _block_range(F.col("nb")).alias("rb"))
-    right = keyed.select("word", F.col("_u").alias("other"), F.col("_b").alias("rb"),
-                         _block_range(F.col("nb")).alias("lb"))
-    pairs = left.join(right, ["word", "lb", "rb"]).where(F.col("user") != F.col("other"))
+    """``(user, other, score)`` for every ordered pair of distinct users sharing a word.
+
+    The result is hash-partitioned by ``user``, so ranking per user needs no
+    further shuffle.
+    """
+    blocks, postings = posting_blocks(edges, key, block_size, 2)
+    chosen = edges.select(F.col(key).alias("user"), "word")
+    pairs = _pairs_from(chosen, blocks, postings, by_user=True).where(F.col("user") != F.col("other"))
     scores = pairs.groupBy("user", "other").agg(F.count(F.lit(1)).alias("score"))
     return scores.where(F.col("score") >= min_overlap) if min_overlap > 1 else scores
 
@@ -55,15 +83,11 @@ def overlap_with(chosen: DataFrame, edges: DataFrame, key: str = "uid",
                  block_size: int = DEFAULT_BLOCK, exclude_self: bool = True) -> DataFrame:
     """Overlap scores of chosen users against everyone: ``(user, other, score)``.
 
-    ``chosen`` holds ``(user, word)`` edges of the users asked about. The
-    full edge side is split into hash blocks per word and the chosen side is
-    copied to each block, so a popular word never lands in a single task.
+    ``chosen`` holds ``(user, word)`` rows of the users asked about; only
+    their pairs are formed, against bounded posting blocks of all users.
     """
-    e = edges.select(F.col(key).alias("other"), "word")
-    blocks = _word_blocks(e, block_size, 1)
-    right = e.join(blocks, "word").withColumn("rb", F.pmod(F.xxhash64("other"), F.col("nb")).cast("int"))
-    left = chosen.join(blocks, "word").select("user", "word", _block_range(F.col("nb")).alias("rb"))
-    pairs = left.join(right.drop("nb"), ["word", "rb"])
+    blocks, postings = posting_blocks(edges, key, block_size, 1)
+    pairs = _pairs_from(chosen, blocks, postings, by_user=False)
     if exclude_self:
         pairs = pairs.where(F.col("user") != F.col("other"))
     return pairs.groupBy("user", "other").agg(F.count(F.lit(1)).alias("score"))
@@ -87,18 +111,18 @@ def top_k_matches(scores: DataFrame, k: int = 5) -> DataFrame:
 
 
 def shared_words(pairs: DataFrame, edges: DataFrame, key: str = "uid") -> DataFrame:
-    """Add ``shared``: the words both users of each ``(user, other)`` row hold, sorted and joined.
+    """Add ``shared``: the words both users of each ``(user, other, ...)`` row hold, sorted and joined.
 
     Both joins are on unique edge keys, so they fan out at most by the
-    vocabulary size of one user.
+    vocabulary size of one user. Rows whose users share no word are dropped
+    (a match always shares at least one).
     """
     mine = edges.select(F.col(key).alias("user"), "word")
     theirs = edges.select(F.col(key).alias("other"), "word")
-    common = pairs.select("user", "other").join(mine, "user").join(theirs, ["other", "word"])
-    joined = common.groupBy("user", "other").agg(
+    common = pairs.join(mine, "user").join(theirs, ["other", "word"])
+    return common.groupBy(*pairs.columns).agg(
         F.array_join(F.array_sort(F.collect_list("word")), SEP).alias("shared")
     )
-    return pairs.join(joined, ["user", "other"], "left")
 
 
 def mutual_best_matches(best: DataFrame) -> DataFrame:

@@ -46,11 +46,15 @@ def explode_terms(df: DataFrame, token_source, stop_words: Iterable[str], keys:
 
     Filtering after the explode keeps the predicates in generated code (the
     stop-word test is a hash-set lookup) instead of per-array lambdas.
+    ``explode_outer`` is used on purpose: for an inner ``explode`` the
+    optimizer infers a ``size(tokens) > 0`` filter that would evaluate the
+    whole cleaning chain a second time; the one null row an empty list gives
+    fails the non-empty test below.
     """
     words = list(stop_words)
     w = F.col("word")
     return (
-        df.select(*keys, F.explode(token_source).alias("word"))
+        df.select(*keys, F.explode_outer(token_source).alias("word"))
         .where(T.keep_token(w, words) & T.is_term(w))
     )
 
@@ -133,8 +137,8 @@ def post_bigrams(posts: DataFrame, stop_words: Iterable[str]) -> DataFrame:
     """``(uid, bigram, n)``: consecutive term pairs within each composed post."""
     toks = T.tokens(F.col("user.description"), F.col("text"), stop_words)
     pairs = posts.select(
-        F.col("user.id_str").alias("uid"), F.explode(T.bigrams(T.terms(toks))).alias("bigram")
-    )
+        F.col("user.id_str").alias("uid"), F.explode_outer(T.bigrams(T.terms(toks))).alias("bigram")
+    ).where(F.col("bigram").isNotNull())
     return pairs.groupBy("uid", "bigram").agg(F.count(F.lit(1)).alias("n"))
 
 
@@ -156,7 +160,7 @@ def weighted_term_counts(posts: DataFrame, stop_words: Iterable[str], desc_weigh
         ).alias("sides"),
     ).select("uid", F.inline("sides"))
     words = list(stop_words)
-    occ = sides.select("uid", "w", F.explode("raw").alias("word")).where(
+    occ = sides.select("uid", "w", F.explode_outer("raw").alias("word")).where(
         T.keep_token(F.col("word"), words) & T.is_term(F.col("word"))
     )
     return (

@@ -247,3 +247,22 @@ VOCAB_DRIFT_SQL = _with_vocab(
        FROM users u LEFT JOIN both_sides b ON b."user" = u."user"
        GROUP BY u."user" """
 )
+
+WEIGHTED_TERM_COUNTS_SQL = (
+    "WITH " + _TOKEN_CTES.strip() + ",\n"
+    "sides AS (\n"
+    "  SELECT uid, 2.0 AS w, unnest(" + token_list_sql("udesc", "''", "s.words") + ") AS word\n"
+    "  FROM eng, stops s\n"
+    "  UNION ALL\n"
+    "  SELECT uid, 1.0 AS w, unnest(" + token_list_sql("NULL", "text", "s.words") + ") AS word\n"
+    "  FROM eng, stops s)\n"
+    "SELECT uid, word, CAST(sum(w) AS DOUBLE) AS weight FROM sides\n"
+    "WHERE NOT starts_with(word, 'tco') AND length(word) >= 2 GROUP BY uid, word"
+)
+
+APPROX_USERS_PER_WORD_SQL = _with("SELECT word, count(*) AS users FROM edges GROUP BY word")
+
+APPROX_TOP_WORDS_SQL = _with(
+    """SELECT word, n FROM (SELECT word, count(*) AS n FROM occurrences GROUP BY word)
+       ORDER BY n DESC, word LIMIT 100"""
+)

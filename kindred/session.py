@@ -15,7 +15,20 @@ BROADCAST_MAX_ROWS = 1_000_000
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one Parquet table ``<data_dir>/<name>.parquet``."""
-    return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
+    return spread(spark.read.parquet(os.path.join(data_dir, f"{name}.parquet")))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the cluster has cores.
+
+    A large table arrives in many files and row groups and is left alone; a
+    small one stored as a single row group would otherwise push every
+    following narrow step (tokenizing, parsing) through one task.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
 
 
 def _checkpoint_root(spark: SparkSession) -> str | None:

@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kindred.session import read_table
+from kindred.session import read_table, spread
 from kindred.sources.schemas import RAW_POST_SCHEMA
 
 
 def posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw post dump under the declared raw post schema."""
-    return spark.read.schema(RAW_POST_SCHEMA).parquet(f"{data_dir.rstrip('/')}/posts.parquet")
+    return spread(spark.read.schema(RAW_POST_SCHEMA).parquet(f"{data_dir.rstrip('/')}/posts.parquet"))
 
 
 def post_messages(spark: SparkSession, data_dir: str) -> DataFrame:
