@@ -131,3 +131,18 @@ def vocab_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce("removed", zero).alias("removed"),
         F.coalesce("kept", zero).alias("kept"),
     )
+
+
+def consistent_index_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh the inverted index so it stays the transpose of the forward index.
+
+    Today's screen-name vocabulary replaces a user's whole word set, users
+    absent today keep yesterday's words, and every word's user list is
+    rebuilt from those merged per-user vocabularies. Unlike the whole-list
+    replacement of ``vocab_user_upsert``, yesterday's users of a word seen
+    today are kept when they did not post today.
+    """
+    old_pairs = existing_inverted(vocab_text_scan(spark, data_dir)).select("user", "word")
+    today = screen_name_edges(spark, data_dir).select(F.col("uid").alias("user"), "word")
+    merged = upsert(old_pairs, today, ["user"])
+    return _write_new(spark, V.inverted_index(merged, key="user"), "inverted-refresh")

@@ -266,3 +266,11 @@ APPROX_TOP_WORDS_SQL = _with(
     """SELECT word, n FROM (SELECT word, count(*) AS n FROM occurrences GROUP BY word)
        ORDER BY n DESC, word LIMIT 100"""
 )
+
+CONSISTENT_INDEX_REFRESH_SQL = _with_vocab(
+    """, merged AS (
+         SELECT "user", word FROM name_edges
+         UNION ALL
+         SELECT "user", word FROM old_pairs WHERE "user" NOT IN (SELECT "user" FROM name_edges))
+       SELECT word, string_agg("user", '|' ORDER BY "user") AS users FROM merged GROUP BY word"""
+)
