@@ -128,9 +128,22 @@ def inverted_index(edges: DataFrame, key: str = "uid", prefix_len: int = 3) -> D
 
 
 def user_token_bags(tokens: DataFrame) -> DataFrame:
-    """``(uid, tokens)``: all tokens of a user's posts sorted ascending, duplicates kept."""
+    """``(uid, tokens)``: all tokens of a user's posts sorted ascending, duplicates kept.
+
+    Tokens are first counted per ``(uid, token)`` with map-side partial
+    aggregation, so what is gathered per user grows with their distinct
+    tokens, not with how much they post; the sorted list is expanded from
+    those counts. Users whose posts have no tokens get an empty list.
+    """
     flat = tokens.select("uid", F.explode_outer("tokens").alias("t"))
-    return flat.groupBy("uid").agg(F.array_sort(F.collect_list("t")).alias("tokens"))
+    counted = flat.groupBy("uid", "t").agg(F.count(F.lit(1)).alias("n"))
+    bags = counted.groupBy("uid").agg(
+        F.array_sort(F.collect_list(F.when(F.col("t").isNotNull(), F.struct("t", "n")))).alias("_c")
+    )
+    return bags.select(
+        "uid",
+        F.flatten(F.transform("_c", lambda x: F.array_repeat(x["t"], x["n"].cast("int")))).alias("tokens"),
+    )
 
 
 def post_bigrams(posts: DataFrame, stop_words: Iterable[str]) -> DataFrame:
