@@ -23,6 +23,10 @@ from kindred.operators.vocab import SEP
 
 DEFAULT_BLOCK = 1024
 
+# Edge count up to which posting lists are broadcast to the user-partitioned
+# edges (about 20 bytes per posting entry, so at most about 100 MB).
+BROADCAST_EDGES = 5_000_000
+
 
 def _word_blocks(edges: DataFrame, block_size: int, min_users: int) -> DataFrame:
     """``(word, nb)``: number of hash blocks for each word held by ``min_users`` or more."""
@@ -55,13 +59,27 @@ def _pair_partitions(df: DataFrame) -> int:
 
 
 def _pairs_from(chosen: DataFrame, blocks: DataFrame, postings: DataFrame, by_user: bool) -> DataFrame:
-    """``(user, other)`` rows: each chosen edge against every posting block of its word."""
+    """``(user, other)`` rows: each chosen edge against every posting block of its word.
+
+    With ``by_user`` the result is hash-partitioned by ``user``. When the
+    posting lists are small enough (an exact edge count below
+    ``BROADCAST_EDGES``), the edges are partitioned by user first and the
+    lists are broadcast, so no array crosses a shuffle; otherwise the edge
+    rows joined to their blocks are repartitioned by user before exploding.
+    """
+    if by_user:
+        parts = _pair_partitions(chosen)
+        if chosen.count() <= BROADCAST_EDGES:
+            local = chosen.repartition(parts, "user")
+            reps = local.join(F.broadcast(blocks), "word").select("user", "word", _block_range(F.col("nb")).alias("b"))
+            joined = reps.join(F.broadcast(postings), ["word", "b"]).select("user", "others")
+            return joined.select("user", F.explode("others").alias("other"))
     reps = chosen.join(blocks, "word").select("user", "word", _block_range(F.col("nb")).alias("b"))
     joined = reps.join(postings, ["word", "b"]).select("user", "others")
     if by_user:
         # An explicit count keeps adaptive execution from merging these small,
         # edge-sized partitions: the pairs they explode into are the real work.
-        joined = joined.repartition(_pair_partitions(joined), "user")
+        joined = joined.repartition(parts, "user")
     return joined.select("user", F.explode("others").alias("other"))
 
 
@@ -93,6 +111,38 @@ def overlap_with(chosen: DataFrame, edges: DataFrame, key: str = "uid",
     return pairs.groupBy("user", "other").agg(F.count(F.lit(1)).alias("score"))
 
 
+def ordered_ids(edges: DataFrame, key: str = "uid") -> DataFrame:
+    """``(key, ix)``: a 64-bit id per user that increases with the key's string order.
+
+    A range-partitioned sort followed by ``monotonically_increasing_id``
+    (partition index in the high bits) keeps the order without gathering
+    users in one task. The ids are checkpointed so every reader sees the same
+    assignment.
+    """
+    ids = edges.select(key).distinct().orderBy(key).withColumn("ix", F.monotonically_increasing_id())
+    return ids.checkpoint()
+
+
+def ranked_matches_by_id(edges: DataFrame, k: int, key: str = "uid",
+                         block_size: int = DEFAULT_BLOCK) -> DataFrame:
+    """``(user, rank, other, score)``: each user's ``k`` best others, counted on integer ids.
+
+    Pairs are counted on 64-bit ids (fixed-width keys aggregate much faster
+    than strings); because ids follow string order, ranking by id breaks
+    ties exactly as ranking by the string would. Only the kept rows are
+    mapped back to user strings.
+    """
+    ids = ordered_ids(edges, key)
+    e = edges.join(ids, key).select(F.col("ix").alias("_ix"), "word")
+    ranked = ranked_matches(overlap_scores(e, key="_ix", block_size=block_size), k)
+    user = ids.select(F.col(key).alias("_user"), F.col("ix").alias("user"))
+    other = ids.select(F.col(key).alias("_other"), F.col("ix").alias("other"))
+    return ranked.join(user, "user").join(other, "other").select(
+        F.col("_user").alias("user"), F.col("rank").cast("int"), F.col("_other").alias("other"),
+        F.col("score").cast("bigint"),
+    )
+
+
 def ranked_matches(scores: DataFrame, k: int) -> DataFrame:
     """Each user's ``k`` best others by score descending, then other ascending."""
     w = Window.partitionBy("user").orderBy(F.col("score").desc(), F.col("other").asc())

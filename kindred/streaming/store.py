@@ -3,8 +3,16 @@
 Each micro-batch writes its upserted rows into its own ``batch=<id>``
 partition with dynamic partition overwrite, so a retried batch replaces
 exactly what it wrote before and the store stays idempotent. The current
-table keeps, for every key, the row of the latest batch. ``compact`` folds
-the log into one snapshot partition when it grows long.
+table keeps, for every key, the row of the latest batch.
+
+Every ``compact_every`` batches the handler writes the whole merged table
+as that batch's partition (a snapshot) and then records the snapshot's id
+under ``_snapshot`` (an append-only list of ids, so a retried compaction
+still starts from the snapshot before it). Reads prune to partitions at or after the latest
+recorded snapshot, so reading the table never scans the full history of
+micro-batches. A crash between the two writes leaves the older snapshot
+recorded, which is still correct: the newer partition then only repeats
+rows that later partitions supersede or agree with.
 """
 
 from __future__ import annotations
@@ -13,42 +21,78 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BATCH_COL = "batch"
+DEFAULT_COMPACT_EVERY = 100
 
 
 class KeyedStore:
-    def __init__(self, root: str, keys: list[str]):
+    def __init__(self, root: str, keys: list[str], compact_every: int = DEFAULT_COMPACT_EVERY):
         self.root = root
         self.keys = keys
+        self.compact_every = compact_every
+
+    @property
+    def _table(self) -> str:
+        return f"{self.root}/data"
+
+    @property
+    def _marker(self) -> str:
+        return f"{self.root}/_snapshot"
 
-    def write_batch(self, rows: DataFrame, batch_id: int) -> None:
+    def _write(self, rows: DataFrame, batch_id: int) -> None:
         (
             rows.withColumn(BATCH_COL, F.lit(int(batch_id)).cast("long"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(BATCH_COL)
-            .parquet(self.root)
+            .parquet(self._table)
         )
 
     def upsert_batch(self, rows: DataFrame, batch_id: int) -> None:
         """``foreachBatch`` handler: write the batch's rows under its batch id."""
-        self.write_batch(rows, batch_id)
+        spark = rows.sparkSession
+        if self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
+            merged = self._latest(self._log(spark, before=batch_id).unionByName(
+                rows.withColumn(BATCH_COL, F.lit(int(batch_id)).cast("long"))
+            ))
+            # Cut lineage to the files being replaced before writing over the store.
+            self._write(merged.checkpoint(), batch_id)
+            spark.createDataFrame([(int(batch_id),)], "snapshot long").write.mode("append").parquet(self._marker)
+        else:
+            self._write(rows, batch_id)
 
-    def current(self, spark: SparkSession, schema=None) -> DataFrame:
-        """One row per key: the row written by the greatest batch."""
+    def _snapshot_id(self, spark: SparkSession, before: int | None = None) -> int | None:
+        """The latest recorded snapshot (strictly before ``before`` when given)."""
         try:
-            log = spark.read.parquet(self.root)
+            marks = spark.read.parquet(self._marker)
         except Exception:
-            if schema is None:
-                raise
-            return spark.createDataFrame([], schema)
+            return None
+        if before is not None:
+            marks = marks.where(F.col("snapshot") < F.lit(before))
+        row = marks.agg(F.max("snapshot")).first()
+        return None if row is None else row[0]
+
+    def _log(self, spark: SparkSession, before: int | None = None) -> DataFrame:
+        log = spark.read.parquet(self._table)
+        start = self._snapshot_id(spark, before)
+        if start is not None:
+            log = log.where(F.col(BATCH_COL) >= F.lit(start))
+        if before is not None:
+            log = log.where(F.col(BATCH_COL) < F.lit(before))
+        return log
+
+    def _latest(self, log: DataFrame) -> DataFrame:
         values = [c for c in log.columns if c not in self.keys and c != BATCH_COL]
         latest = log.groupBy(*self.keys).agg(
             F.max(F.struct(F.col(BATCH_COL), *[F.col(c) for c in values])).alias("_v")
         )
         return latest.select(*self.keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
-    def compact(self, spark: SparkSession, snapshot_batch: int, target: str) -> "KeyedStore":
-        """Write the current table as one batch of a new store at ``target``."""
-        snap = KeyedStore(target, self.keys)
-        snap.write_batch(self.current(spark), snapshot_batch)
-        return snap
+    def current(self, spark: SparkSession, schema=None) -> DataFrame:
+        """One row per key: the row written by the greatest batch."""
+        try:
+            log = self._log(spark)
+        except Exception:
+            if schema is None:
+                raise
+            return spark.createDataFrame([], schema)
+        return self._latest(log)

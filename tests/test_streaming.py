@@ -124,3 +124,14 @@ def test_message_validation_reasons(spark):
     assert got == {0: "malformed", 1: "no_text", 2: "language", 3: "no_user", 4: "bad_time"}
     rows = MS.extract_rows(df).collect()
     assert [(r.user, r.timestamp) for r in rows] == [("x", 1440000000000)]
+
+
+def test_keyed_store_compaction_keeps_the_table(spark, scratch_dir):
+    store = KeyedStore(os.path.join(scratch_dir, "compacting"), ["k"], compact_every=2)
+    expected = {}
+    for batch_id, rows in enumerate([[("a", 1), ("b", 2)], [("a", 3)], [("c", 4)], [("b", 5)], [("a", 6)]]):
+        store.upsert_batch(spark.createDataFrame(rows, "k string, v int"), batch_id)
+        store.upsert_batch(spark.createDataFrame(rows, "k string, v int"), batch_id)  # a retry
+        expected.update(dict(rows))
+        assert dict(tuple(r) for r in store.current(spark).collect()) == expected
+    assert store._snapshot_id(spark) == 4
