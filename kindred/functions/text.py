@@ -129,3 +129,9 @@ def bigrams(term_array: Column) -> Column:
             lambda a, b: F.concat(a, F.lit(" "), b),
         )
     )
+
+
+def remove_stop_words(token_array: Column, stop_words: Iterable[str]) -> Column:
+    """Drop empty tokens and stop words from a token array, keeping order and duplicates."""
+    words = list(stop_words)
+    return F.filter(token_array, lambda w: keep_token(w, words))

@@ -45,3 +45,36 @@ def requests(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
         .select("request_id", "value")
         .dropDuplicates(["request_id"])
     )
+
+
+def read_json_inferred(spark: SparkSession, path: str) -> DataFrame:
+    """JSON lines with a schema inferred from the data (an extra pass over the input)."""
+    return spark.read.option("mode", "PERMISSIVE").json(path)
+
+
+def read_json_typed(spark: SparkSession, path: str, schema=RAW_POST_SCHEMA) -> DataFrame:
+    """JSON lines under a declared schema: absent fields are null, unknown fields ignored."""
+    return spark.read.schema(schema).option("mode", "PERMISSIVE").json(path)
+
+
+def binary_listing(spark: SparkSession, root: str, glob: str | None = None) -> DataFrame:
+    """Every file below ``root`` as ``(path, modification_time, length, content)``.
+
+    ``path`` is relative to ``root`` (so archive layouts like
+    ``tree/YYYY/MM/DD/HH/MM.json.bz2`` keep their meaning); ``glob``
+    filters file names (for example ``*bz2``). Like every Spark file
+    listing it skips names starting with ``_`` or ``.``.
+    """
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    files = reader.load(root)
+    prefix = root.rstrip("/") + "/"
+    rel = F.regexp_replace(F.col("path"), r"^(file:)?/*", "/")
+    base = F.regexp_replace(F.lit(prefix), r"^(file:)?/*", "/")
+    return files.select(
+        F.when(F.startswith(rel, base), F.substring(rel, F.length(base) + 1, 1 << 30)).otherwise(F.col("path")).alias("path"),
+        F.col("modificationTime").alias("modification_time"),
+        "length",
+        "content",
+    )

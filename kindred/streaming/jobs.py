@@ -146,3 +146,23 @@ def match_latest_posts(latest: DataFrame, edges: DataFrame, stop_words: list[str
     scores = scores.join(authors, "user").where(F.col("author").isNull() | (F.col("other") != F.col("author")))
     best = M.best_matches(scores.select("user", "other", "score"))
     return latest.select("user").join(best, "user", "left")
+
+
+def start_publish(posts: DataFrame, target: str, checkpoint: str, fmt: str = "text",
+                  options: dict | None = None, interval: str | None = DEFAULT_INTERVAL) -> StreamingQuery:
+    """Publish every streamed post that has text as one unkeyed JSON message.
+
+    ``fmt='kafka'`` writes to a topic (``options`` carry ``topic`` and
+    ``kafka.bootstrap.servers``); the default appends text files, one
+    message per line, with the exactly-once file sink.
+    """
+    from kindred.operators.posts import feed_messages
+    from kindred.sources.schemas import RECORD_FIELDS
+
+    messages = feed_messages(posts, [c for c in RECORD_FIELDS if c in posts.columns]).select("value")
+    writer = messages.writeStream.option("checkpointLocation", checkpoint).options(**(options or {}))
+    if fmt == "kafka":
+        writer = writer.format("kafka")
+    else:
+        writer = writer.format(fmt).option("path", target)
+    return _trigger(writer, interval).start()

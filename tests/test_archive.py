@@ -119,3 +119,23 @@ def test_stream_ingest_equals_batch_landing(spark, sf001, scratch_dir):
 
     got = sorted((tuple(r) for r in live.archive_stream_ingest(spark, sf001).collect()), key=repr)
     assert got == _landed(sf001)
+
+
+def test_binary_listing_and_typed_json_round_trip(spark, sf001, scratch_dir):
+    from kindred.sources import tables
+
+    for path, content in _files(sf001):
+        target = os.path.join(scratch_dir, "drop", path)
+        os.makedirs(os.path.dirname(target), exist_ok=True)
+        with open(target, "wb") as fh:
+            fh.write(content)
+    listed = tables.binary_listing(spark, os.path.join(scratch_dir, "drop"))
+    visible = [p for p, _ in _files(sf001) if not os.path.basename(p).startswith(("_", "."))]
+    assert sorted(r.path for r in listed.select("path").collect()) == sorted(visible)
+    lines = PA.bz2_tree_scan(spark, sf001)
+    lines.where(F.length(F.trim("line")) > 0).select("line").write.text(os.path.join(scratch_dir, "lines"))
+    typed = tables.read_json_typed(spark, os.path.join(scratch_dir, "lines"))
+    assert typed.where(F.col("id").isNotNull()).count() == sum(
+        1 for p, m, i, line in _member_lines(sf001)
+        if m is None and isinstance((_record(line) or {}).get("id"), int)
+    )
