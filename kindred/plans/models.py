@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kindred.operators import models as ML
-from kindred.plans.matching import stored_edges
-from kindred.plans.vocabulary import edges
 from kindred.sources import tables
 
 
@@ -14,14 +12,19 @@ def language_guess(spark: SparkSession, data_dir: str) -> DataFrame:
     return ML.guess_languages(tables.posts(spark, data_dir))
 
 
-def user_topic_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def _weighted_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Edges with their term counts, checkpointed once (the models read them several times)."""
+    from kindred.operators.graph import ensure_checkpoint_dir
+    from kindred.plans.vocabulary import edges
+
     e = edges(spark, data_dir)
-    return ML.topic_mixtures(e.checkpoint() if spark.sparkContext.getCheckpointDir() else e)
+    ensure_checkpoint_dir(e)
+    return e.checkpoint()
 
 
-def user_interest_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    e = edges(spark, data_dir)
-    return ML.interest_clusters(e.checkpoint() if spark.sparkContext.getCheckpointDir() else e)
+def user_topic_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ML.topic_mixtures(_weighted_edges(spark, data_dir))
 
 
-__all__ = ["language_guess", "user_topic_model", "user_interest_clusters", "stored_edges"]
+def user_interest_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ML.interest_clusters(_weighted_edges(spark, data_dir))
