@@ -187,3 +187,103 @@ def mutual_best_matches(best: DataFrame) -> DataFrame:
 
 def score_histogram(best: DataFrame) -> DataFrame:
     return best.groupBy("score").agg(F.count(F.lit(1)).alias("users"))
+
+
+# Words held by more than this share of users count as common when pruning.
+COMMON_SHARE = 0.1
+# Users whose common-word bitsets are broadcast to the candidate pairs.
+BROADCAST_USERS = 2_000_000
+
+
+def _common_bitsets(edges: DataFrame, common: DataFrame, slots: int) -> DataFrame:
+    """``(uid, bits, h)``: each user's common words as ``slots`` 64-bit words, and their count."""
+    hits = edges.join(F.broadcast(common), "word").select(
+        "uid", (F.col("ix") / 64).cast("int").alias("slot"), F.expr("shiftleft(CAST(1 AS BIGINT), CAST(ix % 64 AS INT))").alias("bit")
+    )
+    per_slot = hits.groupBy("uid").agg(
+        *[F.bit_or(F.when(F.col("slot") == s, F.col("bit"))).alias(f"_s{s}") for s in range(slots)],
+        F.count(F.lit(1)).alias("h"),
+    )
+    return per_slot.select(
+        "uid", F.array(*[F.coalesce(F.col(f"_s{s}"), F.lit(0).cast("long")) for s in range(slots)]).alias("bits"), "h"
+    )
+
+
+def ranked_matches_pruned(edges: DataFrame, k: int, key: str = "uid", common_share: float = COMMON_SHARE,
+                          block_size: int = DEFAULT_BLOCK) -> DataFrame:
+    """``(user, rank, other, score)``: each user's ``k`` best others, exactly, without all common-word pairs.
+
+    Words held by more than ``common_share`` of all users are *common*; there
+    are fewer than ``k_vocab / common_share`` of them whatever the data size,
+    so each user's common words fit a small bitset. Candidate pairs are the
+    pairs sharing an uncommon word (bounded posting blocks, on the uncommon
+    edges only); their exact score adds the popcount of the two bitsets.
+    Any other user b shares only common words with a, so
+    score(a, b) <= h(a), a's number of common words. A user whose k-th best
+    candidate scores above h(a) is therefore exact; every other user with
+    any word is re-scored exactly against all users (the chosen-user path),
+    so the result equals the full all-pairs ranking.
+    """
+    from kindred.session import bounded_collect
+
+    e = edges.select(F.col(key).alias("uid"), "word")
+    users = e.select("uid").distinct().count()
+    limit = int(100 / common_share) + 1
+    df = e.groupBy("word").agg(F.count(F.lit(1)).alias("_n"))
+    common_rows = bounded_collect(
+        df.where(F.col("_n") > F.lit(common_share * users)).select("word").orderBy("word"), 10 * limit, "common words"
+    )
+    spark = edges.sparkSession
+    common = spark.createDataFrame([(r[0], i) for i, r in enumerate(common_rows)], "word string, ix int")
+    slots = max(1, -(-len(common_rows) // 64))
+    bits = _common_bitsets(e, common, slots)
+
+    light = e.join(F.broadcast(common.select("word")), "word", "left_anti")
+    rare = overlap_scores(light, key="uid", block_size=block_size)
+    mine = bits.select(F.col("uid").alias("user"), F.col("bits").alias("_ba"))
+    theirs = bits.select(F.col("uid").alias("other"), F.col("bits").alias("_bb"))
+    if users <= BROADCAST_USERS:
+        mine, theirs = F.broadcast(mine), F.broadcast(theirs)
+    cand = rare.join(mine, "user", "left").join(theirs, "other", "left")
+    pop = F.aggregate(
+        F.zip_with(F.col("_ba"), F.col("_bb"), lambda x, y: F.bit_count(x.bitwiseAND(y)).cast("long")),
+        F.lit(0).cast("long"), lambda acc, v: acc + v,
+    )
+    exact = cand.select("user", "other", (F.col("score") + F.coalesce(pop, F.lit(0).cast("long"))).alias("score"))
+    ranked = ranked_matches(exact, k)
+
+    h = bits.select(F.col("uid").alias("user"), "h")
+    kth = ranked.where(F.col("rank") == k).join(h, "user", "left").where(
+        F.col("score") > F.coalesce(F.col("h"), F.lit(0))
+    ).select("user")
+    proven = ranked.join(kth, "user", "left_semi")
+    # Users with any word that the bound does not settle are ranked exactly.
+    open_users = e.select(F.col("uid").alias("user")).distinct().join(kth, "user", "left_anti")
+    chosen = e.join(open_users, e["uid"] == open_users["user"], "left_semi").select(F.col("uid").alias("user"), "word")
+    rest = ranked_matches(overlap_with(chosen, e, key="uid", block_size=block_size), k)
+    both = proven.select("user", "rank", "other", "score").unionByName(rest.select("user", "rank", "other", "score"))
+    return both.select("user", F.col("rank").cast("int"), "other", F.col("score").cast("bigint"))
+
+
+# Pair volume (sum over words of users squared) above which ranking prunes common words.
+PRUNE_ABOVE_PAIRS = 200_000_000
+
+
+def pair_volume(edges: DataFrame, key: str = "uid") -> int:
+    """Rows an all-pairs join on ``word`` would form: the sum over words of holders squared."""
+    n = edges.groupBy("word").agg(F.count(F.lit(1)).alias("_n"))
+    total = n.agg(F.sum(F.col("_n") * F.col("_n"))).first()[0]
+    return int(total or 0)
+
+
+def ranked_matches_exact(edges: DataFrame, k: int, key: str = "uid",
+                         prune_above: int = PRUNE_ABOVE_PAIRS) -> DataFrame:
+    """``(user, rank, other, score)``: exact top-k matches, choosing the plan by pair volume.
+
+    Below ``prune_above`` pairs every pair is counted on integer ids; above
+    it, common words are pruned with the exact bound of
+    :func:`ranked_matches_pruned`. Both give the same rows.
+    """
+    if pair_volume(edges, key) > prune_above:
+        return ranked_matches_pruned(edges, k, key)
+    return ranked_matches_by_id(edges, k, key)
