@@ -287,3 +287,22 @@ def ranked_matches_exact(edges: DataFrame, k: int, key: str = "uid",
     if pair_volume(edges, key) > prune_above:
         return ranked_matches_pruned(edges, k, key)
     return ranked_matches_by_id(edges, k, key)
+
+
+def overlap_scores_by_id(edges: DataFrame, key: str = "uid", block_size: int = DEFAULT_BLOCK) -> DataFrame:
+    """:func:`overlap_scores` counted on 64-bit ids, with user strings restored at the end.
+
+    The id table is broadcast back onto the pairs when an exact count shows
+    at most ``BROADCAST_USERS`` users; beyond that the two lookups are
+    shuffle joins.
+    """
+    ids = ordered_ids(edges, key)
+    e = edges.join(ids, key).select(F.col("ix").alias("_ix"), "word")
+    scores = overlap_scores(e, key="_ix", block_size=block_size)
+    user = ids.select(F.col(key).alias("_user"), F.col("ix").alias("user"))
+    other = ids.select(F.col(key).alias("_other"), F.col("ix").alias("other"))
+    if ids.count() <= BROADCAST_USERS:
+        user, other = F.broadcast(user), F.broadcast(other)
+    return scores.join(user, "user").join(other, "other").select(
+        F.col("_user").alias("user"), F.col("_other").alias("other"), F.col("score").cast("bigint")
+    )

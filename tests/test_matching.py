@@ -172,3 +172,11 @@ def test_exact_ranking_plans_agree(spark):
     pruned = {tuple(r) for r in M.ranked_matches_exact(df, 2, prune_above=0).collect()}
     assert small == pruned
     assert M.pair_volume(df) == sum(c * c for c in Counter(w for _, w in edges).values())
+
+
+def test_overlap_on_ids_equals_brute_force(spark):
+    rng = random.Random(5)
+    edges = list({(str(rng.randrange(1, 60)), f"w{rng.randrange(30)}") for _ in range(300)})
+    df = spark.createDataFrame(edges, "uid string, word string")
+    got = {(r.user, r.other): r.score for r in M.overlap_scores_by_id(df, block_size=4).collect()}
+    assert got == brute_scores(edges)
