@@ -71,6 +71,8 @@ def guess_languages(posts: DataFrame, languages: list[str] = LANGUAGES) -> DataF
     train = feats.where(F.col("lang").isin(languages) & ~is_holdout(F.col("id")))
     model = language_pipeline().fit(train)
     labels = model.stages[0].labels
+    # The fitted label indexer would drop rows whose language it never saw
+    # (null, und, en-gb); prediction ignores the label, so give every row a known one.
     scored = model.transform(feats.withColumn("lang", F.lit(labels[0])))
     decode = IndexToString(inputCol="prediction", outputCol="predicted", labels=labels)
     return decode.transform(scored).select("id", "predicted")
