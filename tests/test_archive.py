@@ -139,3 +139,36 @@ def test_binary_listing_and_typed_json_round_trip(spark, sf001, scratch_dir):
         1 for p, m, i, line in _member_lines(sf001)
         if m is None and isinstance((_record(line) or {}).get("id"), int)
     )
+
+
+def test_monthly_vocab_against_sql_on_landed_records(spark, folder, scratch_dir):
+    import duckdb
+
+    from kindred.plans.vocabulary_sql import token_list_sql
+
+    rows = []
+    for path, member, n, line in _member_lines(folder):
+        rec = _record(line)
+        if not rec or not isinstance(rec.get("id"), int):
+            continue
+        m = MINUTE.search(member or path)
+        user = rec.get("user") or {}
+        rows.append((int(m.group(1)), int(m.group(2)), rec.get("lang"), rec.get("text"),
+                     user.get("id_str"), user.get("description")))
+    con = duckdb.connect()
+    con.execute("CREATE TABLE landed (year INT, month INT, lang VARCHAR, text VARCHAR, uid VARCHAR, udesc VARCHAR)")
+    if rows:
+        con.executemany("INSERT INTO landed VALUES (?, ?, ?, ?, ?, ?)", rows)
+    stops = [x["term"] for x in pq.read_table(os.path.join(folder, "stop_terms.parquet")).to_pylist()]
+    con.execute("CREATE TABLE stops AS SELECT ? AS words", [stops])
+    sql = (
+        "SELECT year, month, uid, word, tf FROM ("
+        " SELECT *, row_number() OVER (PARTITION BY year, month, uid ORDER BY tf DESC, word) AS r FROM ("
+        "  SELECT year, month, uid, word, count(*) AS tf FROM ("
+        "   SELECT year, month, uid, unnest(" + token_list_sql("udesc", "text", "s.words") + ") AS word"
+        "   FROM landed, stops s WHERE lang = 'en' AND text IS NOT NULL AND uid IS NOT NULL)"
+        "  WHERE NOT starts_with(word, 'tco') AND length(word) >= 2 GROUP BY ALL)) WHERE r <= 100"
+    )
+    want = sorted(con.execute(sql).fetchall())
+    got = sorted(tuple(r) for r in PA.archive_monthly_vocab(spark, folder).collect())
+    assert got == want

@@ -110,3 +110,15 @@ def test_topics_and_clusters_cover_every_user(spark, sf001):
     assert all(math.isclose(sum(r.mixture), 1.0, rel_tol=1e-6) for r in mix)
     clusters = models.user_interest_clusters(spark, sf001).collect()
     assert {r.uid for r in clusters} == users
+
+
+def test_feed_messages_round_trip(spark, odd, scratch_dir):
+    from kindred.plans import posts as PP
+    from kindred.sources.schemas import RECORD_FIELDS, RECORD_SCHEMA
+
+    raw = spark.read.parquet(os.path.join(odd, "posts.parquet"))
+    target = os.path.join(scratch_dir, "feed")
+    PP.publish_feed(raw, target)
+    sent = spark.read.text(target).select(F.from_json("value", RECORD_SCHEMA).alias("r")).select("r.*")
+    want = raw.where(F.col("text").isNotNull()).select(*RECORD_FIELDS)
+    assert sorted(map(repr, sent.collect())) == sorted(map(repr, want.collect()))
