@@ -99,6 +99,17 @@ def stream_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return _run_upserts(spark, data_dir, "arrival-lag", J.arrival_lag, ["hour"])
 
 
+def stream_user_vocab(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each live author's top-100 vocabulary, maintained from the message stream."""
+    stops = stop_words(spark, data_dir)
+    out = work_dir(spark, "live-vocab")
+    counts = KeyedStore(f"{out}/counts", ["uid", "word"])
+    vocab = KeyedStore(f"{out}/vocab", ["uid"])
+    q = J.start_user_vocab(_message_stream(spark, data_dir), stops, counts, vocab, f"{out}/checkpoint", interval=None)
+    q.awaitTermination()
+    return J.vocab_rows(vocab, spark).select("uid", "word", F.col("tf").cast("bigint"))
+
+
 def stream_realtime_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each live user's latest post matched against the stored batch vocabularies."""
     stops = stop_words(spark, data_dir)

@@ -119,3 +119,14 @@ STREAM_REALTIME_MATCHES_SQL = (
     "SELECT \"user\", other, score FROM scores\n"
     "QUALIFY row_number() OVER (PARTITION BY \"user\" ORDER BY score DESC, other) = 1"
 )
+
+STREAM_USER_VOCAB_SQL = _with(
+    ", stops AS (SELECT list(term) AS words FROM stop_terms WHERE term IS NOT NULL),\n"
+    "counts AS (\n"
+    "  SELECT uid, word, count(*) AS tf FROM (\n"
+    "    SELECT uid, unnest(" + token_list_sql("udesc", "text", "s.words") + ") AS word\n"
+    "    FROM valid, stops s WHERE uid IS NOT NULL)\n"
+    "  WHERE NOT starts_with(word, 'tco') AND length(word) >= 2 GROUP BY uid, word)\n"
+    "SELECT uid, word, tf FROM counts\n"
+    "QUALIFY row_number() OVER (PARTITION BY uid ORDER BY tf DESC, word) <= 100"
+)

@@ -166,3 +166,33 @@ def start_publish(posts: DataFrame, target: str, checkpoint: str, fmt: str = "te
     else:
         writer = writer.format(fmt).option("path", target)
     return _trigger(writer, interval).start()
+
+
+def start_user_vocab(messages: DataFrame, stop_words: list[str], counts: KeyedStore, vocab: KeyedStore,
+                     checkpoint: str, k: int = V.DEFAULT_TOP_K,
+                     interval: str | None = DEFAULT_INTERVAL) -> StreamingQuery:
+    """Keep each live author's top-``k`` vocabulary current.
+
+    Running term counts are upserted into ``counts`` (keyed by uid and word);
+    then only the authors touched by the micro-batch get their top ``k``
+    recomputed from the stored counts and replaced in ``vocab`` as one row
+    per author. A retried batch rewrites the same two partitions.
+    """
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        counts.upsert_batch(batch, batch_id)
+        touched = batch.select("uid").distinct()
+        mine = counts.current(batch.sparkSession).join(touched, "uid", "left_semi")
+        top = V.top_terms(mine, k)
+        rows = top.groupBy("uid").agg(F.sort_array(F.collect_list(F.struct("word", "tf"))).alias("terms"))
+        vocab.upsert_batch(rows, batch_id)
+
+    writer = term_counts(messages, stop_words).writeStream.outputMode("update").option(
+        "checkpointLocation", checkpoint
+    ).foreachBatch(handle)
+    return _trigger(writer, interval).start()
+
+
+def vocab_rows(vocab: KeyedStore, spark: SparkSession) -> DataFrame:
+    """``(uid, word, tf)`` rows of a live vocabulary store."""
+    return vocab.current(spark).select("uid", F.inline("terms"))

@@ -135,3 +135,19 @@ def test_keyed_store_compaction_keeps_the_table(spark, scratch_dir):
         expected.update(dict(rows))
         assert dict(tuple(r) for r in store.current(spark).collect()) == expected
     assert store._snapshot_id(spark) == 4
+
+
+def test_live_vocabulary_equals_batch_top_terms(spark, sf001, scratch_dir):
+    from kindred.operators import vocab as V
+
+    stops = V.load_stop_words(spark.read.parquet(f"{sf001}/stop_terms.parquet"))
+    messages = spark.read.parquet(f"{sf001}/post_messages.parquet")
+    want = {tuple(r) for r in V.top_terms(J.term_counts(messages, stops), 100).collect()}
+    src = os.path.join(scratch_dir, "src")
+    _write_batches(spark, messages, src, 3)
+    counts = KeyedStore(os.path.join(scratch_dir, "counts"), ["uid", "word"])
+    vocab = KeyedStore(os.path.join(scratch_dir, "vocab"), ["uid"])
+    q = J.start_user_vocab(_stream(spark, src), stops, counts, vocab, os.path.join(scratch_dir, "ck"), interval=None)
+    q.awaitTermination()
+    got = {tuple(r) for r in J.vocab_rows(vocab, spark).collect()}
+    assert got == want
