@@ -13,15 +13,22 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spread(spark.read.parquet(os.path.join(data_dir, f"{name}.parquet")))
 
 
+# A scan with at most this many splits is small (each split is bounded by
+# spark.sql.files.maxPartitionBytes or one row group), so shuffling it is cheap.
+SMALL_SCAN_SPLITS = 8
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer splits than the cluster has cores.
+    """Spread a small scan that yields fewer splits than the cluster has cores.
 
-    A large table arrives in many files and row groups and is left alone; a
-    small one stored as a single row group would otherwise push every
-    following narrow step (tokenizing, parsing) through one task.
+    A table stored as one or a few row groups would otherwise push every
+    following narrow step (tokenizing, parsing) through that many tasks. Only
+    scans of at most ``SMALL_SCAN_SPLITS`` splits are spread; anything larger
+    already has parallelism of its own and is never shuffled just for it.
     """
     target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    splits = df.rdd.getNumPartitions()
+    if splits < target and splits <= SMALL_SCAN_SPLITS:
         return df.repartition(target)
     return df
 
