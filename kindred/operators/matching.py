@@ -98,13 +98,17 @@ def overlap_scores(edges: DataFrame, key: str = "uid", block_size: int = DEFAULT
 
 
 def overlap_with(chosen: DataFrame, edges: DataFrame, key: str = "uid",
-                 block_size: int = DEFAULT_BLOCK, exclude_self: bool = True) -> DataFrame:
+                 block_size: int = DEFAULT_BLOCK, exclude_self: bool = True,
+                 prepared: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
     """Overlap scores of chosen users against everyone: ``(user, other, score)``.
 
     ``chosen`` holds ``(user, word)`` rows of the users asked about; only
     their pairs are formed, against bounded posting blocks of all users.
+    ``prepared`` takes ``posting_blocks(edges, key, block_size, 1)`` built
+    once, for callers (such as a stream) that match many times against the
+    same edges.
     """
-    blocks, postings = posting_blocks(edges, key, block_size, 1)
+    blocks, postings = prepared or posting_blocks(edges, key, block_size, 1)
     pairs = _pairs_from(chosen, blocks, postings, by_user=False)
     if exclude_self:
         pairs = pairs.where(F.col("user") != F.col("other"))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kindred.operators import matching as M
 from kindred.operators.upsert import write_table
 from kindred.plans.archive import land_archive, landed_view
 from kindred.plans.vocabulary import edges, stop_words
@@ -111,14 +112,23 @@ def stream_user_vocab(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_realtime_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each live user's latest post matched against the stored batch vocabularies."""
+    """Each live user's latest post matched against the stored batch vocabularies.
+
+    The vocabularies and their posting blocks are static: they are built and
+    stored once before the stream starts, and every micro-batch only joins
+    its changed latest posts against them.
+    """
     stops = stop_words(spark, data_dir)
-    vocab_path = work_dir(spark, "batch-vocab")
-    edges(spark, data_dir).select("uid", "word").write.mode("overwrite").parquet(vocab_path)
-    static_edges = spark.read.parquet(vocab_path)
+    out = work_dir(spark, "batch-vocab")
+    edges(spark, data_dir).select("uid", "word").write.mode("overwrite").parquet(f"{out}/edges")
+    static_edges = spark.read.parquet(f"{out}/edges")
+    blocks, postings = M.posting_blocks(static_edges, "uid", M.DEFAULT_BLOCK, 1)
+    blocks.write.mode("overwrite").parquet(f"{out}/blocks")
+    postings.write.mode("overwrite").parquet(f"{out}/postings")
+    prepared = (spark.read.parquet(f"{out}/blocks"), spark.read.parquet(f"{out}/postings"))
 
     def match_batch(batch: DataFrame, batch_id: int) -> DataFrame:
-        return J.match_latest_posts(batch, static_edges, stops)
+        return J.match_latest_posts(batch, static_edges, stops, prepared)
 
     rows = _run_upserts(spark, data_dir, "live-matches", J.latest_posts, ["user"], transform=match_batch)
     return rows.where(F.col("other").isNotNull()).select("user", "other", F.col("score").cast("bigint"))
