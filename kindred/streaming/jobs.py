@@ -27,6 +27,9 @@ from kindred.streaming import messages as MS
 from kindred.streaming.store import KeyedStore
 
 LATE_AFTER_MS = 3_600_000
+# Arrival times rise with offsets, so an arrival hour is complete once the
+# stream has moved this far past it; its state can then be dropped.
+ARRIVAL_WATERMARK = "1 day"
 DEFAULT_INTERVAL = "5 seconds"
 
 
@@ -120,7 +123,7 @@ def term_counts(messages: DataFrame, stop_words: list[str]) -> DataFrame:
 
 def arrival_lag(messages: DataFrame) -> DataFrame:
     """Per UTC arrival hour: messages, valid, late valid and the largest posting-to-arrival delay."""
-    parsed = MS.parse_messages(messages)
+    parsed = MS.parse_messages(messages).withWatermark("arrival", ARRIVAL_WATERMARK)
     valid = MS.is_valid(parsed)
     ts = F.when(valid, F.col("rec.timestamp_ms").try_cast("bigint"))
     lag = F.unix_millis(F.col("arrival")) - ts

@@ -151,3 +151,13 @@ def test_live_vocabulary_equals_batch_top_terms(spark, sf001, scratch_dir):
     q.awaitTermination()
     got = {tuple(r) for r in J.vocab_rows(vocab, spark).collect()}
     assert got == want
+
+
+def test_arrival_lag_over_several_batches_equals_batch(spark, sf001, scratch_dir):
+    messages = spark.read.parquet(f"{sf001}/post_messages.parquet")
+    want = {tuple(r) for r in J.arrival_lag(messages).collect()}
+    src = os.path.join(scratch_dir, "src")
+    _write_batches(spark, messages, src, 4)
+    store = _run(spark, J.arrival_lag, src, os.path.join(scratch_dir, "out"), ["hour"])
+    got = {tuple(r) for r in store.current(spark).select("hour", "messages", "valid", "late", "max_lag_ms").collect()}
+    assert got == want
