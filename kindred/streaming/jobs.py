@@ -54,16 +54,46 @@ def _trigger(writer, interval: str | None):
     return writer.trigger(availableNow=True) if interval is None else writer.trigger(processingTime=interval)
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
+
+
+def _start_with_provider(writer, spark: SparkSession, provider: str | None) -> StreamingQuery:
+    """Start a query with its own state store provider, leaving the session's setting as it was.
+
+    A streaming query copies the session configuration when it is created,
+    so the provider is set just for that moment.
+    """
+    if provider is None:
+        return writer.start()
+    before = spark.conf.get(PROVIDER_CONF, None)
+    spark.conf.set(PROVIDER_CONF, provider)
+    try:
+        return writer.start()
+    finally:
+        if before is None:
+            spark.conf.unset(PROVIDER_CONF)
+        else:
+            spark.conf.set(PROVIDER_CONF, before)
+
+
 def start_upserts(agg: DataFrame, store: KeyedStore, checkpoint: str, interval: str | None = DEFAULT_INTERVAL,
-                  transform: Callable[[DataFrame, int], DataFrame] | None = None) -> StreamingQuery:
-    """Run a streaming aggregate, upserting each micro-batch's updated rows into ``store``."""
+                  transform: Callable[[DataFrame, int], DataFrame] | None = None,
+                  state_store: str | None = ROCKSDB_PROVIDER) -> StreamingQuery:
+    """Run a streaming aggregate, upserting each micro-batch's updated rows into ``store``.
+
+    Aggregation state (one entry per key, kept for ever) lives in RocksDB by
+    default, off the JVM heap; pass ``state_store=None`` to keep the
+    session's provider. A checkpoint must always be resumed with the
+    provider it was started with.
+    """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = transform(batch, batch_id) if transform else batch
         store.upsert_batch(rows, batch_id)
 
     writer = agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(handle)
-    return _trigger(writer, interval).start()
+    return _start_with_provider(_trigger(writer, interval), agg.sparkSession, state_store)
 
 
 def start_append(rows: DataFrame, path: str, checkpoint: str, interval: str | None = DEFAULT_INTERVAL,
@@ -175,7 +205,8 @@ def start_publish(posts: DataFrame, target: str, checkpoint: str, fmt: str = "te
 
 def start_user_vocab(messages: DataFrame, stop_words: list[str], counts: KeyedStore, vocab: KeyedStore,
                      checkpoint: str, k: int = V.DEFAULT_TOP_K,
-                     interval: str | None = DEFAULT_INTERVAL) -> StreamingQuery:
+                     interval: str | None = DEFAULT_INTERVAL,
+                     state_store: str | None = ROCKSDB_PROVIDER) -> StreamingQuery:
     """Keep each live author's top-``k`` vocabulary current.
 
     Running term counts are upserted into ``counts`` (keyed by uid and word);
@@ -195,7 +226,7 @@ def start_user_vocab(messages: DataFrame, stop_words: list[str], counts: KeyedSt
     writer = term_counts(messages, stop_words).writeStream.outputMode("update").option(
         "checkpointLocation", checkpoint
     ).foreachBatch(handle)
-    return _trigger(writer, interval).start()
+    return _start_with_provider(_trigger(writer, interval), messages.sparkSession, state_store)
 
 
 def vocab_rows(vocab: KeyedStore, spark: SparkSession) -> DataFrame:
