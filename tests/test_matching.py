@@ -180,3 +180,15 @@ def test_overlap_on_ids_equals_brute_force(spark):
     df = spark.createDataFrame(edges, "uid string, word string")
     got = {(r.user, r.other): r.score for r in M.overlap_scores_by_id(df, block_size=4).collect()}
     assert got == brute_scores(edges)
+
+
+def test_graph_queries_on_real_tables_match_brute_force(spark, sf001):
+    from kindred.plans import matching as PM
+
+    best = {r.user: r.other for r in PM.best_match_per_user(spark, sf001).collect()}
+    comps = {r.user: r.component for r in PM.match_graph_components(spark, sf001).collect()}
+    assert comps == brute_components(best)
+    ranks = {r.user: r.rank for r in PM.match_graph_rank(spark, sf001).collect()}
+    want = brute_rank(best)
+    assert set(ranks) == set(want)
+    assert all(abs(ranks[k] - v) < 1e-9 for k, v in want.items())
