@@ -13,8 +13,9 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kindred.llm import contamination, packing, repetition, secrets, simhash, token_counts, url_templates
+from kindred.llm import contamination, packing, repetition, secrets, shared_passages, simhash, token_counts, url_templates, warc
 from kindred.llm.url_templates import ALLOW, BLOCK, Rule
+from kindred.session import work_dir
 
 URL_RULES = (
     Rule(ALLOW, "org", "/"),
@@ -95,3 +96,19 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         _digest(F.concat_ws(",", "items")).alias("items_sha256"), "contaminated",
     )
+
+
+def documents_without_shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document lie in passages of 35 words that occur elsewhere too."""
+    found = shared_passages.remove_shared_passages(table(spark, data_dir, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", _digest(F.col("kept")).alias("kept_sha256"))
+
+
+def page_archive_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every page to web archives and list the records that are read back."""
+    path = work_dir(spark, "archives")
+    warc.write_archives(table(spark, data_dir, "pages"), path)
+    return warc.read_archives(spark, path).select(
+        F.col("key").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        F.col("refers_to").cast("long").alias("refers_to"), "problem",
+    )

@@ -33,10 +33,8 @@ PAIRS_AT_ONCE = 1 << 15
 def _fingerprints(texts: ta.Texts, shingle: int) -> np.ndarray:
     lowered = ta.Texts(texts.first, ta.LOWER[texts.data], texts.offsets)
     words = ta.find_runs(lowered, ta.NOT_SPACE)
+    joined, places = ta.join_words(lowered.data, words)
     lengths = words.ends - words.starts
-    places = np.cumsum(lengths + 1) - (lengths + 1)
-    joined = np.full(int((lengths + 1).sum()), 0x20, dtype=np.uint8)
-    joined[ta.ragged_index(places, lengths)] = lowered.data[ta.ragged_index(words.starts, lengths)]
 
     # Texts shorter than one shingle have a single one: all their words.
     counts = np.where(words.counts > 0, np.maximum(words.counts - shingle + 1, 1), 0)

@@ -155,3 +155,12 @@ def covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
     """Which of ``size`` positions lie in any of the spans."""
     depth = np.bincount(starts, minlength=size + 1) - np.bincount(ends, minlength=size + 1)
     return np.cumsum(depth)[:size] > 0
+
+
+def join_words(data: np.ndarray, words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The words with one space after each, and where each begins."""
+    lengths = words.ends - words.starts
+    places = np.cumsum(lengths + 1) - (lengths + 1)
+    joined = np.full(int((lengths + 1).sum()), 0x20, dtype=np.uint8)
+    joined[ragged_index(places, lengths)] = data[ragged_index(words.starts, lengths)]
+    return joined, places
