@@ -42,7 +42,7 @@ class Tree:
     not looked at. Branches are pooled unless Hoeffding's test at level
     ``alpha`` tells them apart. A template is blocked from the share
     ``min_purity`` of blocked URLs on, after ``prior_weight`` URLs with the
-    overall share are added.
+    overall share, one half at most, are added.
     """
 
     depth: int = 3
@@ -101,7 +101,8 @@ def _purity(rows: DataFrame, tree: Tree) -> DataFrame:
     judged, blocked = F.count("judged").alias("judged"), F.count_if(F.col("judged") == BLOCK).alias("blocked")
     templates = rows.groupBy("host", "template", "family").agg(judged, blocked)
     total = templates.agg(F.sum("judged"), F.sum("blocked")).first()
-    overall = total[1] / total[0] if total[0] else 0.0
+    # At most one half, so that a template is never blocked without URLs of its own that are.
+    overall = min(total[1] / total[0], 0.5) if total[0] else 0.0
     pool = templates.groupBy("host", "family").agg(F.sum("judged").alias("pool_judged"), F.sum("blocked").alias("pool_blocked"))
     slack = math.sqrt(0.5 * math.log(2 / tree.alpha))
     apart = F.abs(F.try_divide("blocked", "judged") - F.try_divide("pool_blocked", "pool_judged")) > slack * (
