@@ -28,9 +28,8 @@ def is_digits(text: Column) -> Column:
 
 
 def epoch_millis_text(text: Column) -> Column:
-    """Digits-only text as a 64-bit integer; null otherwise or when out of range."""
-    value = F.when(is_digits(text), text.try_cast("bigint"))
-    return F.when(value <= F.lit(MAX_EPOCH_MILLIS), value)
+    """Digits-only text as a 64-bit integer; null otherwise or beyond 64 bits."""
+    return F.when(is_digits(text), text.try_cast("bigint"))
 
 
 def created_at_millis(created_at: Column) -> Column:
@@ -53,13 +52,19 @@ def post_time_millis(timestamp_ms: Column, created_at: Column) -> Column:
     return F.coalesce(epoch_millis_text(timestamp_ms), created_at_millis(created_at))
 
 
+def _in_range(ms: Column) -> Column:
+    """``ms`` where a timestamp can hold it, else null."""
+    return F.when(ms <= F.lit(MAX_EPOCH_MILLIS), ms)
+
+
 def millis_to_timestamp(ms: Column) -> Column:
-    return F.timestamp_millis(ms)
+    """The instant of an epoch-millisecond value; null beyond what a timestamp can hold."""
+    return F.timestamp_millis(_in_range(ms))
 
 
 def utc_date(ms: Column) -> Column:
     """UTC calendar date of an epoch-millisecond value, whatever the session zone."""
-    return F.date_from_unix_date(F.floor(ms / F.lit(86_400_000)).cast("int"))
+    return F.date_from_unix_date(F.floor(_in_range(ms) / F.lit(86_400_000)).try_cast("int"))
 
 
 def utc_hour(ts: Column) -> Column:

@@ -48,7 +48,8 @@ def posting_blocks(edges: DataFrame, key: str = "uid", block_size: int = DEFAULT
     e = edges.select(F.col(key).alias("other"), "word")
     blocks = _word_blocks(e, block_size, min_users)
     keyed = e.join(blocks, "word").withColumn("b", F.pmod(F.xxhash64("other"), F.col("nb")).cast("int"))
-    postings = keyed.groupBy("word", "b").agg(F.collect_list("other").alias("others"))
+    # Without this, all blocks of a word would be gathered where its edges were joined.
+    postings = keyed.repartition("word", "b").groupBy("word", "b").agg(F.collect_list("other").alias("others"))
     return blocks, postings
 
 
@@ -74,7 +75,9 @@ def _pairs_from(chosen: DataFrame, blocks: DataFrame, postings: DataFrame, by_us
             reps = local.join(F.broadcast(blocks), "word").select("user", "word", _block_range(F.col("nb")).alias("b"))
             joined = reps.join(F.broadcast(postings), ["word", "b"]).select("user", "others")
             return joined.select("user", F.explode("others").alias("other"))
-    reps = chosen.join(blocks, "word").select("user", "word", _block_range(F.col("nb")).alias("b"))
+    # A popular word's edges are spread before each one is repeated for all blocks.
+    counted = chosen.join(blocks, "word").repartition("word", "user")
+    reps = counted.select("user", "word", _block_range(F.col("nb")).alias("b"))
     joined = reps.join(postings, ["word", "b"]).select("user", "others")
     if by_user:
         # An explicit count keeps adaptive execution from merging these small,

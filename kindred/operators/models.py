@@ -4,7 +4,7 @@
   fixed feature space, with multinomial naive Bayes. Training is one
   aggregation pass over the labelled posts; prediction is a map.
 - Topic model: LDA over each user's vocabulary (the top-term edges, term
-  counts as weights) on a vocabulary of the most widely held words.
+  counts as weights), hashed into a fixed feature space.
 - Interest clusters: k-means over L2-normalised TF-IDF vectors of the same
   user vocabularies.
 
@@ -19,14 +19,13 @@ from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import LDA, KMeans
 from pyspark.ml.feature import HashingTF, IDF, IndexToString, Normalizer, StringIndexer
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import SparseVector, VectorUDT
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 LANGUAGES = ["en", "es", "fr", "de", "ja"]
 HASH_FEATURES = 1 << 18
 HOLDOUT_BUCKETS = 10
-TOPIC_VOCABULARY = 4096
+TOPIC_FEATURES = 1 << 13
 TOPICS = 8
 CLUSTERS = 8
 SEED = 7
@@ -66,7 +65,7 @@ def guess_languages(posts: DataFrame, languages: list[str] = LANGUAGES) -> DataF
     Trains on posts labelled with one of ``languages`` outside the holdout
     and predicts every post, including unlabelled and odd-label ones.
     """
-    texts = posts.where(F.col("text").isNotNull() & (F.trim(F.col("text")) != F.lit(""))).select("id", "text", "lang")
+    texts = posts.where(F.col("text").isNotNull() & ~F.col("text").rlike(r"^\s*\z")).select("id", "text", "lang")
     feats = language_features(texts)
     train = feats.where(F.col("lang").isin(languages) & ~is_holdout(F.col("id")))
     model = language_pipeline().fit(train)
@@ -78,27 +77,22 @@ def guess_languages(posts: DataFrame, languages: list[str] = LANGUAGES) -> DataF
     return decode.transform(scored).select("id", "predicted")
 
 
-def topic_vocabulary(edges: DataFrame, size: int = TOPIC_VOCABULARY, min_users: int = 2) -> DataFrame:
-    """``(word, ix)``: the ``size`` words held by the most users (the model's feature space)."""
-    df = edges.groupBy("word").agg(F.count(F.lit(1)).alias("_df")).where(F.col("_df") >= min_users)
-    top = df.orderBy(F.col("_df").desc(), F.col("word").asc()).limit(size)
-    w = Window.orderBy(F.col("_df").desc(), F.col("word").asc())
-    return top.select("word", (F.row_number().over(w) - 1).cast("int").alias("ix"))
+def user_vectors(edges: DataFrame, features: int = TOPIC_FEATURES, weight: str = "tf") -> DataFrame:
+    """``(uid, features)``: hashed counts of all words of every user.
 
-
-def user_vectors(edges: DataFrame, vocab: DataFrame, size: int, weight: str = "tf") -> DataFrame:
-    """``(uid, features)`` sparse term-count vectors over ``vocab``."""
-    indexed = edges.join(F.broadcast(vocab), "word").select("uid", "ix", F.col(weight).cast("double").alias("w"))
-    grouped = indexed.groupBy("uid").agg(F.array_sort(F.collect_list(F.struct("ix", "w"))).alias("_e"))
-    to_vec = F.udf(lambda e: SparseVector(size, [x[0] for x in e], [x[1] for x in e]), VectorUDT())
-    return grouped.select("uid", to_vec(F.col("_e")).alias("features"))
+    A word counts once and once more for each doubling of its weight, so a
+    single frequent word does not hide the others.
+    """
+    doublings = F.floor(F.log2(F.greatest(F.col(weight).cast("double"), F.lit(1.0)))).cast("int") + 1
+    words = edges.select("uid", F.array_repeat("word", doublings).alias("w")).groupBy("uid").agg(
+        F.flatten(F.collect_list("w")).alias("words")
+    )
+    return HashingTF(inputCol="words", outputCol="features", numFeatures=features).transform(words).select("uid", "features")
 
 
-def topic_mixtures(edges: DataFrame, topics: int = TOPICS, vocab_size: int = TOPIC_VOCABULARY) -> DataFrame:
+def topic_mixtures(edges: DataFrame, topics: int = TOPICS, features: int = TOPIC_FEATURES) -> DataFrame:
     """``(uid, topic, mixture)``: each user's dominant topic and full topic mixture."""
-    vocab = topic_vocabulary(edges, vocab_size)
-    size = max(1, vocab.count())
-    vectors = user_vectors(edges, vocab, size)
+    vectors = user_vectors(edges, features).persist()
     model = LDA(k=topics, maxIter=20, seed=SEED, optimizer="online", featuresCol="features").fit(vectors)
     mix = model.transform(vectors).select("uid", vector_to_array("topicDistribution").alias("mixture"))
     return mix.select(
@@ -108,11 +102,9 @@ def topic_mixtures(edges: DataFrame, topics: int = TOPICS, vocab_size: int = TOP
     )
 
 
-def interest_clusters(edges: DataFrame, clusters: int = CLUSTERS, vocab_size: int = TOPIC_VOCABULARY) -> DataFrame:
+def interest_clusters(edges: DataFrame, clusters: int = CLUSTERS, features: int = TOPIC_FEATURES) -> DataFrame:
     """``(uid, cluster)``: k-means groups of users by TF-IDF weighted vocabularies."""
-    vocab = topic_vocabulary(edges, vocab_size)
-    size = max(1, vocab.count())
-    vectors = user_vectors(edges, vocab, size)
+    vectors = user_vectors(edges, features).persist()
     weighted = IDF(inputCol="features", outputCol="tfidf").fit(vectors).transform(vectors)
     normed = Normalizer(inputCol="tfidf", outputCol="unit").transform(weighted)
     model = KMeans(k=clusters, seed=SEED, featuresCol="unit", maxIter=30).fit(normed)

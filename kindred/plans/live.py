@@ -10,32 +10,24 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from kindred.operators import matching as M
 from kindred.operators.upsert import write_table
-from kindred.plans.archive import land_archive, landed_view
+from kindred.plans.archive import land_archive, landed_view, read_landed
 from kindred.plans.vocabulary import edges, stop_words
 from kindred.session import work_dir
 from kindred.sources import tables
-from kindred.sources.schemas import ARCHIVE_FILE_SCHEMA, MESSAGE_SCHEMA, RECORD_SCHEMA
+from kindred.sources.schemas import ARCHIVE_FILE_SCHEMA, MESSAGE_SCHEMA
 from kindred.streaming import jobs as J
 from kindred.streaming import messages as MS
 from kindred.streaming.store import KeyedStore
 
-LANDED_SCHEMA = T.StructType(
-    [T.StructField("year", T.IntegerType()), T.StructField("month", T.IntegerType())] + RECORD_SCHEMA.fields
-)
-
-
 def _table_stream(spark: SparkSession, data_dir: str, name: str, schema) -> DataFrame:
-    """A table of the data folder read as a file stream (files of that name as they appear)."""
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{name}.parquet")
-        .option("maxFilesPerTrigger", 1)
-        .parquet(data_dir)
-    )
+    """A table of the data folder, one file or a folder of part files, read as a file stream.
+
+    A file stream takes a single file only by a pattern; this one matches just the table.
+    """
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{data_dir.rstrip('/')}/{name}.parque[t]")
 
 
 def _message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,21 +49,23 @@ def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path).select("partition", "offset", "reason")
 
 
-def _run_upserts(spark: SparkSession, data_dir: str, name: str, build, keys: list[str], transform=None) -> DataFrame:
+def _run_upserts(spark: SparkSession, data_dir: str, name: str, build, keys: list[str], transform=None,
+                 schema=None) -> DataFrame:
+    """Drain the messages into a keyed store and return it; ``schema`` is that of ``transform``'s rows."""
     out = work_dir(spark, name)
     store = KeyedStore(f"{out}/table", keys)
-    stream = _message_stream(spark, data_dir)
-    q = J.start_upserts(build(stream), store, f"{out}/checkpoint", interval=None, transform=transform)
+    rows = build(_message_stream(spark, data_dir))
+    q = J.start_upserts(rows, store, f"{out}/checkpoint", interval=None, transform=transform)
     q.awaitTermination()
-    return store.current(spark)
+    return store.current(spark, schema or rows.schema)
 
 
 def stream_extract_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     out = work_dir(spark, "extract-rows")
-    stream = _message_stream(spark, data_dir)
-    q = J.start_append(MS.extract_rows(stream), f"{out}/rows", f"{out}/checkpoint", interval=None)
+    rows = MS.extract_rows(_message_stream(spark, data_dir))
+    q = J.start_append(rows, f"{out}/rows", f"{out}/checkpoint", interval=None)
     q.awaitTermination()
-    return spark.read.parquet(f"{out}/rows")
+    return spark.read.schema(rows.schema).parquet(f"{out}/rows")
 
 
 def realtime_latest_post(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,7 +124,8 @@ def stream_realtime_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     def match_batch(batch: DataFrame, batch_id: int) -> DataFrame:
         return J.match_latest_posts(batch, static_edges, stops, prepared)
 
-    rows = _run_upserts(spark, data_dir, "live-matches", J.latest_posts, ["user"], transform=match_batch)
+    rows = _run_upserts(spark, data_dir, "live-matches", J.latest_posts, ["user"], transform=match_batch,
+                        schema="user string, other string, score bigint")
     return rows.where(F.col("other").isNotNull()).select("user", "other", F.col("score").cast("bigint"))
 
 
@@ -140,15 +135,11 @@ def archive_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     files = _table_stream(spark, data_dir, "archive_files", ARCHIVE_FILE_SCHEMA)
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        land_archive(batch, f"{out}/batches/batch={batch_id}")
+        land_archive(batch, out, batch_id)
 
     q = (
         files.writeStream.option("checkpointLocation", f"{out}/checkpoint")
         .foreachBatch(land).trigger(availableNow=True).start()
     )
     q.awaitTermination()
-    try:
-        landed = spark.read.parquet(f"{out}/batches/*/landed")
-    except Exception:
-        landed = spark.createDataFrame([], LANDED_SCHEMA)
-    return landed_view(landed)
+    return landed_view(read_landed(spark, f"{out}/landed"))

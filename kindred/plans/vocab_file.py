@@ -17,23 +17,10 @@ from kindred.sources import tables
 from kindred.sources.schemas import TYPED_AUTHOR, TYPED_POST_SCHEMA
 from kindred.sources.vocab_text import parse_vocab_lines, word_pieces
 
-# Spread the posts of one screen name over this many groups before joining,
-# so a very active author's output rows are produced by many tasks.
-JOIN_SALT = 64
-
-ACTIVE_VOCAB_SQL = f"""
-WITH counts AS (
-  SELECT t.`user`.screen_name AS name, count(*) AS n
-  FROM tweets t
-  WHERE t.`user`.screen_name IS NOT NULL
-  GROUP BY t.`user`.screen_name, pmod(xxhash64(t.id, t.created_at, t.text), {JOIN_SALT})
-),
-matched AS (
-  SELECT v.`user` AS `user`, v.words AS words, c.n AS n
-  FROM user_vocab v JOIN counts c ON v.`user` = c.name
-  DISTRIBUTE BY `user`, words, n
-)
-SELECT m.`user`, m.words FROM matched m LATERAL VIEW explode(sequence(1, m.n)) s AS copy
+# A very active author's posts make a skewed join, which adaptive execution splits.
+ACTIVE_VOCAB_SQL = """
+SELECT v.`user`, v.words
+FROM tweets t JOIN user_vocab v ON v.`user` = t.`user`.screen_name
 """
 
 

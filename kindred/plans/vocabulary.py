@@ -138,11 +138,18 @@ def word_popularity_top(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_vocab_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     reqs = tables.requests(spark, data_dir, "user").select("request_id", F.trim("value").alias("user"))
-    return reqs.join(forward_index(spark, data_dir), "user", "left").select("request_id", "user", "words")
+    # Only the posts of requested users are tokenized.
+    asked = reqs.select(F.col("user").alias("asked")).distinct()
+    posts = english(spark, data_dir)
+    posts = posts.join(asked, F.col("user.id_str") == F.col("asked"), "left_semi")
+    found = V.forward_index(V.user_word_edges(posts, stop_words(spark, data_dir), TOP_K))
+    return reqs.join(found, "user", "left").select("request_id", "user", "words")
 
 
 def word_users_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     reqs = tables.requests(spark, data_dir, "word").select(
         "request_id", F.lower(F.trim("value")).alias("word")
     )
-    return reqs.join(inverted_index(spark, data_dir), "word", "left").select("request_id", "word", "users")
+    # Lists are only built for requested words.
+    found = V.inverted_index(edges(spark, data_dir).join(reqs.select("word").distinct(), "word", "left_semi"))
+    return reqs.join(found, "word", "left").select("request_id", "word", "users")

@@ -17,13 +17,25 @@ rows that later partitions supersede or agree with.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 BATCH_COL = "batch"
 DEFAULT_COMPACT_EVERY = 100
 
 
+def _read(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
+    """The Parquet files under ``path``, or None when nothing was written there yet."""
+    try:
+        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 class KeyedStore:
     def __init__(self, root: str, keys: list[str], compact_every: int = DEFAULT_COMPACT_EVERY):
         self.root = root
@@ -62,17 +74,18 @@ class KeyedStore:
 
     def _snapshot_id(self, spark: SparkSession, before: int | None = None) -> int | None:
         """The latest recorded snapshot (strictly before ``before`` when given)."""
-        try:
-            marks = spark.read.parquet(self._marker)
-        except Exception:
+        marks = _read(spark, self._marker, "snapshot long")
+        if marks is None:
             return None
         if before is not None:
             marks = marks.where(F.col("snapshot") < F.lit(before))
         row = marks.agg(F.max("snapshot")).first()
         return None if row is None else row[0]
 
-    def _log(self, spark: SparkSession, before: int | None = None) -> DataFrame:
-        log = spark.read.parquet(self._table)
+    def _log(self, spark: SparkSession, before: int | None = None, schema=None) -> DataFrame | None:
+        log = _read(spark, self._table, schema)
+        if log is None:
+            return None
         start = self._snapshot_id(spark, before)
         if start is not None:
             log = log.where(F.col(BATCH_COL) >= F.lit(start))
@@ -88,11 +101,12 @@ class KeyedStore:
         return latest.select(*self.keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
     def current(self, spark: SparkSession, schema=None) -> DataFrame:
-        """One row per key: the row written by the greatest batch."""
-        try:
-            log = self._log(spark)
-        except Exception:
-            if schema is None:
-                raise
-            return spark.createDataFrame([], schema)
-        return self._latest(log)
+        """One row per key: the row written by the greatest batch.
+
+        With the ``schema`` of its rows, a store that holds none yet reads as an empty table.
+        """
+        if schema is None:
+            return self._latest(spark.read.parquet(self._table) if (log := self._log(spark)) is None else log)
+        empty = spark.createDataFrame([], schema)
+        log = self._log(spark, schema=T.StructType([*empty.schema.fields, T.StructField(BATCH_COL, T.LongType())]))
+        return empty if log is None else self._latest(log)

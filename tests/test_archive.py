@@ -172,3 +172,54 @@ def test_monthly_vocab_against_sql_on_landed_records(spark, folder, scratch_dir)
     want = sorted(con.execute(sql).fetchall())
     got = sorted(tuple(r) for r in PA.archive_monthly_vocab(spark, folder).collect())
     assert got == want
+
+
+def _tar(members):
+    import io
+    import tarfile
+
+    out = io.BytesIO()
+    with tarfile.open(fileobj=out, mode="w") as bundle:
+        for name, data in members:
+            info = tarfile.TarInfo(name)
+            info.size = len(data)
+            bundle.addfile(info, io.BytesIO(data))
+    return out.getvalue()
+
+
+def test_what_cannot_land_is_listed_and_stops_nothing(spark, scratch_dir):
+    """Deliberately damaged files, made up for this test."""
+    import bz2
+
+    good = bz2.compress(b'{"id": 1, "text": "a"}\n \n{"delete": 1}\nnot json\n')
+    name = "2015/08/01/00/0%d.json.bz2"
+    whole = _tar([(name % 1, good), ("notes.bz2", good), (name % 2, good[:-9])])
+    broken = _tar([(name % 3, good), (name % 4, good)])[:1536 + 40]
+    files = [
+        ("tree/" + name % 5, good), ("tree/" + name % 6, good[: len(good) // 2]), ("tree/" + name % 7, b""),
+        ("tree/odd.bz2", b"junk"), ("bundles/a.tar", whole), ("bundles/b.tar", broken), ("bundles/c.tar", b""),
+    ]
+    df = spark.createDataFrame([(p, bytearray(c)) for p, c in files], "path string, content binary")
+    for batch in (0, 1, 2):
+        paths = PA.land_archive(df, scratch_dir, batch)
+    landed = PA.read_landed(spark, paths["landed"])
+    assert landed.where("year = 2015 AND month = 8 AND id = 1").count() == landed.count() == 3 * 3
+    rejected = spark.read.schema(PA.REJECTED_SCHEMA).parquet(paths["rejected"] + "/batch=1")
+    got = {(r.source, r.member, r.line_no, r.reason) for r in rejected.collect()}
+    lines = {(s, m, n, r) for s, m in [("tree/" + name % 5, None), ("bundles/a.tar", name % 1), ("bundles/b.tar", name % 3)]
+             for n, r in ((3, "no_id"), (4, "malformed"))}
+    assert got == lines | {
+        ("tree/" + name % 6, None, None, "damaged"), ("tree/" + name % 7, None, None, "damaged"),
+        ("tree/odd.bz2", None, None, "name"), ("bundles/a.tar", "notes.bz2", None, "name"),
+        ("bundles/a.tar", name % 2, None, "damaged"), ("bundles/b.tar", None, None, "bundle"),
+        ("bundles/c.tar", None, None, "bundle"),
+    }
+
+
+def test_archive_stream_over_several_batches(spark, sf001, scratch_dir):
+    from kindred.plans import live
+
+    files = spark.read.parquet(os.path.join(sf001, "archive_files.parquet"))
+    files.repartition(3).write.parquet(os.path.join(scratch_dir, "archive_files.parquet"))
+    got = sorted((tuple(r) for r in live.archive_stream_ingest(spark, scratch_dir).collect()), key=repr)
+    assert got == _landed(sf001)

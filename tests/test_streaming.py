@@ -4,6 +4,8 @@ import json
 import os
 import uuid
 
+from pyspark.sql import functions as F
+
 from kindred.sources.schemas import MESSAGE_SCHEMA
 from kindred.streaming import jobs as J
 from kindred.streaming import messages as MS
@@ -161,3 +163,24 @@ def test_arrival_lag_over_several_batches_equals_batch(spark, sf001, scratch_dir
     store = _run(spark, J.arrival_lag, src, os.path.join(scratch_dir, "out"), ["hour"])
     got = {tuple(r) for r in store.current(spark).select("hour", "messages", "valid", "late", "max_lag_ms").collect()}
     assert got == want
+
+
+def test_streams_read_folders_and_feeds_without_valid_messages(spark, sf001, scratch_dir):
+    from kindred.plans import live
+
+    messages = spark.read.parquet(os.path.join(sf001, "post_messages.parquet"))
+    parts, empty = os.path.join(scratch_dir, "parts"), os.path.join(scratch_dir, "empty")
+    messages.repartition(3).write.parquet(f"{parts}/post_messages.parquet")
+    messages.where("value LIKE '{\"delete%'").write.parquet(f"{empty}/post_messages.parquet")
+    for job in (live.stream_user_counts, live.stream_extract_rows, live.realtime_latest_post):
+        assert sorted(job(spark, parts).collect()) == sorted(job(spark, sf001).collect())
+        assert job(spark, empty).count() == 0
+
+
+def test_long_digit_times_are_kept(spark):
+    from kindred.functions import time as TM
+
+    df = spark.createDataFrame([("9300000000000000",), ("12x",), ("1440000000000",)], "t string")
+    ms = TM.epoch_millis_text(F.col("t"))
+    got = df.select(ms, TM.millis_to_timestamp(ms).isNotNull(), TM.utc_date(ms).isNotNull()).collect()
+    assert [tuple(r) for r in got] == [(9300000000000000, False, False), (None, False, False), (1440000000000, True, True)]
