@@ -83,10 +83,11 @@ def license_notices(
     by_line = F.split("text", "\n")
     parts = F.when(is_license, F.concat(F.array("text"), by_line)).otherwise(by_line)
     lines = texts.select("path", F.explode(parts).alias("line")).withColumn("words", F.split(F.lower("line"), NOT_WORD))
-    lines = lines.where(F.arrays_overlap("words", rare)).select("path", "line").distinct()
+    # A line goes on as its hash. One that a path repeats counts double in all words, which leaves the cosine as it is.
+    lines = lines.where(F.arrays_overlap("words", rare)).select("path", F.xxhash64("line").alias("part"), _words(F.col("line")).alias("words"))
 
     weight = F.create_map(*(x for word, value in idf.items() for x in (F.lit(word), F.lit(value))))
-    words = lines.select("path", "line", F.explode(_words(F.col("line"))).alias("word")).groupBy("path", "line", "word").count()
+    words = lines.select("path", "part", F.explode("words").alias("word")).groupBy("path", "part", "word").count()
     words = words.withColumn("weight", F.col("count") * F.coalesce(weight[F.col("word")], F.lit(unseen)))
     scores = []
     for name, vector in vectors.items():
@@ -94,7 +95,7 @@ def license_notices(
         length = math.sqrt(sum(w * w for w in vector.values()))
         dot = F.sum(F.col("weight") * F.coalesce(template[F.col("word")], F.lit(0.0)))
         scores.append(F.struct((dot / length / F.sqrt(F.sum(F.col("weight") ** 2))).alias("cosine"), F.lit(name).alias("license")))
-    best = words.groupBy("path", "line").agg(F.array_max(F.array(*scores)).alias("best")).where(F.col("best.cosine") >= min_cosine)
+    best = words.groupBy("path", "part").agg(F.array_max(F.array(*scores)).alias("best")).where(F.col("best.cosine") >= min_cosine)
     return best.groupBy("path").agg(F.max("best").alias("best")).select("path", "best.license", "best.cosine")
 
 
