@@ -3,6 +3,8 @@
 import math
 import os
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from kindred.functions.time import post_time_millis
@@ -122,3 +124,38 @@ def test_feed_messages_round_trip(spark, odd, scratch_dir):
     sent = spark.read.text(target).select(F.from_json("value", RECORD_SCHEMA).alias("r")).select("r.*")
     want = raw.where(F.col("text").isNotNull()).select(*RECORD_FIELDS)
     assert sorted(map(repr, sent.collect())) == sorted(map(repr, want.collect()))
+
+
+def test_match_changes_against_brute_force(spark, sf001):
+    from kindred.plans import matching, vocab_file
+
+    def best(rows):
+        words = {}
+        for user, word in rows:
+            words.setdefault(user, set()).add(word)
+        found = {}
+        for user, own in words.items():
+            scores = [(-len(own & theirs), other.encode()) for other, theirs in words.items() if other != user and own & theirs]
+            if scores:
+                found[user] = (min(scores)[1].decode(), -min(scores)[0])
+        return found
+
+    old = best(vocab_file.existing_inverted(vocab_file.vocab_text_scan(spark, sf001)).select("user", "word").collect())
+    new = best(vocab_file.screen_name_edges(spark, sf001).where("uid IS NOT NULL").select("uid", "word").collect())
+    none = (None, None)
+    want = {u: old.get(u, none) + new.get(u, none) for u in old.keys() | new.keys() if old.get(u) != new.get(u)}
+    assert {r[0]: tuple(r[1:]) for r in matching.match_changes(spark, sf001).collect()} == want
+
+
+@pytest.mark.parametrize("size", ["sf0.001", "odd"])
+def test_no_user_is_left_out(spark, data_root, size):
+    """Every user has a topic mixture, and an approximate match whenever there is an exact one."""
+    from kindred.plans import approx, matching, models, vocabulary
+
+    folder = os.path.join(data_root, size)
+    users = {r.uid for r in vocabulary.edges(spark, folder).select("uid").distinct().collect()}
+    assert {r.uid for r in models.user_topic_model(spark, folder).collect()} == users
+    exact = {r.user: r.score for r in matching.best_match_per_user(spark, folder).collect()}
+    found = {r.user: r.score for r in approx.approx_best_match(spark, folder).collect()}
+    assert found.keys() == exact.keys()
+    assert sum(found[u] >= 0.9 * s for u, s in exact.items()) >= 0.95 * len(exact)
