@@ -69,8 +69,8 @@ def _keys(chunk: int, hashes: np.ndarray, anchors: np.ndarray, buckets: int, wid
     )
 
 
-def _repeated(width: str) -> Callable[[pa.Table], pa.Table]:
-    """Of all hashes in a bucket, those that occur twice and belong to an indexed block."""
+def _repeated(width: str, indexed: bool) -> Callable[[pa.Table], pa.Table]:
+    """Of all hashes in a bucket, those that occur twice and, if ``indexed``, belong to an indexed block."""
 
     def unpack(column: pa.ChunkedArray) -> list[np.ndarray]:
         return [np.frombuffer(value.as_buffer(), dtype=width) for value in column]
@@ -79,7 +79,7 @@ def _repeated(width: str) -> Callable[[pa.Table], pa.Table]:
         own = unpack(table["hashes"])
         ordered = np.sort(np.concatenate(own))
         twice = np.concatenate([ordered[1:][ordered[1:] == ordered[:-1]], *unpack(table["again"])])
-        found = np.intersect1d(twice, np.concatenate(unpack(table["anchors"])))
+        found = np.intersect1d(twice, np.concatenate(unpack(table["anchors"]))) if indexed else np.unique(twice)
         hits = [values[_member(values, found)].tobytes() for values in own]
         return pa.table({"chunk": table["chunk"], "bucket": table["bucket"], "hits": pa.array(hits, pa.binary())})
 
@@ -144,7 +144,7 @@ def remove_shared_passages(df: DataFrame, key: str = "doc_id", text: str = "text
         if not found:
             return pa.Table.from_batches([], schema=_keys(0, np.zeros(0, np.uint64), np.zeros(0, np.uint64), 1, "<u8").schema)
         hashes = np.concatenate(found)
-        return pa.Table.from_batches([_keys(table["chunk"][0].as_py(), hashes, hashes, buckets, "<u8")])
+        return pa.Table.from_batches([_keys(table["chunk"][0].as_py(), hashes, hashes[:0], buckets, "<u8")])
 
     def remove(table: pa.Table, hits: pa.Table) -> pa.Table:
         parts = [_without(part, hits) for part in ta.slices(table["text"])]
@@ -170,9 +170,9 @@ def remove_shared_passages(df: DataFrame, key: str = "doc_id", text: str = "text
 
     kind = df.schema[key].dataType.simpleString()
     by_chunk = texts.groupBy("chunk")
-    hits = texts.mapInArrow(blocks, KEYS).groupBy("bucket").applyInArrow(_repeated("<u4"), HITS)
+    hits = texts.mapInArrow(blocks, KEYS).groupBy("bucket").applyInArrow(_repeated("<u4", True), HITS)
     passages = by_chunk.cogroup(hits.groupBy("chunk")).applyInArrow(extend, KEYS)
-    shared = passages.groupBy("bucket").applyInArrow(_repeated("<u8"), HITS)
+    shared = passages.groupBy("bucket").applyInArrow(_repeated("<u8", False), HITS)
     return by_chunk.cogroup(shared.groupBy("chunk")).applyInArrow(
         remove, f"`{key}` {kind}, n_words long, n_removed long, kept string"
     )
