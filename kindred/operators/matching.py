@@ -16,16 +16,16 @@ a single user make no pair and are dropped first.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kindred.operators.vocab import SEP
+from kindred.session import stored
 
 DEFAULT_BLOCK = 1024
 
-# Edge count up to which posting lists are broadcast to the user-partitioned
-# edges (about 20 bytes per posting entry, so at most about 100 MB).
-BROADCAST_EDGES = 5_000_000
+# Words held by more than this share of users count as common when ranking.
+COMMON_SHARE = 0.1
 
 
 def _word_blocks(edges: DataFrame, block_size: int, min_users: int) -> DataFrame:
@@ -59,30 +59,22 @@ def _pair_partitions(df: DataFrame) -> int:
     return max(shuffle, spark.sparkContext.defaultParallelism)
 
 
-def _pairs_from(chosen: DataFrame, blocks: DataFrame, postings: DataFrame, by_user: bool) -> DataFrame:
+def _pairs_from(chosen: DataFrame, blocks: DataFrame, postings: DataFrame,
+                by_user: Column | None = None) -> DataFrame:
     """``(user, other)`` rows: each chosen edge against every posting block of its word.
 
-    With ``by_user`` the result is hash-partitioned by ``user``. When the
-    posting lists are small enough (an exact edge count below
-    ``BROADCAST_EDGES``), the edges are partitioned by user first and the
-    lists are broadcast, so no array crosses a shuffle; otherwise the edge
-    rows joined to their blocks are repartitioned by user before exploding.
+    With ``by_user``, an expression for the user, the result is
+    hash-partitioned by it: edges are brought together with their blocks first
+    and only then exploded.
     """
-    if by_user:
-        parts = _pair_partitions(chosen)
-        if chosen.count() <= BROADCAST_EDGES:
-            local = chosen.repartition(parts, "user")
-            reps = local.join(F.broadcast(blocks), "word").select("user", "word", _block_range(F.col("nb")).alias("b"))
-            joined = reps.join(F.broadcast(postings), ["word", "b"]).select("user", "others")
-            return joined.select("user", F.explode("others").alias("other"))
     # A popular word's edges are spread before each one is repeated for all blocks.
     counted = chosen.join(blocks, "word").repartition("word", "user")
     reps = counted.select("user", "word", _block_range(F.col("nb")).alias("b"))
     joined = reps.join(postings, ["word", "b"]).select("user", "others")
-    if by_user:
+    if by_user is not None:
         # An explicit count keeps adaptive execution from merging these small,
         # edge-sized partitions: the pairs they explode into are the real work.
-        joined = joined.repartition(parts, "user")
+        joined = joined.repartition(_pair_partitions(chosen), by_user)
     return joined.select("user", F.explode("others").alias("other"))
 
 
@@ -95,7 +87,7 @@ def overlap_scores(edges: DataFrame, key: str = "uid", block_size: int = DEFAULT
     """
     blocks, postings = posting_blocks(edges, key, block_size, 2)
     chosen = edges.select(F.col(key).alias("user"), "word")
-    pairs = _pairs_from(chosen, blocks, postings, by_user=True).where(F.col("user") != F.col("other"))
+    pairs = _pairs_from(chosen, blocks, postings, F.col("user")).where(F.col("user") != F.col("other"))
     scores = pairs.groupBy("user", "other").agg(F.count(F.lit(1)).alias("score"))
     return scores.where(F.col("score") >= min_overlap) if min_overlap > 1 else scores
 
@@ -112,7 +104,7 @@ def overlap_with(chosen: DataFrame, edges: DataFrame, key: str = "uid",
     same edges.
     """
     blocks, postings = prepared or posting_blocks(edges, key, block_size, 1)
-    pairs = _pairs_from(chosen, blocks, postings, by_user=False)
+    pairs = _pairs_from(chosen, blocks, postings)
     if exclude_self:
         pairs = pairs.where(F.col("user") != F.col("other"))
     return pairs.groupBy("user", "other").agg(F.count(F.lit(1)).alias("score"))
@@ -123,31 +115,19 @@ def ordered_ids(edges: DataFrame, key: str = "uid") -> DataFrame:
 
     A range-partitioned sort followed by ``monotonically_increasing_id``
     (partition index in the high bits) keeps the order without gathering
-    users in one task. The ids are checkpointed so every reader sees the same
+    users in one task. The ids are stored so every reader sees the same
     assignment.
     """
     ids = edges.select(key).distinct().orderBy(key).withColumn("ix", F.monotonically_increasing_id())
-    return ids.checkpoint()
-
+    return stored(ids, "user-ids")
 
-def ranked_matches_by_id(edges: DataFrame, k: int, key: str = "uid",
-                         block_size: int = DEFAULT_BLOCK) -> DataFrame:
-    """``(user, rank, other, score)``: each user's ``k`` best others, counted on integer ids.
 
-    Pairs are counted on 64-bit ids (fixed-width keys aggregate much faster
-    than strings); because ids follow string order, ranking by id breaks
-    ties exactly as ranking by the string would. Only the kept rows are
-    mapped back to user strings.
-    """
-    ids = ordered_ids(edges, key)
-    e = edges.join(ids, key).select(F.col("ix").alias("_ix"), "word")
-    ranked = ranked_matches(overlap_scores(e, key="_ix", block_size=block_size), k)
+def with_names(scores: DataFrame, ids: DataFrame, key: str = "uid") -> DataFrame:
+    """``scores`` with the integer ids in ``user`` and ``other`` replaced by the users' own keys."""
     user = ids.select(F.col(key).alias("_user"), F.col("ix").alias("user"))
     other = ids.select(F.col(key).alias("_other"), F.col("ix").alias("other"))
-    return ranked.join(user, "user").join(other, "other").select(
-        F.col("_user").alias("user"), F.col("rank").cast("int"), F.col("_other").alias("other"),
-        F.col("score").cast("bigint"),
-    )
+    named = {"user": F.col("_user").alias("user"), "other": F.col("_other").alias("other")}
+    return scores.join(user, "user").join(other, "other").select(*[named.get(c, F.col(c)) for c in scores.columns])
 
 
 def ranked_matches(scores: DataFrame, k: int) -> DataFrame:
@@ -196,12 +176,6 @@ def score_histogram(best: DataFrame) -> DataFrame:
     return best.groupBy("score").agg(F.count(F.lit(1)).alias("users"))
 
 
-# Words held by more than this share of users count as common when pruning.
-COMMON_SHARE = 0.1
-# Users whose common-word bitsets are broadcast to the candidate pairs.
-BROADCAST_USERS = 2_000_000
-
-
 def _common_bitsets(edges: DataFrame, common: DataFrame, slots: int) -> DataFrame:
     """``(uid, bits, h)``: each user's common words as ``slots`` 64-bit words, and their count."""
     hits = edges.join(F.broadcast(common), "word").select(
@@ -216,100 +190,68 @@ def _common_bitsets(edges: DataFrame, common: DataFrame, slots: int) -> DataFram
     )
 
 
-def ranked_matches_pruned(edges: DataFrame, k: int, key: str = "uid", common_share: float = COMMON_SHARE,
-                          block_size: int = DEFAULT_BLOCK) -> DataFrame:
+def nearest_users(edges: DataFrame, k: int, key: str = "uid", common_share: float = COMMON_SHARE,
+                  block_size: int = DEFAULT_BLOCK) -> DataFrame:
     """``(user, rank, other, score)``: each user's ``k`` best others, exactly, without all common-word pairs.
 
-    Words held by more than ``common_share`` of all users are *common*; there
-    are fewer than ``k_vocab / common_share`` of them whatever the data size,
-    so each user's common words fit a small bitset. Candidate pairs are the
-    pairs sharing an uncommon word (bounded posting blocks, on the uncommon
-    edges only); their exact score adds the popcount of the two bitsets.
-    Any other user b shares only common words with a, so
-    score(a, b) <= h(a), a's number of common words. A user whose k-th best
-    candidate scores above h(a) is therefore exact; every other user with
-    any word is re-scored exactly against all users (the chosen-user path),
-    so the result equals the full all-pairs ranking.
+    Words held by more than ``common_share`` of all users are *common*. Their
+    number is at most the mean vocabulary size over ``common_share``, whatever
+    the data size, so each user's common words fit a small bitset. Candidate
+    pairs are the pairs sharing an uncommon word; their exact score adds the
+    popcount of the two bitsets. Any other user b shares only common words with
+    a, so score(a, b) <= h(a), a's number of common words. A user whose k-th
+    best candidate scores above h(a) is therefore settled; every other user is
+    scored against all users (:func:`overlap_with`).
+
+    Pairs are counted on 64-bit ids in string order, which aggregate faster
+    than strings and break ties in the same way.
     """
-    from kindred.session import bounded_collect
-
-    e = edges.select(F.col(key).alias("uid"), "word")
-    users = e.select("uid").distinct().count()
-    limit = int(100 / common_share) + 1
-    df = e.groupBy("word").agg(F.count(F.lit(1)).alias("_n"))
-    common_rows = bounded_collect(
-        df.where(F.col("_n") > F.lit(common_share * users)).select("word").orderBy("word"), 10 * limit, "common words"
-    )
-    spark = edges.sparkSession
-    common = spark.createDataFrame([(r[0], i) for i, r in enumerate(common_rows)], "word string, ix int")
-    slots = max(1, -(-len(common_rows) // 64))
-    bits = _common_bitsets(e, common, slots)
-
-    light = e.join(F.broadcast(common.select("word")), "word", "left_anti")
-    rare = overlap_scores(light, key="uid", block_size=block_size)
-    mine = bits.select(F.col("uid").alias("user"), F.col("bits").alias("_ba"))
+    ids = ordered_ids(edges, key)
+    most = common_share * ids.count()
+    holders = edges.groupBy("word").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1")
+    words = [r.word for r in holders.where(F.col("holders") > most).select("word").orderBy("word").collect()]
+    common = edges.sparkSession.createDataFrame([(w, i) for i, w in enumerate(words)], "word string, ix int")
+    # Words of a single user make no pair.
+    e = stored(edges.join(ids, key).join(holders, "word").select(F.col("ix").alias("uid"), "word", "holders"), "shared-words")
+    bits = stored(_common_bitsets(e, common, max(1, -(-len(words) // 64))), "common-words")
+
+    rare = overlap_scores(e.where(F.col("holders") <= most), block_size=block_size)
+    mine = bits.select(F.col("uid").alias("user"), F.col("bits").alias("_ba"), "h")
     theirs = bits.select(F.col("uid").alias("other"), F.col("bits").alias("_bb"))
-    if users <= BROADCAST_USERS:
-        mine, theirs = F.broadcast(mine), F.broadcast(theirs)
-    cand = rare.join(mine, "user", "left").join(theirs, "other", "left")
-    pop = F.aggregate(
-        F.zip_with(F.col("_ba"), F.col("_bb"), lambda x, y: F.bit_count(x.bitwiseAND(y)).cast("long")),
-        F.lit(0).cast("long"), lambda acc, v: acc + v,
+    zero = F.lit(0).cast("long")
+    both = F.aggregate(
+        F.zip_with("_ba", "_bb", lambda x, y: F.bit_count(x.bitwiseAND(y)).cast("long")), zero, lambda acc, v: acc + v
     )
-    exact = cand.select("user", "other", (F.col("score") + F.coalesce(pop, F.lit(0).cast("long"))).alias("score"))
-    ranked = ranked_matches(exact, k)
-
-    h = bits.select(F.col("uid").alias("user"), "h")
-    kth = ranked.where(F.col("rank") == k).join(h, "user", "left").where(
-        F.col("score") > F.coalesce(F.col("h"), F.lit(0))
-    ).select("user")
-    proven = ranked.join(kth, "user", "left_semi")
-    # Users with any word that the bound does not settle are ranked exactly.
-    open_users = e.select(F.col("uid").alias("user")).distinct().join(kth, "user", "left_anti")
-    chosen = e.join(open_users, e["uid"] == open_users["user"], "left_semi").select(F.col("uid").alias("user"), "word")
-    rest = ranked_matches(overlap_with(chosen, e, key="uid", block_size=block_size), k)
-    both = proven.select("user", "rank", "other", "score").unionByName(rest.select("user", "rank", "other", "score"))
-    return both.select("user", F.col("rank").cast("int"), "other", F.col("score").cast("bigint"))
-
-
-# Pair volume (sum over words of users squared) above which ranking prunes common words.
-PRUNE_ABOVE_PAIRS = 200_000_000
-
-
-def pair_volume(edges: DataFrame, key: str = "uid") -> int:
-    """Rows an all-pairs join on ``word`` would form: the sum over words of holders squared."""
-    n = edges.groupBy("word").agg(F.count(F.lit(1)).alias("_n"))
-    total = n.agg(F.sum(F.col("_n") * F.col("_n"))).first()[0]
-    return int(total or 0)
-
-
-def ranked_matches_exact(edges: DataFrame, k: int, key: str = "uid",
-                         prune_above: int = PRUNE_ABOVE_PAIRS) -> DataFrame:
-    """``(user, rank, other, score)``: exact top-k matches, choosing the plan by pair volume.
+    scores = rare.join(mine, "user", "left").join(theirs, "other", "left").select(
+        "user", "other", (F.col("score") + F.coalesce(both, zero)).alias("score"), F.coalesce("h", zero).alias("h")
+    )
+    ranked = stored(ranked_matches(scores, k), "ranked-matches")
 
-    Below ``prune_above`` pairs every pair is counted on integer ids; above
-    it, common words are pruned with the exact bound of
-    :func:`ranked_matches_pruned`. Both give the same rows.
-    """
-    if pair_volume(edges, key) > prune_above:
-        return ranked_matches_pruned(edges, k, key)
-    return ranked_matches_by_id(edges, k, key)
+    settled = ranked.where((F.col("rank") == k) & (F.col("score") > F.col("h"))).select("user")
+    others = e.select(F.col("uid").alias("user"), "word").join(settled, "user", "left_anti")
+    rest = ranked_matches(overlap_with(others, e, block_size=block_size), k)
+    columns = ["user", F.col("rank").cast("int"), "other", F.col("score").cast("bigint")]
+    found = ranked.join(settled, "user", "left_semi").select(columns).unionByName(rest.select(columns))
+    return with_names(found, ids, key)
 
 
 def overlap_scores_by_id(edges: DataFrame, key: str = "uid", block_size: int = DEFAULT_BLOCK) -> DataFrame:
-    """:func:`overlap_scores` counted on 64-bit ids, with user strings restored at the end.
-
-    The id table is broadcast back onto the pairs when an exact count shows
-    at most ``BROADCAST_USERS`` users; beyond that the two lookups are
-    shuffle joins.
-    """
+    """:func:`overlap_scores` counted on 64-bit ids, with user strings restored at the end."""
     ids = ordered_ids(edges, key)
     e = edges.join(ids, key).select(F.col("ix").alias("_ix"), "word")
     scores = overlap_scores(e, key="_ix", block_size=block_size)
-    user = ids.select(F.col(key).alias("_user"), F.col("ix").alias("user"))
-    other = ids.select(F.col(key).alias("_other"), F.col("ix").alias("other"))
-    if ids.count() <= BROADCAST_USERS:
-        user, other = F.broadcast(user), F.broadcast(other)
-    return scores.join(user, "user").join(other, "other").select(
-        F.col("_user").alias("user"), F.col("_other").alias("other"), F.col("score").cast("bigint")
+    return with_names(scores, ids, key).withColumn("score", F.col("score").cast("bigint"))
+
+
+def weighted_overlap(edges: DataFrame, key: str = "uid", weight: str = "weight", block_size: int = DEFAULT_BLOCK) -> DataFrame:
+    """``(user, other, score)``: the sum, over the words both hold, of the smaller of their two weights.
+
+    All pairs that share a word are formed, split and kept in place as in :func:`overlap_scores`.
+    """
+    weighed = edges.select(F.struct(F.col(key).alias("id"), F.col(weight).alias("w")).alias("holder"), "word")
+    blocks, postings = posting_blocks(weighed, "holder", block_size)
+    pairs = _pairs_from(weighed.withColumnRenamed("holder", "user"), blocks, postings, F.col("user.id"))
+    pairs = pairs.select(
+        F.col("user.id").alias("user"), F.col("other.id").alias("other"), F.least("user.w", "other.w").alias("w")
     )
+    return pairs.where(F.col("user") != F.col("other")).groupBy("user", "other").agg(F.sum("w").alias("score"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from kindred.operators import matching as M
 from kindred.operators.upsert import write_table
 from kindred.plans.archive import land_archive, landed_view, read_landed
+from kindred.plans.posts import publish_feed
 from kindred.plans.vocabulary import edges, stop_words
 from kindred.session import work_dir
 from kindred.sources import tables
@@ -22,6 +23,7 @@ from kindred.streaming import jobs as J
 from kindred.streaming import messages as MS
 from kindred.streaming.store import KeyedStore
 
+
 def _table_stream(spark: SparkSession, data_dir: str, name: str, schema) -> DataFrame:
     """A table of the data folder, one file or a folder of part files, read as a file stream.
 
@@ -73,6 +75,16 @@ def realtime_latest_post(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select("user", "timestamp", "tweet")
 
 
+def feed_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the posts to a folder, subscribe to it as a stream and keep each user's latest English post."""
+    out = work_dir(spark, "feed-round-trip")
+    publish_feed(tables.posts(spark, data_dir), f"{out}/feed")
+    latest = J.latest_posts(J.message_stream(spark, f"{out}/feed", "text"))
+    store = KeyedStore(f"{out}/latest", ["user"])
+    J.start_upserts(latest, store, f"{out}/checkpoint", interval=None).awaitTermination()
+    return store.current(spark, latest.schema).select("user", "timestamp", "tweet")
+
+
 def stream_user_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _run_upserts(spark, data_dir, "user-counts", J.user_counts, ["user"])
 

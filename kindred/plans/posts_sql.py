@@ -1,7 +1,7 @@
 """Reference SQL (DuckDB dialect) for the post-dump jobs in ``kindred.plans.posts``."""
 
 # Post time in epoch milliseconds: digits-only timestamp_ms, else created_at.
-_POST_MS = r"""
+POST_MS_SQL = r"""
 CASE WHEN regexp_full_match(coalesce(timestamp_ms, ''), '[0-9]+')
           AND TRY_CAST(timestamp_ms AS BIGINT) IS NOT NULL
      THEN CAST(timestamp_ms AS BIGINT)
@@ -13,7 +13,7 @@ CASE WHEN regexp_full_match(coalesce(timestamp_ms, ''), '[0-9]+')
 END
 """
 
-_TIMED = f"timed AS (SELECT *, {_POST_MS} AS ms FROM posts)"
+_TIMED = f"timed AS (SELECT *, {POST_MS_SQL} AS ms FROM posts)"
 
 
 def _timed(select: str) -> str:

@@ -87,7 +87,7 @@ name_edges AS (
 """
 
 # Yesterday's vocabulary file parsed into (user, words).
-_VOCAB_CTE = r"""
+VOCAB_CTE = r"""
 vocab AS (
   SELECT f[1] AS "user", CASE WHEN len(f) >= 2 AND f[2] NOT IN ('', '\N') THEN f[2] END AS words
   FROM (SELECT string_split(regexp_replace(value, '\r$', ''), ',') AS f FROM vocab_lines)
@@ -210,12 +210,12 @@ LOOKUP_MATCH_REQUESTS_SQL = _with(
 
 
 def _with_vocab(select: str) -> str:
-    return "WITH " + _TOKEN_CTES.strip() + ",\n" + _VOCAB_CTE.strip() + "\n" + select.strip()
+    return "WITH " + _TOKEN_CTES.strip() + ",\n" + VOCAB_CTE.strip() + "\n" + select.strip()
 
 
-VOCAB_TEXT_SCAN_SQL = "WITH " + _VOCAB_CTE.strip() + """\nSELECT "user", words FROM vocab"""
+VOCAB_TEXT_SCAN_SQL = "WITH " + VOCAB_CTE.strip() + """\nSELECT "user", words FROM vocab"""
 
-DAILY_ACTIVE_VOCAB_SQL = "WITH " + _VOCAB_CTE.strip() + """
+DAILY_ACTIVE_VOCAB_SQL = "WITH " + VOCAB_CTE.strip() + """
 SELECT v."user", v.words FROM vocab v JOIN posts t ON v."user" = t."user".screen_name"""
 
 USER_VOCAB_UPSERT_SQL = _with_vocab(

@@ -8,6 +8,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one Parquet table ``<data_dir>/<name>.parquet``."""
     return spread(spark.read.parquet(os.path.join(data_dir, f"{name}.parquet")))
@@ -66,6 +67,17 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
     return _join(root, f"{purpose}-{uuid.uuid4().hex[:12]}")
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once under the shared work folder and read it from there.
+
+    Later steps do not compute it again, an executor's loss does not lose it,
+    and the optimizer knows its size.
+    """
+    path = work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _join(root: str, name: str) -> str:
     return root.rstrip("/") + "/" + name
 

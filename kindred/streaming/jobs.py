@@ -36,12 +36,12 @@ def message_stream(spark: SparkSession, path: str, fmt: str = "parquet", options
 
     ``fmt='kafka'`` subscribes to a topic (``options`` carry ``subscribe`` and
     ``kafka.bootstrap.servers``); otherwise a folder of message files is
-    read as they arrive.
+    read as they arrive. Lines of text files (``fmt='text'``) only have a ``value``.
     """
     if fmt == "kafka":
         raw = spark.readStream.format("kafka").options(**(options or {})).load()
         return raw.select("topic", "partition", "offset", "timestamp", F.col("value").cast("string").alias("value"))
-    reader = spark.readStream.schema(MESSAGE_SCHEMA).options(**(options or {}))
+    reader = spark.readStream.schema("value string" if fmt == "text" else MESSAGE_SCHEMA).options(**(options or {}))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.format(fmt).load(path)

@@ -156,22 +156,22 @@ def test_graph_jobs_match_brute_force(spark, seed):
 
 @settings(max_examples=8, deadline=None)
 @given(edge_lists, st.sampled_from([0.05, 0.2, 0.5]), st.sampled_from([1, 3]), st.sampled_from([1, 2]))
-def test_pruned_ranking_equals_full_ranking(spark, edges, share, k, block):
+def test_nearest_users_equal_full_ranking(spark, edges, share, k, block):
     df = spark.createDataFrame(edges, "uid string, word string")
     want = {(r.user, r.rank, r.other, r.score)
             for r in M.top_k_matches(M.overlap_scores(df, block_size=block), k).collect()}
-    got = {tuple(r) for r in M.ranked_matches_pruned(df, k, common_share=share, block_size=block).collect()}
+    got = {tuple(r) for r in M.nearest_users(df, k, common_share=share, block_size=block).collect()}
     assert got == want
 
 
-def test_exact_ranking_plans_agree(spark):
+def test_word_held_by_every_user(spark):
     rng = random.Random(11)
-    edges = list({(str(rng.randrange(30)), f"w{rng.randrange(20)}") for _ in range(150)})
+    edges = list({(str(rng.randrange(300)), f"w{rng.randrange(200)}") for _ in range(900)} | {(str(u), "all") for u in range(300)})
     df = spark.createDataFrame(edges, "uid string, word string")
-    small = {tuple(r) for r in M.ranked_matches_exact(df, 2).collect()}
-    pruned = {tuple(r) for r in M.ranked_matches_exact(df, 2, prune_above=0).collect()}
-    assert small == pruned
-    assert M.pair_volume(df) == sum(c * c for c in Counter(w for _, w in edges).values())
+    scores = brute_scores(edges)
+    assert {(r.user, r.other): r.score for r in M.overlap_scores(df, block_size=16).collect()} == scores
+    best = {r.user: (r.other, r.score) for r in M.nearest_users(df, 1, block_size=16).collect()}
+    assert best == brute_best(scores)
 
 
 def test_overlap_on_ids_equals_brute_force(spark):
