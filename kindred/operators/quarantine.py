@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,13 +37,13 @@ def split_posts(raw: DataFrame, out_dir: str) -> dict[str, str]:
     rows that pass, rows identical in every column collapse to one clean row
     and every further copy is rejected as ``repeat``. Grouping on all
     columns aggregates partially before the shuffle, so a row repeated very
-    often never gathers its copies in one task.
+    often never gathers its copies in one task. Both tables come from one grouping.
     """
     cols = raw.columns
     tagged = raw.withColumn("reason", post_reason(raw))
     rejected = tagged.where(F.col("reason").isNotNull())
     passing = tagged.where(F.col("reason").isNull()).drop("reason")
-    grouped = passing.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    grouped = passing.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies")).persist(StorageLevel.DISK_ONLY)
     clean = grouped.drop("_copies")
     repeats = grouped.where(F.col("_copies") > 1).select(
         *cols, F.explode(F.sequence(F.lit(2), F.col("_copies"))).alias("_copy")
@@ -50,6 +51,7 @@ def split_posts(raw: DataFrame, out_dir: str) -> dict[str, str]:
     paths = {"clean": f"{out_dir}/clean", "quarantine": f"{out_dir}/quarantine"}
     clean.write.mode("overwrite").parquet(paths["clean"])
     rejected.unionByName(repeats).write.mode("overwrite").parquet(paths["quarantine"])
+    grouped.unpersist()
     return paths
 
 

@@ -3,6 +3,8 @@
 import pytest
 
 from kindred.plans import matching, posts, vocab_file, vocabulary
+from kindred.sources import tables
+from kindred.streaming import messages
 
 
 def _plan(df) -> str:
@@ -51,3 +53,8 @@ def test_matches_do_not_depend_on_partitioning(spark, sf001, parts):
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert again == base
     assert inv == {tuple(r) for r in vocabulary.inverted_index(spark, sf001).collect()}
+
+
+def test_messages_are_parsed_once(spark, sf001):
+    rows = messages.extract_rows(tables.post_messages(spark, sf001))
+    assert _plan(rows).count("from_json") == 1
