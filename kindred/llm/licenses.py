@@ -1,17 +1,21 @@
 """Licences of files: notices found by TF-IDF similarity, and inherited from licence files above.
 
-Everything here is built-in DataFrame functions. Each line of a file, and each
-licence file as a whole too, is compared with template notices as a sparse TF-IDF
-vector. A file without a notice of its own takes the licence of the nearest
-directory above it that has a licence file.
+Everything here is built-in DataFrame functions. Whole licence texts and the
+headers of source files are found by the phrases that they start with; from there
+on, as many words as the template has are compared with it as a sparse TF-IDF
+vector. Short notices are compared line by line. A file without a notice of its
+own takes the licence of the nearest directory above it that has a licence file.
 """
 
 from __future__ import annotations
 
+import json
 import math
 import re
 from collections import Counter
 from collections.abc import Mapping
+from functools import reduce
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +34,69 @@ NOTICES = {
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
 }
 
+# Whole licences, one file for each SPDX identifier.
+TEXTS = Path(__file__).with_name("license_texts")
+
+_GNU_HEADER = "free software; you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation; "
+_LATER = "either version {} of the License, or (at your option) any later version."
+_CC_OPENING = (
+    "By exercising the Licensed Rights (defined below), You accept and agree to be bound by the terms and conditions of this "
+    'Creative Commons {} 4.0 International Public License ("Public License"). To the extent this Public License may be '
+    "interpreted as a contract, You are granted the Licensed Rights in consideration of Your acceptance of these terms and conditions"
+)
+
+# Headers of source files and openings of licences, by SPDX identifier.
+HEADERS = (
+    ("Apache-2.0", """under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with
+        the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0
+        Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an
+        "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied."""),
+    ("MPL-2.0", """subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this
+        file, You can obtain one at https://mozilla.org/MPL/2.0/."""),
+    ("BSD-3-Clause", "is governed by a BSD-style license that can be found in the LICENSE file."),
+    ("MIT", "licensed under the MIT License - see the LICENSE file for details."),
+    ("GPL-2.0-only", _GNU_HEADER.format("General Public License") + "version 2 of the License."),
+    ("GPL-2.0-or-later", _GNU_HEADER.format("General Public License") + _LATER.format("2")),
+    ("GPL-3.0-only", _GNU_HEADER.format("General Public License") + "version 3 of the License."),
+    ("GPL-3.0-or-later", _GNU_HEADER.format("General Public License") + _LATER.format("3")),
+    ("LGPL-2.0-or-later", _GNU_HEADER.format("Library General Public License") + _LATER.format("2")),
+    ("LGPL-2.1-only", _GNU_HEADER.format("Lesser General Public License") + "version 2.1 of the License."),
+    ("LGPL-2.1-or-later", _GNU_HEADER.format("Lesser General Public License") + _LATER.format("2.1")),
+    ("LGPL-3.0-only", _GNU_HEADER.format("Lesser General Public License") + "version 3 of the License."),
+    ("LGPL-3.0-or-later", _GNU_HEADER.format("Lesser General Public License") + _LATER.format("3")),
+    ("AGPL-3.0-only", _GNU_HEADER.format("Affero General Public License") + "version 3 of the License."),
+    ("AGPL-3.0-or-later", _GNU_HEADER.format("Affero General Public License") + _LATER.format("3")),
+    ("AGPL-3.0-only", """permitted to copy and distribute verbatim copies of this license document, but changing it is not allowed.
+        Preamble The GNU Affero General Public License is a free, copyleft license for software and other kinds of works,
+        specifically designed to ensure cooperation with the community in the case of network server software."""),
+    ("CC-BY-4.0", _CC_OPENING.format("Attribution")),
+    ("CC-BY-SA-4.0", _CC_OPENING.format("Attribution-ShareAlike")),
+    ("CC-BY-ND-4.0", _CC_OPENING.format("Attribution-NoDerivatives")),
+    ("CC-BY-NC-4.0", _CC_OPENING.format("Attribution-NonCommercial")),
+    ("CC-BY-NC-SA-4.0", _CC_OPENING.format("Attribution-NonCommercial-ShareAlike")),
+    ("CC-BY-NC-ND-4.0", _CC_OPENING.format("Attribution-NonCommercial-NoDerivatives")),
+)
+
+# Every text and header has one of these phrases, and is compared from there on.
+STARTS = (
+    "permission is hereby granted free of charge to any person obtaining a copy",
+    "redistribution and use in source and binary forms with or without modification",
+    "for any purpose with or without fee is hereby granted",
+    "terms and conditions for use reproduction and distribution",
+    "permitted to copy and distribute verbatim copies of this license document",
+    "contributor means each individual or legal entity",
+    "the laws of most jurisdictions throughout the world automatically confer exclusive copyright",
+    "by exercising the licensed rights defined below you accept and agree",
+    "under the apache license version 2 0 the license",
+    "subject to the terms of the mozilla public license v 2 0",
+    "is governed by a bsd style license",
+    "licensed under the mit license",
+    "free software you can redistribute it and or modify it under the terms of",
+)
+
+_ID = r"\(*[A-Za-z0-9][A-Za-z0-9.+:-]*\)*"
+SPDX_TAG = rf"SPDX-License-Identifier:[ \t]*({_ID}(?: +(?:AND|OR|WITH) +{_ID})*)"
+
 LICENSE_FILE = r"(?i)^(licen[sc]e|copying|notice)([.-][^/]*)?$"
 NOT_WORD = r"[^a-z0-9]+"
 
@@ -59,13 +126,77 @@ def _rare_words(vectors: dict[str, dict[str, float]], min_cosine: float) -> list
     return sorted(needed)
 
 
+def _plain(text: str) -> str:
+    return f" {' '.join(w for w in re.split(NOT_WORD, text.lower()) if w)} "
+
+
+def _long_templates() -> list[tuple[str, str, list[str]]]:
+    """``(license, start, words after it)`` of every licence text and header."""
+    found = []
+    for name, text in [(f.name.removesuffix(".txt"), f.read_text()) for f in sorted(TEXTS.glob("*.txt"))] + list(HEADERS):
+        plain = _plain(text)
+        start = min((s for s in STARTS if f" {s} " in plain), key=plain.index)
+        found.append((name, start, plain.split(f" {start} ")[1].split()))
+    return found
+
+
+def _long_notices(texts: DataFrame, min_cosine: float) -> DataFrame:
+    """``(path, license, cosine, place)`` of the licence texts and headers in ``texts``.
+
+    Document frequencies are counted over the templates, so that headers which every file has do not lose weight.
+    """
+    templates = _long_templates()
+    frequency = Counter(word for *_, words in templates for word in set(words))
+    idf = {word: math.log((1 + len(templates)) / (1 + n)) + 1 for word, n in frequency.items()}
+    unseen = math.log(1 + len(templates)) + 1
+    by_word: dict[str, dict[str, float]] = {word: {} for word in idf}
+    for i, (*_, words) in enumerate(templates):
+        weights = {word: n * idf[word] for word, n in Counter(words).items()}
+        length = math.sqrt(sum(w * w for w in weights.values()))
+        for word, weight in weights.items():
+            by_word[word][str(i)] = weight / length
+    table = json.dumps([{"word": word, "idf": idf[word], "weights": weights} for word, weights in by_word.items()])
+    vectors = texts.sparkSession.range(1).select(
+        F.inline(F.from_json(F.lit(table), "array<struct<word:string,idf:double,weights:map<string,double>>>"))
+    )
+
+    starts = F.array(*(
+        F.struct(
+            F.lit(f" {start} ").alias("phrase"),
+            F.array(*(
+                F.struct(F.lit(str(i)).alias("template"), F.lit(name).alias("license"), F.lit(len(words)).alias("size"))
+                for i, (name, own, words) in enumerate(templates) if own == start
+            )).alias("templates"),
+        )
+        for start in STARTS
+    ))
+    # The longest word of each phrase rules most texts out before they are split into words.
+    hints = sorted({max(start.split(), key=len) for start in STARTS})
+    lower = F.lower("text")
+    hinted = texts.where(reduce(Column.__or__, (lower.contains(word) for word in hints)))
+    plain = hinted.select("path", F.concat(F.lit(" "), F.regexp_replace(lower, NOT_WORD, " "), F.lit(" ")).alias("plain"))
+    begun = plain.select("path", "plain", F.explode(F.filter(starts, lambda s: F.contains("plain", s["phrase"]))).alias("start"))
+    after = F.filter(F.split("plain", F.col("start.phrase")), lambda _, i: i > 0)
+    windows = begun.select("path", F.instr("plain", F.col("start.phrase")).alias("place"), "start.templates", F.explode(after).alias("after"))
+    windows = windows.select("path", "place", F.xxhash64("after").alias("part"), _words(F.col("after")).alias("after"), F.inline("templates"))
+    key = ["path", "place", "part", "template", "license"]
+    words = windows.select(*key, F.explode(F.slice("after", F.lit(1), F.col("size"))).alias("word")).groupBy(*key, "word").count()
+    weight = F.col("count") * F.coalesce("idf", F.lit(unseen))
+    dot = F.sum(weight * F.coalesce(F.col("weights")[F.col("template")], F.lit(0.0)))
+    scores = words.join(F.broadcast(vectors), "word", "left").groupBy(*key).agg((dot / F.sqrt(F.sum(weight * weight))).alias("cosine"))
+    return scores.where(F.col("cosine") >= min_cosine).select("path", "license", "cosine", "place")
+
+
 def license_notices(
     files: DataFrame, path: str = "path", text: str = "text", notices: Mapping[str, str] = NOTICES, min_cosine: float = 0.8
 ) -> DataFrame:
-    """``(path, license, cosine)`` of every path whose text has a notice; the most similar one counts.
+    """``(path, license, cosine)`` of every path whose text has a notice.
 
-    Document frequencies are counted over all ``files``. A word that no notice
-    has weighs as much as one seen in a single file.
+    An SPDX tag counts before licence texts and headers, and these before the
+    short ``notices``. Of several texts or headers the first one in the file
+    counts, of several short notices the most similar one. For these, document
+    frequencies are counted over all ``files``, and a word that no notice has
+    weighs as much as one seen in a single file.
     """
     counts = _template_words(notices)
     vocabulary = sorted(set().union(*counts.values()))
@@ -96,7 +227,14 @@ def license_notices(
         dot = F.sum(F.col("weight") * F.coalesce(template[F.col("word")], F.lit(0.0)))
         scores.append(F.struct((dot / length / F.sqrt(F.sum(F.col("weight") ** 2))).alias("cosine"), F.lit(name).alias("license")))
     best = words.groupBy("path", "part").agg(F.array_max(F.array(*scores)).alias("best")).where(F.col("best.cosine") >= min_cosine)
-    return best.groupBy("path").agg(F.max("best").alias("best")).select("path", "best.license", "best.cosine")
+    short = best.select("path", "best.license", "best.cosine", F.lit(None).cast("int").alias("place"))
+    tags = texts.where(F.contains("text", F.lit("SPDX-License-Identifier:"))).select(
+        "path", F.regexp_extract("text", SPDX_TAG, 1).alias("license"), F.lit(1.0).alias("cosine"), F.lit(0).alias("place")
+    ).where("license != ''")
+    found = short.union(_long_notices(texts, min_cosine)).union(tags)
+    # Nulls are the least, so that short notices come last.
+    first = F.max(F.struct(-F.col("place"), "cosine", "license")).alias("first")
+    return found.groupBy("path").agg(first).select("path", "first.license", "first.cosine")
 
 
 def file_licenses(

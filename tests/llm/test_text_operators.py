@@ -287,6 +287,45 @@ def test_licenses(spark):
     }
 
 
+def test_usual_license_texts(spark):
+    """Licence files and source headers as repositories have them, with titles, names and comment signs around them."""
+    whole = {f.stem: f.read_text() for f in licenses.TEXTS.glob("*.txt")}
+    gnu = """/* Frob -- a tool
+ * Copyright (C) 2011 A. Person
+ *
+ * This {0} is free software: you can redistribute it and/or modify
+ * it under the terms of the GNU {1} as published by
+ * the Free Software Foundation, either version {2} of the License, or
+ * (at your option) any later version.
+ *
+ * This {0} is distributed in the hope that it will be useful, */
+int main() {{}}"""
+    rows = {
+        "mit/LICENSE": ("MIT", "MIT License\n\nCopyright (c) 2020 A. Person\n\n" + whole["MIT"]),
+        "bsd/LICENSE": ("BSD-3-Clause", "Copyright 2009 Frob Inc.\n\n" + whole["BSD-3-Clause"].replace("the copyright holder nor", "Frob Inc. nor")),
+        "bsd2/a.c": ("BSD-2-Clause", "/*\n * " + whole["BSD-2-Clause"].replace("\n", "\n * ") + "*/\nint x = 1;\n" * 40),
+        "tag/a.c": ("MIT", "// SPDX-License-Identifier: MIT\nint x;"), "tag/b.c": ("Apache-2.0 OR MIT", "/* SPDX-License-Identifier: Apache-2.0 OR MIT */"),
+        "gnu/a.c": ("GPL-3.0-or-later", gnu.format("program", "General Public License", 3)),
+        "gnu/b.c": ("GPL-2.0-or-later", gnu.format("program", "General Public License", 2)),
+        "gnu/c.c": ("LGPL-2.1-or-later", gnu.format("library", "Lesser General Public License", 2.1)),
+        "gnu/d.c": ("AGPL-3.0-or-later", gnu.format("program", "Affero General Public License", 3)),
+        "go/a.go": ("BSD-3-Clause", "// Use of this source code is governed by a BSD-style\n// license that can be found in the LICENSE file.\npackage a"),
+        "asf/a.py": ("Apache-2.0", """# The ASF licenses this file to You under the Apache License, Version 2.0
+# (the "License"); you may not use this file except in compliance with
+# the License.  You may obtain a copy of the License at
+#
+#    http://www.apache.org/licenses/LICENSE-2.0
+#
+# Unless required by applicable law or agreed to in writing, software
+# distributed under the License is distributed on an "AS IS" BASIS,
+# WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.
+import os"""),
+    } | {f"whole/{name}/COPYING": (name, text) for name, text in whole.items()}
+    table = spark.createDataFrame([(k, text) for k, (_, text) in rows.items()] + [("mit/src/a.py", "x = 1")], "path string, text string")
+    got = {r.path: (r.license, r.inherited_from) for r in licenses.file_licenses(table).collect()}
+    assert got == {k: (name, None) for k, (name, _) in rows.items()} | {"mit/src/a.py": ("MIT", "mit")}
+
+
 def test_empty_tables(spark, docs, tokenizer_dir):
     none, benchmark = docs.where("doc_id < 0"), spark.createDataFrame([], "item_id long, text string")
     for found in (
