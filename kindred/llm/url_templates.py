@@ -39,8 +39,8 @@ class Tree:
 
     A segment stays literal when at least ``min_count`` URLs and
     ``min_percent`` of those at its node have it. Segments after ``depth`` are
-    not looked at. Branches are pooled unless Hoeffding's test at level
-    ``alpha`` tells them apart. A template is blocked from the share
+    not looked at. Branches are pooled when both have enough judged URLs for
+    Hoeffding's test at level ``alpha`` and it does not tell them apart. A template is blocked from the share
     ``min_purity`` of blocked URLs on, after ``prior_weight`` URLs with the
     overall share, one half at most, are added.
     """
@@ -105,15 +105,17 @@ def _purity(rows: DataFrame, tree: Tree) -> DataFrame:
     overall = min(total[1] / total[0], 0.5) if total[0] else 0.0
     pool = templates.groupBy("host", "family").agg(F.sum("judged").alias("pool_judged"), F.sum("blocked").alias("pool_blocked"))
     slack = math.sqrt(0.5 * math.log(2 / tree.alpha))
-    apart = F.abs(F.try_divide("blocked", "judged") - F.try_divide("pool_blocked", "pool_judged")) > slack * (
-        F.try_divide(F.lit(1.0), F.sqrt("judged")) + F.try_divide(F.lit(1.0), F.sqrt("pool_judged"))
-    )
-    branches = templates.join(pool, ["host", "family"]).withColumn("apart", F.coalesce(apart, F.lit(False)))
+    others, others_blocked = F.col("pool_judged") - F.col("judged"), F.col("pool_blocked") - F.col("blocked")
+    # Shares differ by one at most, so a margin of one or more can tell nothing; without judged URLs it is null.
+    margin = slack * (F.try_divide(F.lit(1.0), F.sqrt("judged")) + F.try_divide(F.lit(1.0), F.sqrt(others)))
+    difference = F.abs(F.try_divide("blocked", "judged") - F.try_divide(others_blocked, others))
+    alike = (F.col("blocked") > 0) & (margin < 1) & (difference <= margin)
+    branches = templates.join(pool, ["host", "family"]).withColumn("apart", ~F.coalesce(alike, F.lit(False)))
     # A branch that stands apart keeps its own counts; the others of its family share theirs.
     branches = branches.withColumn("branch", F.when(F.col("apart"), F.col("template")).otherwise(F.col("family")))
-    merged = branches.groupBy("host", "branch", "apart").agg(F.sum("judged").alias("j"), F.sum("blocked").alias("b"))
+    merged = branches.groupBy("host", "family", "branch", "apart").agg(F.sum("judged").alias("j"), F.sum("blocked").alias("b"))
     purity = (F.col("b") + tree.prior_weight * overall) / (F.col("j") + tree.prior_weight)
-    return branches.join(merged, ["host", "branch", "apart"]).select("host", "template", "family", purity.alias("purity"))
+    return branches.join(merged, ["host", "family", "branch", "apart"]).select("host", "template", "family", purity.alias("purity"))
 
 
 def judge_urls(

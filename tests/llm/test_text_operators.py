@@ -247,6 +247,17 @@ def test_url_templates_learn_from_rules(spark):
     assert len(found) > 300 and all((r.verdict == "block") == (r.page_id % 2 == 1) for r in found)
 
 
+def url_verdicts(spark, rules, paths):
+    """Verdicts by path of pages on one host."""
+    rows = spark.createDataFrame([(i, f"http://h.com{path}") for i, path in enumerate(paths)], "page_id long, url string")
+    return {r.path: r.verdict for r in url_templates.judge_urls(rows, rules).collect()}
+
+
+def test_unjudged_url_branch_is_not_blocked_with_its_sibling(spark):
+    got = url_verdicts(spark, [Rule("block", "com", "/de/")], [f"/de/{i}" for i in range(30)] + [f"/en/{i}" for i in range(100)])
+    assert all((verdict == "block") == path.startswith("/de/") for path, verdict in got.items())
+
+
 def test_warc_round_trip(spark, scratch_dir):
     bodies = [None, "", "short", "short", "é" * 60, "é" * 60, "é" * 60, "x" * 300_000] + [f"<p>{i} {'text ' * 40}" for i in range(200)]
     pages = spark.createDataFrame([(i, None if i % 5 == 0 else f"http://a/{i}\r\nX: y", b) for i, b in enumerate(bodies)],
