@@ -37,8 +37,8 @@ class Rule:
 class Tree:
     """How templates are built and judged.
 
-    A segment stays literal when at least ``min_count`` URLs and
-    ``min_percent`` of those at its node have it. Segments after ``depth`` are
+    A segment stays literal when at least ``min_count`` URLs at its node have
+    it, however large the host is. Segments after ``depth`` are
     not looked at. Branches are pooled when both have enough judged URLs for
     Hoeffding's test at level ``alpha`` and it does not tell them apart. A template is blocked from the share
     ``min_purity`` of blocked URLs on, after ``prior_weight`` URLs with the
@@ -47,7 +47,6 @@ class Tree:
 
     depth: int = 3
     min_count: int = 5
-    min_percent: int = 2
     alpha: float = 0.05
     prior_weight: float = 5.0
     min_purity: float = 0.8
@@ -80,12 +79,7 @@ def _templates(urls: DataFrame, tree: Tree) -> DataFrame:
         segment = F.get(F.split(F.col("path"), "/"), F.lit(level + 1))
         rows = store(rows.withColumn("segment", segment), "url-tree")
         counts = rows.where("segment IS NOT NULL").groupBy("host", "template", "segment").count()
-        totals = counts.groupBy("host", "template").agg(F.sum("count").alias("total"))
-        common = (
-            counts.where(F.col("count") >= tree.min_count).join(totals, ["host", "template"])
-            .where(100 * F.col("count") >= tree.min_percent * F.col("total"))
-            .select("host", "template", "segment", F.lit(True).alias("common"))
-        )
+        common = counts.where(F.col("count") >= tree.min_count).select("host", "template", "segment", F.lit(True).alias("common"))
         ended, wildcard = F.col("segment").isNull(), F.lit("/*")
         rows = rows.join(common, ["host", "template", "segment"], "left").withColumns({
             "template": F.when(ended, F.col("template"))

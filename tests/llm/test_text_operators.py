@@ -258,6 +258,13 @@ def test_unjudged_url_branch_is_not_blocked_with_its_sibling(spark):
     assert all((verdict == "block") == path.startswith("/de/") for path, verdict in got.items())
 
 
+def test_many_url_branches_on_a_large_host(spark):
+    """Rules judge half of each branch; the other half follows its own branch, not the 59 others."""
+    rules = [Rule("allow" if n % 2 else "block", "com", f"/b{n}/1") for n in range(60)]
+    got = url_verdicts(spark, rules, [f"/b{n}/{half}{i:02}" for n in range(60) for half in (1, 2) for i in range(50)])
+    assert len(got) == 6000 and all((verdict == "allow") == bool(int(path.split("/")[1][1:]) % 2) for path, verdict in got.items())
+
+
 def test_warc_round_trip(spark, scratch_dir):
     bodies = [None, "", "short", "short", "é" * 60, "é" * 60, "é" * 60, "x" * 300_000] + [f"<p>{i} {'text ' * 40}" for i in range(200)]
     pages = spark.createDataFrame([(i, None if i % 5 == 0 else f"http://a/{i}\r\nX: y", b) for i, b in enumerate(bodies)],
