@@ -11,6 +11,8 @@ import math
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,14 +40,12 @@ class Tree:
     """How templates are built and judged.
 
     A segment stays literal when at least ``min_count`` URLs at its node have
-    it, however large the host is. Segments after ``depth`` are
-    not looked at. Branches are pooled when both have enough judged URLs for
+    it, however large the host is. Branches are pooled when both have enough judged URLs for
     Hoeffding's test at level ``alpha`` and it does not tell them apart. A template is blocked from the share
     ``min_purity`` of blocked URLs on, after ``prior_weight`` URLs with the
     overall share, one half at most, are added.
     """
 
-    depth: int = 3
     min_count: int = 5
     alpha: float = 0.05
     prior_weight: float = 5.0
@@ -74,20 +74,24 @@ def matching_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
 
 def _templates(urls: DataFrame, tree: Tree) -> DataFrame:
     """``urls`` with ``template``, and ``family``, the template with its last literal segment as a wildcard too."""
-    rows = urls.withColumns({"template": F.lit(""), "family": F.lit("")})
-    for level in range(tree.depth):
-        segment = F.get(F.split(F.col("path"), "/"), F.lit(level + 1))
+    rows, ended, wildcard = urls.withColumns({"template": F.lit(""), "family": F.lit("")}), [], F.lit("/*")
+    for level in count():
+        segment = F.get(F.split("path", "/"), F.lit(level + 1))
         rows = store(rows.withColumn("segment", segment), "url-tree")
-        counts = rows.where("segment IS NOT NULL").groupBy("host", "template", "segment").count()
+        longer = rows.where("segment IS NOT NULL")
+        if longer.groupBy("host", "template").count().where(F.col("count") >= tree.min_count).isEmpty():
+            break
+        ended.append(rows.where("segment IS NULL"))
+        counts = longer.groupBy("host", "template", "segment").count()
         common = counts.where(F.col("count") >= tree.min_count).select("host", "template", "segment", F.lit(True).alias("common"))
-        ended, wildcard = F.col("segment").isNull(), F.lit("/*")
-        rows = rows.join(common, ["host", "template", "segment"], "left").withColumns({
-            "template": F.when(ended, F.col("template"))
-            .otherwise(F.concat("template", F.when(F.col("common"), F.concat(F.lit("/"), "segment")).otherwise(wildcard))),
-            "family": F.when(ended, F.col("family"))
-            .otherwise(F.concat(F.when(F.col("common"), F.col("template")).otherwise(F.col("family")), wildcard)),
+        rows = longer.join(common, ["host", "template", "segment"], "left").withColumns({
+            "template": F.concat("template", F.when(F.col("common"), F.concat(F.lit("/"), "segment")).otherwise(wildcard)),
+            "family": F.concat(F.when(F.col("common"), F.col("template")).otherwise(F.col("family")), wildcard),
         }).drop("segment", "common")
-    return store(rows, "url-tree")
+    # Too few URLs go on from any node for another literal segment.
+    rest = F.repeat(wildcard, F.greatest(F.size(F.split("path", "/")) - 1 - level, F.lit(0)))
+    rows = rows.withColumns({"template": F.concat("template", rest), "family": F.concat("family", rest)})
+    return reduce(DataFrame.unionByName, ended, rows).drop("segment")
 
 
 def _purity(rows: DataFrame, tree: Tree) -> DataFrame:

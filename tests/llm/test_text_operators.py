@@ -265,6 +265,13 @@ def test_many_url_branches_on_a_large_host(spark):
     assert len(got) == 6000 and all((verdict == "allow") == bool(int(path.split("/")[1][1:]) % 2) for path, verdict in got.items())
 
 
+def test_url_branches_far_down_the_path(spark):
+    rules = [Rule("block", "com", "/blog/2024/05/spam/1"), Rule("allow", "com", "/blog/2024/05/news/1")]
+    paths = [f"/blog/2024/05/{kind}/{half}{i:02}/a/b" for kind in ("spam", "news") for half in (1, 2) for i in range(40)]
+    got = url_verdicts(spark, rules, paths + ["/blog/2024", "/blog/2024/05/"])
+    assert len(got) == 162 and all((verdict == "block") == ("/spam/" in path) for path, verdict in got.items())
+
+
 def test_warc_round_trip(spark, scratch_dir):
     bodies = [None, "", "short", "short", "é" * 60, "é" * 60, "é" * 60, "x" * 300_000] + [f"<p>{i} {'text ' * 40}" for i in range(200)]
     pages = spark.createDataFrame([(i, None if i % 5 == 0 else f"http://a/{i}\r\nX: y", b) for i, b in enumerate(bodies)],
