@@ -33,13 +33,16 @@ class Rules:
     A repeat counts from ``min_repeat`` words. Texts under ``min_words`` words
     fail, as do texts with over ``max_covered_percent`` of their words in
     repeats. ``max_repeat_percent`` limits the longest repeated passage as a
-    share of the text.
+    share of the text; two copies of it cover twice as much. Short texts repeat
+    a phrase by chance, so below twice ``min_repeat`` words the limit is
+    ``max_phrase_percent``.
     """
 
     min_repeat: int = 8
     min_words: int = 20
     max_covered_percent: int = 30
-    max_repeat_percent: int = 20
+    max_repeat_percent: int = 10
+    max_phrase_percent: int = 20
 
 
 def _repeated_lines(texts: ta.Texts, words: ta.Words, sums: np.ndarray) -> np.ndarray:
@@ -68,6 +71,7 @@ def _measure(texts: ta.Texts, rules: Rules) -> list[np.ndarray]:
     letters = ta.CODE_POINT_START & ta.NOT_SPACE
     n_words, n_repeat_words = words.counts, ta.sum_by_text(in_repeat, words.bounds)
     base_failed = (n_words < rules.min_words) | (100 * n_repeat_words > rules.max_covered_percent * n_words)
+    longest_percent = np.where(longest < 2 * rules.min_repeat, rules.max_phrase_percent, rules.max_repeat_percent)
     return [
         n_words,
         ta.sum_by_text(letters[texts.data], texts.offsets),
@@ -76,7 +80,7 @@ def _measure(texts: ta.Texts, rules: Rules) -> list[np.ndarray]:
         n_repeat_words,
         longest,
         base_failed,
-        ~base_failed & (100 * longest <= rules.max_repeat_percent * n_words),
+        ~base_failed & (100 * longest <= longest_percent * n_words),
     ]
 
 

@@ -78,6 +78,14 @@ def test_repetition(docs, texts):
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {i for i, r in got.items() if r.kept}
 
 
+def test_long_passage_pasted_twice():
+    """Too little of the text for the limit on all repeats together."""
+    own = [f"w{i}" for i in range(4300)]
+    pasted, phrase = " ".join(own + own[:700]), " ".join(own[:80] + own[:10])
+    *_, longest, base_failed, kept = repetition.measure(pa.array([pasted, phrase, " ".join(own)]))
+    assert longest.tolist() == [700, 10, 0] and not base_failed.any() and kept.tolist() == [False, True, True]
+
+
 def fingerprint(text):
     own = words(lower(text))
     hashes = [xxhash.xxh64_intdigest(" ".join(own[i : i + 3]).encode(), 42) for i in range(max(1, len(own) - 2))] if own else []
