@@ -1,4 +1,4 @@
-"""The operators applied to the tables ``documents``, ``benchmark`` and ``pages`` of a folder.
+"""The operators applied to the tables ``documents``, ``benchmark``, ``pages`` and ``embeddings`` of a folder.
 
 Each function takes ``(spark, data_dir)`` and judges, scans or packs every row.
 Tokenizer files are looked for in the folder that the environment variable
@@ -7,13 +7,18 @@ Tokenizer files are looked for in the folder that the environment variable
 
 from __future__ import annotations
 
+import hashlib
 import os
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kindred.llm import contamination, packing, repetition, secrets, shared_passages, simhash, token_counts, url_templates, warc
+from kindred.llm import (
+    contamination, fill_in_middle, packing, repetition, secrets, shared_passages, simhash, token_counts, token_files,
+    url_templates, vector_codes, warc,
+)
+from kindred.llm.batches import store
 from kindred.llm.url_templates import ALLOW, BLOCK, Rule
 from kindred.session import work_dir
 
@@ -112,3 +117,32 @@ def page_archive_records(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("key").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         F.col("refers_to").cast("long").alias("refers_to"), "problem",
     )
+
+
+def compressed_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's code and its error, with the errors of each label added up."""
+    codes, codebooks = vector_codes.compress(table(spark, data_dir, "embeddings"), keep=["label"])
+    codes = store(codes, "embedding-codes")
+    # A table with one row for each label; Spark sends it to all tasks if it is small.
+    labels = store(codes.groupBy("label").agg(F.sum("error").alias("label_error")), "label-errors")
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    rows = codes.join(labels.withColumnRenamed("label", "own"), F.col("label").eqNullSafe(F.col("own")))
+    return rows.select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
+
+
+def fill_in_middle_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How every document is cut and rearranged for filling in a middle part, and whether that can be undone."""
+    rows = fill_in_middle.rearrange(table(spark, data_dir, "documents"))
+    return rows.select(
+        "doc_id", F.col("units").alias("n"), "form", "prefix_chars", "middle_chars",
+        _digest(F.col("output")).alias("output_sha256"), _digest(fill_in_middle.restored()).alias("restored_sha256"),
+    )
+
+
+def document_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the token ids of all documents to files and list the documents that are read back."""
+    path = work_dir(spark, "token-files")
+    token_files.write_token_files(table(spark, data_dir, "documents"), path, tokenizer_file("word_bpe_49k.json").read_text())
+    return token_files.read_token_files(spark, path, with_ids=False).withColumnRenamed("key", "doc_id")
