@@ -19,9 +19,11 @@ Spark can write. The end mark is what it puts after a row.
 
 from __future__ import annotations
 
+import re
 import struct
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -48,35 +50,79 @@ ID_BITS = 32
 # Stands for a null key, which sorts before all others.
 NO_KEY = np.iinfo(np.int64).min
 
+# Kinds of bytes: white space, letters, digits, apostrophes, other ASCII characters, parts of others.
+SPACE, LETTER, DIGIT, APOSTROPHE, SIGN, WIDE = range(6)
 
-class WordEncoder:
-    """Token ids of texts under a tokenizer that drops white space.
 
-    No token of such a tokenizer goes across white space, so each word is
-    encoded once and then remembered. ``description`` is the tokenizer's JSON
-    file. Special tokens that are spelled out in a text are ordinary text.
+def _kinds() -> np.ndarray:
+    kinds = np.full(256, WIDE, dtype=np.uint8)
+    kinds[:0x80] = SIGN
+    kinds[list(ta.SPACES)] = SPACE
+    kinds[[*range(0x41, 0x5B), *range(0x61, 0x7B)]] = LETTER
+    kinds[0x30:0x3A] = DIGIT
+    kinds[0x27] = APOSTROPHE
+    return kinds
+
+
+KIND = _kinds()
+# Where a token never goes on from one kind of byte to the next. An apostrophe stays with the letters after it.
+BORDER = np.zeros((6, 6), dtype=bool)
+BORDER[SPACE, 1:] = BORDER[LETTER, [DIGIT, APOSTROPHE, SIGN]] = BORDER[SIGN, [LETTER, DIGIT]] = BORDER[APOSTROPHE, DIGIT] = True
+BORDER[DIGIT, 1:WIDE] = True
+
+
+def find_pieces(texts: ta.Texts) -> ta.Words:
+    """Runs of letters, single digits and runs of signs, as the tokenizer separates them."""
+    kinds = KIND[texts.data]
+    begins = np.zeros(len(kinds) + 1, dtype=bool)
+    begins[1:-1] = BORDER[kinds[:-1], kinds[1:]]
+    filled = np.append(kinds != SPACE, False)
+    begins[texts.offsets] = filled[texts.offsets]
+    stops = begins | ~filled
+    stops[texts.offsets] = True
+    stops[1:] &= filled[:-1]
+    stops[0] = False
+    starts = np.flatnonzero(begins)
+    return ta.Words(starts, np.flatnonzero(stops), np.searchsorted(starts, texts.offsets))
+
+
+# Pieces that the tokenizer only lower-cases before it merges them.
+SIMPLE = re.compile(r"[A-Za-z]+|[0-9]|[!-&(-/:-@\[-`{-~]+")
+
+
+class PieceEncoder:
+    """Token ids of texts under a tokenizer that drops white space and separates letters, digits and signs.
+
+    No token goes across such a border, so each piece between two is encoded
+    once and then remembered. ``description`` is the tokenizer's JSON file.
+    Special tokens that are spelled out in a text are ordinary text.
     """
 
     def __init__(self, description: str):
         self.tokenizer = Tokenizer.from_str(description)
         self.tokenizer.encode_special_tokens = True
-        self.memo = WordMemo()
+        self.memo = WordMemo(bits=22)
+
+    def _piece(self, text: str) -> list[int]:
+        if SIMPLE.fullmatch(text):
+            return [token.id for token in self.tokenizer.model.tokenize(text.lower())]
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
 
     def __call__(self, texts: ta.Texts, end: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids, with ``end`` after each text's own, and the bounds of each text's in them."""
-        words = ta.find_runs(texts, ta.NOT_SPACE)
+        pieces = find_pieces(texts)
         raw = texts.data.tobytes()
 
         def encode(places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            spans = zip(words.starts[places].tolist(), words.ends[places].tolist())
-            ids = [self.tokenizer.encode(raw[a:b].decode(), add_special_tokens=False).ids for a, b in spans]
+            spans = zip(pieces.starts[places].tolist(), pieces.ends[places].tolist())
+            ids = [self._piece(raw[a:b].decode()) for a, b in spans]
             lengths = np.fromiter(map(len, ids), dtype=np.int64, count=len(ids))
             return lengths, np.fromiter((i for x in ids for i in x), dtype=np.uint32, count=int(lengths.sum()))
 
-        hashes = ta.span_hashes(ta.prefix_sums(ta._BYTE_CODES[texts.data]), words.starts, words.ends)
+        hashes = ta.span_hashes(ta.prefix_sums(ta._BYTE_CODES[texts.data]), pieces.starts, pieces.ends)
         entries = self.memo.find(hashes, encode)
         lengths = self.memo.lengths[entries]
-        bounds = np.concatenate([[0], np.cumsum(ta.sum_by_text(lengths, words.bounds) + 1)])
+        bounds = np.concatenate([[0], np.cumsum(ta.sum_by_text(lengths, pieces.bounds) + 1)])
         ids = np.full(int(bounds[-1]), end, dtype=np.uint32)
         own = np.ones(len(ids), dtype=bool)
         own[bounds[1:] - 1] = False
@@ -84,6 +130,12 @@ class WordEncoder:
         return ids, bounds
 
 
+@lru_cache(maxsize=1)
+def piece_encoder(description: str) -> PieceEncoder:
+    """The encoder that a Python worker keeps, with what it has learned, for its next tasks."""
+    return PieceEncoder(description)
+
+
 def to_planes(ids: np.ndarray, bits: int) -> list[bytes]:
     """The planes of one block, lowest bits first."""
     rows = ids.astype("<u4").view(np.uint8).reshape(-1, ID_BITS // 8)
@@ -152,14 +204,14 @@ def write_token_files(
     """Tokenize all rows and write their ids to new files in the folder ``path``, in ascending order of ``key``.
 
     ``key`` is an integer column; ``tokenizer`` the content of a tokenizer's JSON
-    file, one that drops white space. Every document ends with the id ``end``;
+    file, of the kind that :class:`PieceEncoder` takes. Every document ends with the id ``end``;
     null and empty texts have no other. Rows that repeat a key follow each other
     in any order. A null key comes first. Other columns are not stored.
     """
     shared = df.sparkSession.sparkContext.broadcast(tokenizer)
 
     def files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = WordEncoder(shared.value)
+        encode = piece_encoder(shared.value)
         held, size = [], 0
 
         def build() -> pa.RecordBatch:

@@ -177,13 +177,16 @@ def test_decompressed_vectors(spark):
     assert ((near - np.array([v for _, v in rows])) ** 2).mean() < 0.1
 
 
-def test_words_encode_like_whole_texts(texts):
+def test_pieces_encode_like_whole_texts(texts):
     import pyarrow as pa
     from tokenizers import Tokenizer
 
     description = Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_text()
-    encoder, tokenizer = token_files.WordEncoder(description), Tokenizer.from_str(description)
+    encoder, tokenizer = token_files.PieceEncoder(description), Tokenizer.from_str(description)
     tokenizer.encode_special_tokens = True
+    rng = random.Random(6)
+    signs = ["a", "s", "ll", "re", "'", "'", "!", "12", "7", "é", "́", "²", "İ", "Å", " ", "\u3000", "<|endoftext|>", "\0", "X"]
+    texts = texts + ["".join(rng.choices(signs, k=rng.randint(1, 12))) for _ in range(3000)]
     for part in text_arrays.slices(pa.array(texts), 1000):
         ids, bounds = encoder(part, 1)
         for i in range(len(part)):
