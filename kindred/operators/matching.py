@@ -24,8 +24,10 @@ from kindred.session import stored
 
 DEFAULT_BLOCK = 1024
 
-# Words held by more than this share of users count as common when ranking.
-COMMON_SHARE = 0.1
+# A word with at most this many users is rare. Rare words find the first candidates.
+RARE_HOLDERS = 50
+# First candidates for each match asked for.
+FIRST_CANDIDATES = 5
 
 
 def _word_blocks(edges: DataFrame, block_size: int, min_users: int) -> DataFrame:
@@ -43,10 +45,13 @@ def _block_range(nb) -> F.Column:
 
 
 def posting_blocks(edges: DataFrame, key: str = "uid", block_size: int = DEFAULT_BLOCK,
-                   min_users: int = 2) -> tuple[DataFrame, DataFrame]:
-    """``(word, nb)`` block counts and ``(word, b, others)`` bounded posting arrays."""
+                   min_users: int = 2, blocks: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """``(word, nb)`` block counts and ``(word, b, others)`` bounded posting arrays.
+
+    Callers that know the words' numbers of users pass ``blocks`` themselves.
+    """
     e = edges.select(F.col(key).alias("other"), "word")
-    blocks = _word_blocks(e, block_size, min_users)
+    blocks = blocks if blocks is not None else _word_blocks(e, block_size, min_users)
     keyed = e.join(blocks, "word").withColumn("b", F.pmod(F.xxhash64("other"), F.col("nb")).cast("int"))
     # Without this, all blocks of a word would be gathered where its edges were joined.
     postings = keyed.repartition("word", "b").groupBy("word", "b").agg(F.collect_list("other").alias("others"))
@@ -79,13 +84,13 @@ def _pairs_from(chosen: DataFrame, blocks: DataFrame, postings: DataFrame,
 
 
 def overlap_scores(edges: DataFrame, key: str = "uid", block_size: int = DEFAULT_BLOCK,
-                   min_overlap: int = 1) -> DataFrame:
+                   min_overlap: int = 1, blocks: DataFrame | None = None) -> DataFrame:
     """``(user, other, score)`` for every ordered pair of distinct users sharing a word.
 
     The result is hash-partitioned by ``user``, so ranking per user needs no
     further shuffle.
     """
-    blocks, postings = posting_blocks(edges, key, block_size, 2)
+    blocks, postings = posting_blocks(edges, key, block_size, 2, blocks)
     chosen = edges.select(F.col(key).alias("user"), "word")
     pairs = _pairs_from(chosen, blocks, postings, F.col("user")).where(F.col("user") != F.col("other"))
     scores = pairs.groupBy("user", "other").agg(F.count(F.lit(1)).alias("score"))
@@ -176,63 +181,85 @@ def score_histogram(best: DataFrame) -> DataFrame:
     return best.groupBy("score").agg(F.count(F.lit(1)).alias("users"))
 
 
-def _common_bitsets(edges: DataFrame, common: DataFrame, slots: int) -> DataFrame:
-    """``(uid, bits, h)``: each user's common words as ``slots`` 64-bit words, and their count."""
-    hits = edges.join(F.broadcast(common), "word").select(
-        "uid", (F.col("ix") / 64).cast("int").alias("slot"), F.expr("shiftleft(CAST(1 AS BIGINT), CAST(ix % 64 AS INT))").alias("bit")
-    )
-    per_slot = hits.groupBy("uid").agg(
-        *[F.bit_or(F.when(F.col("slot") == s, F.col("bit"))).alias(f"_s{s}") for s in range(slots)],
-        F.count(F.lit(1)).alias("h"),
-    )
-    return per_slot.select(
-        "uid", F.array(*[F.coalesce(F.col(f"_s{s}"), F.lit(0).cast("long")) for s in range(slots)]).alias("bits"), "h"
+def vocabularies(edges: DataFrame, ids: DataFrame, key: str = "uid") -> tuple[DataFrame, DataFrame]:
+    """``(uid, words)``, each user's words as numbers from rare to common, and ``(word, holders, rank)``.
+
+    A word's number is its ``rank``, which grows with its number of users. Words
+    of a single user make no pair and are left out.
+    """
+    holders = edges.groupBy("word").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1")
+    ranks = stored(holders.orderBy("holders", "word").withColumn("rank", F.monotonically_increasing_id()), "word-ranks")
+    rows = edges.join(ids, key).join(ranks, "word")
+    users = rows.groupBy(F.col("ix").alias("uid")).agg(F.sort_array(F.collect_list("rank")).alias("words"))
+    return stored(users, "vocabularies"), ranks
+
+
+def _ranked_blocks(ranks: DataFrame, block_size: int) -> DataFrame:
+    """The posting blocks of the words of :func:`vocabularies`."""
+    return ranks.select(F.col("rank").alias("word"), F.ceil(F.col("holders") / F.lit(block_size)).cast("int").alias("nb"))
+
+
+def exact_scores(pairs: DataFrame, users: DataFrame) -> DataFrame:
+    """``(user, other, score)`` for chosen pairs of :func:`vocabularies`."""
+    mine = users.select(F.col("uid").alias("user"), F.col("words").alias("_mine"))
+    theirs = users.select(F.col("uid").alias("other"), F.col("words").alias("_theirs"))
+    score = F.size(F.array_intersect("_mine", "_theirs")).cast("bigint")
+    return pairs.join(mine, "user").join(theirs, "other").select("user", "other", score.alias("score"))
+
+
+def likely_matches(users: DataFrame, ranks: DataFrame, candidates: int, rare_holders: int = RARE_HOLDERS) -> DataFrame:
+    """``(user, other, score)``: the ``candidates`` users that share the most rare words with each user.
+
+    A rare word has at most ``rare_holders`` users, so the number of pairs grows
+    only as fast as the vocabularies. Users without rare words have no row.
+    """
+    rare = users.select("uid", F.explode("words").alias("word"))
+    first_common = ranks.where(F.col("holders") > rare_holders).agg(F.min("rank")).first()[0]
+    if first_common is not None:
+        rare = rare.where(F.col("word") < first_common)
+    blocks = _ranked_blocks(ranks.where(F.col("holders") <= rare_holders), DEFAULT_BLOCK)
+    return exact_scores(ranked_matches(overlap_scores(rare, blocks=blocks), candidates).select("user", "other"), users)
+
+
+def matches_from(asked: DataFrame, users: DataFrame, ranks: DataFrame, block_size: int = DEFAULT_BLOCK) -> DataFrame:
+    """``(user, other, score)``: every pair that scores at least ``least`` for ``asked`` users ``(uid, words, least)``.
+
+    Who shares ``least`` of a user's ``n`` words has one of any ``n - least + 1`` of
+    them. So the search starts from a user's rarest words and leaves out the
+    most common ones, which have the longest lists of users. It takes some words more
+    than it must and then asks for as many more in common, so few pairs have
+    to be compared in full. With ``least`` 0, all words are searched.
+    """
+    n, least = F.size("words"), F.col("least").cast("int")
+    searched = F.least(n, n - least + 1 + F.floor(least / 3).cast("int"))
+    needed = F.greatest(F.lit(1), least - (n - searched))
+    user = F.struct(F.col("uid").alias("id"), needed.alias("needed"))
+    chosen = asked.select(user.alias("user"), F.explode(F.slice("words", F.lit(1), searched)).alias("word"))
+    blocks, postings = posting_blocks(
+        users.select("uid", F.explode("words").alias("word")), "uid", blocks=_ranked_blocks(ranks, block_size)
     )
+    pairs = _pairs_from(chosen, blocks, postings, F.col("user.id"))
+    pairs = pairs.select(F.col("user.id").alias("user"), F.col("user.needed").alias("needed"), "other")
+    met = pairs.where(F.col("user") != F.col("other")).groupBy("user", "needed", "other").agg(F.count(F.lit(1)).alias("met"))
+    return exact_scores(met.where(F.col("met") >= F.col("needed")).select("user", "other"), users)
 
 
-def nearest_users(edges: DataFrame, k: int, key: str = "uid", common_share: float = COMMON_SHARE,
+def nearest_users(edges: DataFrame, k: int, key: str = "uid", rare_holders: int = RARE_HOLDERS,
                   block_size: int = DEFAULT_BLOCK) -> DataFrame:
-    """``(user, rank, other, score)``: each user's ``k`` best others, exactly, without all common-word pairs.
-
-    Words held by more than ``common_share`` of all users are *common*. Their
-    number is at most the mean vocabulary size over ``common_share``, whatever
-    the data size, so each user's common words fit a small bitset. Candidate
-    pairs are the pairs sharing an uncommon word; their exact score adds the
-    popcount of the two bitsets. Any other user b shares only common words with
-    a, so score(a, b) <= h(a), a's number of common words. A user whose k-th
-    best candidate scores above h(a) is therefore settled; every other user is
-    scored against all users (:func:`overlap_with`).
-
-    Pairs are counted on 64-bit ids in string order, which aggregate faster
-    than strings and break ties in the same way.
+    """``(user, rank, other, score)``: each user's ``k`` best others, exactly, without forming all pairs.
+
+    The users with whom someone shares the most rare words are scored first.
+    The ``k``-th best of them sets a lower bound, and :func:`matches_from` finds
+    everyone who reaches it. Pairs are counted on 64-bit ids in string order,
+    which aggregate faster than strings and break ties in the same way.
     """
     ids = ordered_ids(edges, key)
-    most = common_share * ids.count()
-    holders = edges.groupBy("word").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1")
-    words = [r.word for r in holders.where(F.col("holders") > most).select("word").orderBy("word").collect()]
-    common = edges.sparkSession.createDataFrame([(w, i) for i, w in enumerate(words)], "word string, ix int")
-    # Words of a single user make no pair.
-    e = stored(edges.join(ids, key).join(holders, "word").select(F.col("ix").alias("uid"), "word", "holders"), "shared-words")
-    bits = stored(_common_bitsets(e, common, max(1, -(-len(words) // 64))), "common-words")
-
-    rare = overlap_scores(e.where(F.col("holders") <= most), block_size=block_size)
-    mine = bits.select(F.col("uid").alias("user"), F.col("bits").alias("_ba"), "h")
-    theirs = bits.select(F.col("uid").alias("other"), F.col("bits").alias("_bb"))
-    zero = F.lit(0).cast("long")
-    both = F.aggregate(
-        F.zip_with("_ba", "_bb", lambda x, y: F.bit_count(x.bitwiseAND(y)).cast("long")), zero, lambda acc, v: acc + v
-    )
-    scores = rare.join(mine, "user", "left").join(theirs, "other", "left").select(
-        "user", "other", (F.col("score") + F.coalesce(both, zero)).alias("score"), F.coalesce("h", zero).alias("h")
-    )
-    ranked = stored(ranked_matches(scores, k), "ranked-matches")
-
-    settled = ranked.where((F.col("rank") == k) & (F.col("score") > F.col("h"))).select("user")
-    others = e.select(F.col("uid").alias("user"), "word").join(settled, "user", "left_anti")
-    rest = ranked_matches(overlap_with(others, e, block_size=block_size), k)
-    columns = ["user", F.col("rank").cast("int"), "other", F.col("score").cast("bigint")]
-    found = ranked.join(settled, "user", "left_semi").select(columns).unionByName(rest.select(columns))
-    return with_names(found, ids, key)
+    users, ranks = vocabularies(edges, ids, key)
+    likely = ranked_matches(likely_matches(users, ranks, k * FIRST_CANDIDATES, rare_holders), k)
+    bounds = likely.where(F.col("rank") == k).select(F.col("user").alias("uid"), F.col("score").alias("least"))
+    asked = users.join(bounds, "uid", "left").withColumn("least", F.coalesce("least", F.lit(0)))
+    best = ranked_matches(matches_from(asked, users, ranks, block_size), k)
+    return with_names(best.select("user", F.col("rank").cast("int"), "other", "score"), ids, key)
 
 
 def overlap_scores_by_id(edges: DataFrame, key: str = "uid", block_size: int = DEFAULT_BLOCK) -> DataFrame:

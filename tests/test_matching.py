@@ -155,15 +155,43 @@ def test_graph_jobs_match_brute_force(spark, seed):
 
 
 @settings(max_examples=8, deadline=None)
-@given(edge_lists, st.sampled_from([0.05, 0.2, 0.5]), st.sampled_from([1, 3]), st.sampled_from([1, 2]))
-def test_nearest_users_equal_full_ranking(spark, edges, share, k, block):
+@given(edge_lists, st.sampled_from([1, 2, 5, 50]), st.sampled_from([1, 3]), st.sampled_from([1, 2]))
+def test_nearest_users_equal_full_ranking(spark, edges, rare, k, block):
     df = spark.createDataFrame(edges, "uid string, word string")
     want = {(r.user, r.rank, r.other, r.score)
             for r in M.top_k_matches(M.overlap_scores(df, block_size=block), k).collect()}
-    got = {tuple(r) for r in M.nearest_users(df, k, common_share=share, block_size=block).collect()}
+    got = {tuple(r) for r in M.nearest_users(df, k, rare_holders=rare, block_size=block).collect()}
     assert got == want
 
 
+def test_search_from_a_bound_finds_all_who_reach_it_and_reads_fewer_pairs(spark):
+    rng = random.Random(8)
+    # Low word numbers are common, as in real vocabularies.
+    edges = sorted({(str(u), f"w{int(60 * rng.random() ** 3)}") for u in range(80) for _ in range(25)})
+    df = spark.createDataFrame(edges, "uid string, word string")
+    ids = M.ordered_ids(df)
+    users, ranks = M.vocabularies(df, ids)
+    scores = brute_scores(edges)
+    for least in (0, 1, 4, 9):
+        asked = users.where(F.size("words") >= least).withColumn("least", F.lit(least))
+        found = M.with_names(M.matches_from(asked, users, ranks, 16), ids).collect()
+        got = {(r.user, r.other): r.score for r in found}
+        assert got.items() <= scores.items()
+        assert {p for p, s in scores.items() if s >= max(least, 1)} <= set(got)
+        if least == 9:
+            assert len(got) < len(scores) / 2
+
+
+def test_approximate_matches_are_near_the_best(spark, sf01):
+    from kindred.plans import approx
+    from kindred.plans import matching as PM
+
+    best = {r.user: r.score for r in PM.best_match_per_user(spark, sf01).collect()}
+    near = {r.user: r.score for r in approx.approx_best_match(spark, sf01).collect()}
+    assert near.keys() == best.keys()
+    assert sum(near[u] >= 0.9 * best[u] for u in best) >= 0.95 * len(best)
+
+
 def test_word_held_by_every_user(spark):
     rng = random.Random(11)
     edges = list({(str(rng.randrange(300)), f"w{rng.randrange(200)}") for _ in range(900)} | {(str(u), "all") for u in range(300)})
