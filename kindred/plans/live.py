@@ -10,18 +10,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from kindred.operators import matching as M
 from kindred.operators.upsert import write_table
 from kindred.plans.archive import land_archive, landed_view, read_landed
-from kindred.plans.posts import publish_feed
+from kindred.plans.posts import publish_feed, sent_messages
 from kindred.plans.vocabulary import edges, stop_words
 from kindred.session import work_dir
 from kindred.sources import tables
-from kindred.sources.schemas import ARCHIVE_FILE_SCHEMA, MESSAGE_SCHEMA
+from kindred.sources.schemas import ARCHIVE_FILE_SCHEMA, MESSAGE_SCHEMA, RAW_POST_SCHEMA
 from kindred.streaming import jobs as J
 from kindred.streaming import messages as MS
-from kindred.streaming.store import KeyedStore
 
 
 def _table_stream(spark: SparkSession, data_dir: str, name: str, schema) -> DataFrame:
@@ -52,14 +52,12 @@ def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _run_upserts(spark: SparkSession, data_dir: str, name: str, build, keys: list[str], transform=None,
-                 schema=None) -> DataFrame:
-    """Drain the messages into a keyed store and return it; ``schema`` is that of ``transform``'s rows."""
+                 schema: StructType | None = None) -> DataFrame:
+    """Drain the messages into a keyed table and return it; ``schema`` is that of ``transform``'s rows."""
     out = work_dir(spark, name)
-    store = KeyedStore(f"{out}/table", keys)
     rows = build(_message_stream(spark, data_dir))
-    q = J.start_upserts(rows, store, f"{out}/checkpoint", interval=None, transform=transform)
-    q.awaitTermination()
-    return store.current(spark, schema or rows.schema)
+    J.start_upserts(rows, f"{out}/table", f"{out}/checkpoint", interval=None, transform=transform).awaitTermination()
+    return J.current_rows(spark, f"{out}/table", keys, schema or rows.schema)
 
 
 def stream_extract_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,9 +78,22 @@ def feed_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     out = work_dir(spark, "feed-round-trip")
     publish_feed(tables.posts(spark, data_dir), f"{out}/feed")
     latest = J.latest_posts(J.message_stream(spark, f"{out}/feed", "text"))
-    store = KeyedStore(f"{out}/latest", ["user"])
-    J.start_upserts(latest, store, f"{out}/checkpoint", interval=None).awaitTermination()
-    return store.current(spark, latest.schema).select("user", "timestamp", "tweet")
+    J.start_upserts(latest, f"{out}/latest", f"{out}/checkpoint", interval=None).awaitTermination()
+    return J.current_rows(spark, f"{out}/latest", ["user"], latest.schema).select("user", "timestamp", "tweet")
+
+
+def continuous_feed_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the post dumps of two days as they arrive, one micro-batch each, and return all messages sent.
+
+    The second start finds nothing new: what was sent stays sent once.
+    """
+    out = work_dir(spark, "continuous-feed")
+    dumps = spark.readStream.schema(RAW_POST_SCHEMA).option("maxFilesPerTrigger", 1).parquet(
+        f"{data_dir.rstrip('/')}/{{posts,next_posts}}.parque[t]"
+    )
+    for _ in range(2):
+        J.start_publish(dumps, f"{out}/feed", f"{out}/checkpoint", interval=None).awaitTermination()
+    return sent_messages(spark.read.schema("value string").text(f"{out}/feed"))
 
 
 def stream_user_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,12 +120,7 @@ def stream_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_user_vocab(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each live author's top-100 vocabulary, maintained from the message stream."""
     stops = stop_words(spark, data_dir)
-    out = work_dir(spark, "live-vocab")
-    counts = KeyedStore(f"{out}/counts", ["uid", "word"])
-    vocab = KeyedStore(f"{out}/vocab", ["uid"])
-    q = J.start_user_vocab(_message_stream(spark, data_dir), stops, counts, vocab, f"{out}/checkpoint", interval=None)
-    q.awaitTermination()
-    return J.vocab_rows(vocab, spark).select("uid", "word", F.col("tf").cast("bigint"))
+    return J.vocab_rows(_run_upserts(spark, data_dir, "live-vocab", lambda s: J.live_vocab(s, stops), ["uid"]))
 
 
 def stream_realtime_matches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,11 +139,11 @@ def stream_realtime_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     postings.write.mode("overwrite").parquet(f"{out}/postings")
     prepared = (spark.read.parquet(f"{out}/blocks"), spark.read.parquet(f"{out}/postings"))
 
-    def match_batch(batch: DataFrame, batch_id: int) -> DataFrame:
+    def match_batch(batch: DataFrame) -> DataFrame:
         return J.match_latest_posts(batch, static_edges, stops, prepared)
 
     rows = _run_upserts(spark, data_dir, "live-matches", J.latest_posts, ["user"], transform=match_batch,
-                        schema="user string, other string, score bigint")
+                        schema=StructType.fromDDL("user string, other string, score bigint"))
     return rows.where(F.col("other").isNotNull()).select("user", "other", F.col("score").cast("bigint"))
 
 

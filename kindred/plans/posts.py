@@ -197,8 +197,12 @@ def publish_feed(raw: DataFrame, target: str, fmt: str = "text", options: dict |
         messages.select("value").write.mode("overwrite").text(target)
 
 
+def sent_messages(values: DataFrame) -> DataFrame:
+    """``(id, value)`` of published messages."""
+    return values.select(F.from_json("value", "id BIGINT").getField("id").alias("id"), "value")
+
+
 def feed_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     out = work_dir(spark, "feed")
     publish_feed(tables.posts(spark, data_dir), out)
-    sent = spark.read.text(out)
-    return sent.select(F.from_json("value", "id BIGINT").getField("id").alias("id"), "value")
+    return sent_messages(spark.read.text(out))

@@ -2,21 +2,26 @@
 
 Every job takes a streaming DataFrame (a broker topic in production, a file
 folder offline) and an output folder, and returns the started query.
-Stateful jobs aggregate in ``update`` mode and upsert each micro-batch into
-a :class:`KeyedStore`; results therefore do not depend on micro-batch
-boundaries, replays only re-assert the same aggregate, and a restart from
-the checkpoint resumes without loss or double counting. No watermark is
-used: like the keyed table they replace, per-user state lives for ever, so
-use the RocksDB state store provider for large user counts.
+What is known about a key lives in Spark's own keyed state, either of a
+streaming aggregation or of a stateful processor. Each micro-batch emits the
+rows of the keys that it changed and writes them to a folder of its own, so a
+repeated batch replaces just what it wrote before, and the current row of a key
+is that of the latest batch. Results do not depend on micro-batch boundaries, and a
+restart from the checkpoint neither loses nor doubles anything. No watermark
+is used: per-user state lives for ever, like the keyed table that it feeds.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections import Counter
+from collections.abc import Callable, Iterator
 
+import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import types as ST
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
 
 from kindred.functions import text as T
 from kindred.functions.time import utc_hour
@@ -24,7 +29,6 @@ from kindred.operators import matching as M
 from kindred.operators import vocab as V
 from kindred.sources.schemas import MESSAGE_SCHEMA
 from kindred.streaming import messages as MS
-from kindred.streaming.store import KeyedStore
 
 LATE_AFTER_MS = 3_600_000
 DEFAULT_INTERVAL = "5 seconds"
@@ -74,23 +78,36 @@ def _start_with_provider(writer, spark: SparkSession, provider: str | None) -> S
             spark.conf.set(PROVIDER_CONF, before)
 
 
-def start_upserts(agg: DataFrame, store: KeyedStore, checkpoint: str, interval: str | None = DEFAULT_INTERVAL,
-                  transform: Callable[[DataFrame, int], DataFrame] | None = None,
+def start_upserts(changed: DataFrame, path: str, checkpoint: str, interval: str | None = DEFAULT_INTERVAL,
+                  transform: Callable[[DataFrame], DataFrame] | None = None,
                   state_store: str | None = ROCKSDB_PROVIDER) -> StreamingQuery:
-    """Run a streaming aggregate, upserting each micro-batch's updated rows into ``store``.
+    """Write the rows that each micro-batch changes to ``<path>/batch=<number>``; see :func:`current_rows`.
 
-    Aggregation state (one entry per key, kept for ever) lives in RocksDB by
-    default, off the JVM heap; pass ``state_store=None`` to keep the
-    session's provider. A checkpoint must always be resumed with the
-    provider it was started with.
+    ``changed`` is a stateful stream with one row for each changed key. Its state (one
+    entry per key, kept for ever) lives in RocksDB by default, off the JVM
+    heap; pass ``state_store=None`` to keep the session's provider. A checkpoint must
+    always be resumed with the provider it was started with.
     """
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = transform(batch, batch_id) if transform else batch
-        store.upsert_batch(rows, batch_id)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = transform(batch) if transform else batch
+        rows.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
 
-    writer = agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(handle)
-    return _start_with_provider(_trigger(writer, interval), agg.sparkSession, state_store)
+    writer = changed.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
+    return _start_with_provider(_trigger(writer, interval), changed.sparkSession, state_store)
+
+
+def current_rows(spark: SparkSession, path: str, keys: list[str], schema: ST.StructType) -> DataFrame:
+    """One row per key: the one that the latest micro-batch wrote. ``schema`` is that of the written rows."""
+    try:
+        written = spark.read.schema(ST.StructType([*schema.fields, ST.StructField("batch", ST.LongType())])).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)  # no message has arrived yet
+    values = [c for c in schema.fieldNames() if c not in keys]
+    latest = written.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch").alias("row"))
+    return latest.select(*keys, "row.*")
 
 
 def start_append(rows: DataFrame, path: str, checkpoint: str, interval: str | None = DEFAULT_INTERVAL,
@@ -140,12 +157,17 @@ def post_store_rows(messages: DataFrame) -> DataFrame:
     return best.select("tid", "p.time", "p.tweet", "p.udesc", "p.uid", "p.uname")
 
 
-def term_counts(messages: DataFrame, stop_words: list[str]) -> DataFrame:
-    """Running ``(uid, word, tf)`` over valid messages that carry an author id."""
+def author_terms(messages: DataFrame, stop_words: list[str]) -> DataFrame:
+    """``(uid, word)`` for each term of every valid message that carries an author id."""
     valid = MS.valid_messages(messages).where(F.col("rec.user.id_str").isNotNull())
     src = T.raw_tokens(F.col("rec.user.description"), F.col("rec.text"))
     keyed = valid.select(F.col("rec.user.id_str").alias("uid"), src.alias("raw"))
-    return V.term_counts(V.explode_terms(keyed, F.col("raw"), stop_words, ["uid"]))
+    return V.explode_terms(keyed, F.col("raw"), stop_words, ["uid"])
+
+
+def term_counts(messages: DataFrame, stop_words: list[str]) -> DataFrame:
+    """Running ``(uid, word, tf)`` of :func:`author_terms`."""
+    return V.term_counts(author_terms(messages, stop_words))
 
 
 def arrival_lag(messages: DataFrame) -> DataFrame:
@@ -200,32 +222,43 @@ def start_publish(posts: DataFrame, target: str, checkpoint: str, fmt: str = "te
     return _trigger(writer, interval).start()
 
 
-def start_user_vocab(messages: DataFrame, stop_words: list[str], counts: KeyedStore, vocab: KeyedStore,
-                     checkpoint: str, k: int = V.DEFAULT_TOP_K,
-                     interval: str | None = DEFAULT_INTERVAL,
-                     state_store: str | None = ROCKSDB_PROVIDER) -> StreamingQuery:
-    """Keep each live author's top-``k`` vocabulary current.
+class TopWords(StatefulProcessor):
+    """Keeps each author's word counts and emits their ``k`` most frequent words when new ones arrive.
 
-    Running term counts are upserted into ``counts`` (keyed by uid and word);
-    then only the authors touched by the micro-batch get their top ``k``
-    recomputed from the stored counts and replaced in ``vocab`` as one row
-    per author. A retried batch rewrites the same two partitions.
+    Counts only grow, so the new top words are among the old ones and those
+    just counted. Nothing else of an author's state is read.
     """
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        counts.upsert_batch(batch, batch_id)
-        touched = batch.select("uid").distinct()
-        mine = counts.current(batch.sparkSession).join(touched, "uid", "left_semi")
-        top = V.top_terms(mine, k)
-        rows = top.groupBy("uid").agg(F.sort_array(F.collect_list(F.struct("word", "tf"))).alias("terms"))
-        vocab.upsert_batch(rows, batch_id)
-
-    writer = term_counts(messages, stop_words).writeStream.outputMode("update").option(
-        "checkpointLocation", checkpoint
-    ).foreachBatch(handle)
-    return _start_with_provider(_trigger(writer, interval), messages.sparkSession, state_store)
+    def __init__(self, k: int):
+        self.k = k
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.counts = handle.getMapState("counts", "word string", "tf long")
+        self.top = handle.getListState("top", "word string, tf long")
+
+    def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        new = Counter(word for part in rows for word in part["word"])
+        tf = {word: n for word, n in self.top.get()}
+        for word, n in new.items():
+            known = self.counts.getValue((word,))
+            tf[word] = n + (known[0] if known else 0)
+            self.counts.updateValue((word,), (tf[word],))
+        best = sorted(tf.items(), key=lambda item: (-item[1], item[0]))[: self.k]
+        self.top.put(best)
+        yield pd.DataFrame({"uid": [key[0]], "words": [[w for w, _ in best]], "tfs": [[n for _, n in best]]})
+
+    def close(self) -> None:
+        pass
+
+
+def live_vocab(messages: DataFrame, stop_words: list[str], k: int = V.DEFAULT_TOP_K) -> DataFrame:
+    """``(uid, words, tfs)``: the ``k`` most frequent words of each author with new messages."""
+    words = author_terms(messages, stop_words)
+    return words.groupBy("uid").transformWithStateInPandas(
+        TopWords(k), "uid string, words array<string>, tfs array<bigint>", "update", "None"
+    )
 
 
-def vocab_rows(vocab: KeyedStore, spark: SparkSession) -> DataFrame:
-    """``(uid, word, tf)`` rows of a live vocabulary store."""
-    return vocab.current(spark).select("uid", F.inline("terms"))
+def vocab_rows(vocab: DataFrame) -> DataFrame:
+    """``(uid, word, tf)`` rows of a live vocabulary."""
+    return vocab.select("uid", F.inline(F.arrays_zip("words", "tfs"))).withColumnsRenamed({"words": "word", "tfs": "tf"})

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from kindred.sources.schemas import MESSAGE_SCHEMA
 from kindred.streaming import jobs as J
 from kindred.streaming import messages as MS
-from kindred.streaming.store import KeyedStore
 
 
 def _write_batches(spark, messages, folder, parts):
@@ -28,10 +27,10 @@ def _stream(spark, folder):
 
 
 def _run(spark, build, folder, out, keys):
-    store = KeyedStore(f"{out}/table", keys)
-    q = J.start_upserts(build(_stream(spark, folder)), store, f"{out}/checkpoint", interval=None)
-    q.awaitTermination()
-    return store
+    """The keyed table after all messages in ``folder``."""
+    rows = build(_stream(spark, folder))
+    J.start_upserts(rows, f"{out}/table", f"{out}/checkpoint", interval=None).awaitTermination()
+    return J.current_rows(spark, f"{out}/table", keys, rows.schema)
 
 
 def test_latest_post_independent_of_batches_and_restart(spark, sf001, scratch_dir):
@@ -40,12 +39,12 @@ def test_latest_post_independent_of_batches_and_restart(spark, sf001, scratch_di
     src = os.path.join(scratch_dir, "src")
     _write_batches(spark, messages, src + "/a", 3)
     out = os.path.join(scratch_dir, "out")
-    store = _run(spark, J.latest_posts, src, out, ["user"])
-    first = {tuple(r) for r in store.current(spark).select("user", "timestamp", "tweet").collect()}
+    table = _run(spark, J.latest_posts, src, out, ["user"])
+    first = {tuple(r) for r in table.select("user", "timestamp", "tweet").collect()}
     # A restart sees files that arrived meanwhile and resumes from the checkpoint.
     _write_batches(spark, messages, src + "/b", 2)
-    store = _run(spark, J.latest_posts, src, out, ["user"])
-    second = {tuple(r) for r in store.current(spark).select("user", "timestamp", "tweet").collect()}
+    table = _run(spark, J.latest_posts, src, out, ["user"])
+    second = {tuple(r) for r in table.select("user", "timestamp", "tweet").collect()}
     assert first == batch
     assert second == batch  # replays of every message change nothing
 
@@ -57,8 +56,8 @@ def test_counts_are_not_doubled_by_restart(spark, sf001, scratch_dir):
     _write_batches(spark, messages, src, 4)
     out = os.path.join(scratch_dir, "out")
     _run(spark, J.user_counts, src, out, ["user"])
-    store = _run(spark, J.user_counts, src, out, ["user"])  # nothing new: no change
-    assert {tuple(r) for r in store.current(spark).select("user", "messages", "last_timestamp").collect()} == batch
+    table = _run(spark, J.user_counts, src, out, ["user"])  # nothing new: no change
+    assert {tuple(r) for r in table.select("user", "messages", "last_timestamp").collect()} == batch
 
 
 def _msg(user, lang, ts, text):
@@ -81,8 +80,8 @@ def test_golden_latest_post_case(spark, scratch_dir):
             rows.append(("feed", 0, offset, None, v))
             offset += 1
         spark.createDataFrame(rows, MESSAGE_SCHEMA).coalesce(1).write.parquet(f"{src}/b{i}")
-        store = _run(spark, J.latest_posts, src, out, ["user"])
-        got = {r.user: (r.timestamp, r.tweet) for r in store.current(spark).collect()}
+        table = _run(spark, J.latest_posts, src, out, ["user"])
+        got = {r.user: (r.timestamp, r.tweet) for r in table.collect()}
         if i == 0:
             assert got == {"ann": (1440000002000, "new")}
         if i == 1:
@@ -103,15 +102,6 @@ def test_extract_rows_runs_unchanged_in_batch_and_stream(spark, sf001, scratch_d
     assert sorted(tuple(r) for r in spark.read.parquet(out).collect()) == batch
 
 
-def test_keyed_store_retry_is_idempotent(spark, scratch_dir):
-    store = KeyedStore(os.path.join(scratch_dir, uuid.uuid4().hex), ["k"])
-    rows = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int")
-    store.upsert_batch(rows, 0)
-    store.upsert_batch(spark.createDataFrame([("a", 5)], "k string, v int"), 1)
-    store.upsert_batch(spark.createDataFrame([("a", 5)], "k string, v int"), 1)
-    assert sorted(tuple(r) for r in store.current(spark).collect()) == [("a", 5), ("b", 2)]
-
-
 def test_message_validation_reasons(spark):
     values = [
         "{bad",
@@ -128,31 +118,40 @@ def test_message_validation_reasons(spark):
     assert [(r.user, r.timestamp) for r in rows] == [("x", 1440000000000)]
 
 
-def test_keyed_store_compaction_keeps_the_table(spark, scratch_dir):
-    store = KeyedStore(os.path.join(scratch_dir, "compacting"), ["k"], compact_every=2)
-    expected = {}
-    for batch_id, rows in enumerate([[("a", 1), ("b", 2)], [("a", 3)], [("c", 4)], [("b", 5)], [("a", 6)]]):
-        store.upsert_batch(spark.createDataFrame(rows, "k string, v int"), batch_id)
-        store.upsert_batch(spark.createDataFrame(rows, "k string, v int"), batch_id)  # a retry
-        expected.update(dict(rows))
-        assert dict(tuple(r) for r in store.current(spark).collect()) == expected
-    assert store._snapshot_id(spark) == 4
-
-
-def test_live_vocabulary_equals_batch_top_terms(spark, sf001, scratch_dir):
+def test_live_vocabulary_over_batches_and_restart_equals_batch_top_terms(spark, sf001, scratch_dir):
     from kindred.operators import vocab as V
 
     stops = V.load_stop_words(spark.read.parquet(f"{sf001}/stop_terms.parquet"))
     messages = spark.read.parquet(f"{sf001}/post_messages.parquet")
-    want = {tuple(r) for r in V.top_terms(J.term_counts(messages, stops), 100).collect()}
-    src = os.path.join(scratch_dir, "src")
-    _write_batches(spark, messages, src, 3)
-    counts = KeyedStore(os.path.join(scratch_dir, "counts"), ["uid", "word"])
-    vocab = KeyedStore(os.path.join(scratch_dir, "vocab"), ["uid"])
-    q = J.start_user_vocab(_stream(spark, src), stops, counts, vocab, os.path.join(scratch_dir, "ck"), interval=None)
-    q.awaitTermination()
-    got = {tuple(r) for r in J.vocab_rows(vocab, spark).collect()}
-    assert got == want
+    src, out = os.path.join(scratch_dir, "src"), os.path.join(scratch_dir, "out")
+    first = messages.where("offset % 3 > 0")
+    for part, arrived in ((first, first), (messages.where("offset % 3 = 0"), messages)):
+        _write_batches(spark, part, f"{src}/{uuid.uuid4().hex}", 2)
+        got = J.vocab_rows(_run(spark, lambda s: J.live_vocab(s, stops, 20), src, out, ["uid"]))
+        want = V.top_terms(J.term_counts(arrived, stops), 20)
+        assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_publisher_neither_loses_nor_repeats_posts(spark, sf001, scratch_dir):
+    from kindred.plans import posts as PP
+    from kindred.sources.schemas import RAW_POST_SCHEMA
+
+    posts = spark.read.schema(RAW_POST_SCHEMA).parquet(f"{sf001}/posts.parquet")
+    arriving, feed, place = (os.path.join(scratch_dir, n) for n in ("arriving", "feed", "place"))
+
+    def publish():
+        stream = spark.readStream.schema(RAW_POST_SCHEMA).option("maxFilesPerTrigger", 1).parquet(arriving)
+        J.start_publish(stream, feed, place, interval=None).awaitTermination()
+        return sorted(r.value for r in spark.read.text(feed).collect())
+
+    halves = [posts.where("hash(id) % 2 = 0"), posts.where("hash(id) % 2 <> 0")]
+    halves[0].repartition(2).write.parquet(arriving)
+    first = publish()
+    assert publish() == first  # a start without new posts
+    halves[1].write.mode("append").parquet(arriving)
+    want = sorted(r.value for r in PP.feed_publish(spark, sf001).collect())
+    assert len(first) < len(want)
+    assert publish() == want
 
 
 def test_arrival_lag_over_several_batches_equals_batch(spark, sf001, scratch_dir):
@@ -160,8 +159,8 @@ def test_arrival_lag_over_several_batches_equals_batch(spark, sf001, scratch_dir
     want = {tuple(r) for r in J.arrival_lag(messages).collect()}
     src = os.path.join(scratch_dir, "src")
     _write_batches(spark, messages, src, 4)
-    store = _run(spark, J.arrival_lag, src, os.path.join(scratch_dir, "out"), ["hour"])
-    got = {tuple(r) for r in store.current(spark).select("hour", "messages", "valid", "late", "max_lag_ms").collect()}
+    table = _run(spark, J.arrival_lag, src, os.path.join(scratch_dir, "out"), ["hour"])
+    got = {tuple(r) for r in table.select("hour", "messages", "valid", "late", "max_lag_ms").collect()}
     assert got == want
 
 
