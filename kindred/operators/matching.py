@@ -84,13 +84,13 @@ def _pairs_from(chosen: DataFrame, blocks: DataFrame, postings: DataFrame,
 
 
 def overlap_scores(edges: DataFrame, key: str = "uid", block_size: int = DEFAULT_BLOCK,
-                   min_overlap: int = 1, blocks: DataFrame | None = None) -> DataFrame:
+                   min_overlap: int = 1) -> DataFrame:
     """``(user, other, score)`` for every ordered pair of distinct users sharing a word.
 
     The result is hash-partitioned by ``user``, so ranking per user needs no
     further shuffle.
     """
-    blocks, postings = posting_blocks(edges, key, block_size, 2, blocks)
+    blocks, postings = posting_blocks(edges, key, block_size, 2)
     chosen = edges.select(F.col(key).alias("user"), "word")
     pairs = _pairs_from(chosen, blocks, postings, F.col("user")).where(F.col("user") != F.col("other"))
     scores = pairs.groupBy("user", "other").agg(F.count(F.lit(1)).alias("score"))
@@ -199,32 +199,38 @@ def _ranked_blocks(ranks: DataFrame, block_size: int) -> DataFrame:
     return ranks.select(F.col("rank").alias("word"), F.ceil(F.col("holders") / F.lit(block_size)).cast("int").alias("nb"))
 
 
-def exact_scores(pairs: DataFrame, users: DataFrame) -> DataFrame:
-    """``(user, other, score)`` for chosen pairs of :func:`vocabularies`."""
+def exact_scores(pairs: DataFrame, users: DataFrame, others: DataFrame) -> DataFrame:
+    """``(user, other, score)`` for chosen pairs of ``users`` and ``others``, both :func:`vocabularies`."""
     mine = users.select(F.col("uid").alias("user"), F.col("words").alias("_mine"))
-    theirs = users.select(F.col("uid").alias("other"), F.col("words").alias("_theirs"))
+    theirs = others.select(F.col("uid").alias("other"), F.col("words").alias("_theirs"))
     score = F.size(F.array_intersect("_mine", "_theirs")).cast("bigint")
     return pairs.join(mine, "user").join(theirs, "other").select("user", "other", score.alias("score"))
 
 
-def likely_matches(users: DataFrame, ranks: DataFrame, candidates: int, rare_holders: int = RARE_HOLDERS) -> DataFrame:
-    """``(user, other, score)``: the ``candidates`` users that share the most rare words with each user.
+def likely_matches(asked: DataFrame, users: DataFrame, ranks: DataFrame, candidates: int,
+                   rare_holders: int = RARE_HOLDERS) -> DataFrame:
+    """``(user, other, score)``: the ``candidates`` users that share the most rare words with each of ``asked``.
 
     A rare word has at most ``rare_holders`` users, so the number of pairs grows
     only as fast as the vocabularies. Users without rare words have no row.
     """
-    rare = users.select("uid", F.explode("words").alias("word"))
     first_common = ranks.where(F.col("holders") > rare_holders).agg(F.min("rank")).first()[0]
-    if first_common is not None:
-        rare = rare.where(F.col("word") < first_common)
+
+    def rare(who: DataFrame, name: str) -> DataFrame:
+        words = who.select(F.col("uid").alias(name), F.explode("words").alias("word"))
+        return words if first_common is None else words.where(F.col("word") < first_common)
+
     blocks = _ranked_blocks(ranks.where(F.col("holders") <= rare_holders), DEFAULT_BLOCK)
-    return exact_scores(ranked_matches(overlap_scores(rare, blocks=blocks), candidates).select("user", "other"), users)
+    prepared = posting_blocks(rare(users, "uid"), blocks=blocks)
+    pairs = _pairs_from(rare(asked, "user"), *prepared, F.col("user")).where(F.col("user") != F.col("other"))
+    scores = pairs.groupBy("user", "other").agg(F.count(F.lit(1)).alias("score"))
+    return exact_scores(ranked_matches(scores, candidates).select("user", "other"), asked, users)
 
 
 def matches_from(asked: DataFrame, users: DataFrame, ranks: DataFrame, block_size: int = DEFAULT_BLOCK) -> DataFrame:
     """``(user, other, score)``: every pair that scores at least ``least`` for ``asked`` users ``(uid, words, least)``.
 
-    Who shares ``least`` of a user's ``n`` words has one of any ``n - least + 1`` of
+    The others are those in ``users``. Who shares ``least`` of a user's ``n`` words has one of any ``n - least + 1`` of
     them. So the search starts from a user's rarest words and leaves out the
     most common ones, which have the longest lists of users. It takes some words more
     than it must and then asks for as many more in common, so few pairs have
@@ -241,27 +247,60 @@ def matches_from(asked: DataFrame, users: DataFrame, ranks: DataFrame, block_siz
     pairs = _pairs_from(chosen, blocks, postings, F.col("user.id"))
     pairs = pairs.select(F.col("user.id").alias("user"), F.col("user.needed").alias("needed"), "other")
     met = pairs.where(F.col("user") != F.col("other")).groupBy("user", "needed", "other").agg(F.count(F.lit(1)).alias("met"))
-    return exact_scores(met.where(F.col("met") >= F.col("needed")).select("user", "other"), users)
+    return exact_scores(met.where(F.col("met") >= F.col("needed")).select("user", "other"), asked, users)
+
+
+def nearest_of(asked: DataFrame, users: DataFrame, ranks: DataFrame, k: int, rare_holders: int = RARE_HOLDERS,
+               block_size: int = DEFAULT_BLOCK) -> DataFrame:
+    """``(user, other, score, rank)``: the ``k`` best others of each of the ``asked`` :func:`vocabularies`, exactly.
+
+    The users with whom someone shares the most rare words are scored first.
+    The ``k``-th best of them sets a lower bound, and :func:`matches_from` finds
+    everyone who reaches it.
+    """
+    likely = ranked_matches(likely_matches(asked, users, ranks, k * FIRST_CANDIDATES, rare_holders), k)
+    bounds = likely.where(F.col("rank") == k).select(F.col("user").alias("uid"), F.col("score").alias("least"))
+    bounded = asked.join(bounds, "uid", "left").withColumn("least", F.coalesce("least", F.lit(0)))
+    return ranked_matches(matches_from(bounded, users, ranks, block_size), k)
 
 
 def nearest_users(edges: DataFrame, k: int, key: str = "uid", rare_holders: int = RARE_HOLDERS,
                   block_size: int = DEFAULT_BLOCK) -> DataFrame:
     """``(user, rank, other, score)``: each user's ``k`` best others, exactly, without forming all pairs.
 
-    The users with whom someone shares the most rare words are scored first.
-    The ``k``-th best of them sets a lower bound, and :func:`matches_from` finds
-    everyone who reaches it. Pairs are counted on 64-bit ids in string order,
-    which aggregate faster than strings and break ties in the same way.
+    Pairs are counted on 64-bit ids in string order, which aggregate faster than
+    strings and break ties in the same way. See :func:`nearest_of`.
     """
     ids = ordered_ids(edges, key)
     users, ranks = vocabularies(edges, ids, key)
-    likely = ranked_matches(likely_matches(users, ranks, k * FIRST_CANDIDATES, rare_holders), k)
-    bounds = likely.where(F.col("rank") == k).select(F.col("user").alias("uid"), F.col("score").alias("least"))
-    asked = users.join(bounds, "uid", "left").withColumn("least", F.coalesce("least", F.lit(0)))
-    best = ranked_matches(matches_from(asked, users, ranks, block_size), k)
+    best = nearest_of(users, users, ranks, k, rare_holders, block_size)
     return with_names(best.select("user", F.col("rank").cast("int"), "other", "score"), ids, key)
 
 
+def updated_matches(old: DataFrame, edges: DataFrame, changed: DataFrame, key: str = "uid") -> DataFrame:
+    """Every user's best match in ``edges``, from the ``old`` ones ``(user, other, score)`` and the ``changed`` users.
+
+    ``changed`` has the ``key`` of all users whose words differ from those that
+    ``old`` was made from. Only they, users matched to one of them and users without
+    a match are searched for anew. For everyone else, the old score is a bound that only
+    changed users can reach.
+    """
+    ids = ordered_ids(edges, key)
+    users, ranks = vocabularies(edges, ids, key)
+    moved = stored(ids.join(changed.select(key).distinct(), key, "left_semi").select(F.col("ix").alias("uid")), "changed-users")
+    name = F.col(key).alias("user"), F.col("ix").alias("uid")
+    known = old.join(ids.select(*name), "user").join(
+        ids.select(F.col(key).alias("other"), F.col("ix").alias("other_ix")), "other"
+    ).select("uid", F.col("other_ix").alias("other"), F.col("score").alias("least"))
+    steady = known.join(moved, "uid", "left_anti").join(moved.withColumnRenamed("uid", "other"), "other", "left_anti")
+    steady = stored(steady.join(users, "uid"), "unchanged-matches")
+    anew = users.join(steady, "uid", "left_anti")
+    found = matches_from(steady.select("uid", "words", "least"), users.join(moved, "uid", "left_semi"), ranks)
+    kept = steady.select(F.col("uid").alias("user"), "other", F.col("least").alias("score"))
+    best = best_matches(kept.unionByName(found)).unionByName(best_matches(nearest_of(anew, users, ranks, 1).drop("rank")))
+    return with_names(best, ids, key)
+
+
 def overlap_scores_by_id(edges: DataFrame, key: str = "uid", block_size: int = DEFAULT_BLOCK) -> DataFrame:
     """:func:`overlap_scores` counted on 64-bit ids, with user strings restored at the end."""
     ids = ordered_ids(edges, key)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from kindred.functions.time import utc_date
 from kindred.operators import posts as P
 from kindred.operators import quarantine as Q
-from kindred.operators.upsert import greatest_per_key, upsert
+from kindred.operators.upsert import PART, greatest_per_key, merge_into
 from kindred.session import work_dir
 from kindred.sources import tables
 from kindred.sources.schemas import RECORD_FIELDS
@@ -166,21 +166,23 @@ def post_info_rows(raw: DataFrame) -> DataFrame:
     return greatest_per_key(rows, ["tid"], ["time", "tweet", "udesc", "uid", "uname"])
 
 
-def load_post_info(spark: SparkSession, raw: DataFrame, store_in: str | None, store_out: str) -> str:
-    """Upsert today's pared posts into the post store keyed by ``tid``.
-
-    The merged store is written to ``store_out``; ``store_in`` is only read.
-    """
-    new = post_info_rows(raw)
-    merged = upsert(spark.read.parquet(store_in), new, ["tid"]) if store_in else new
-    merged.write.mode("overwrite").parquet(store_out)
-    return store_out
+def load_post_info(raw: DataFrame, store: str) -> None:
+    """Merge a dump's pared posts into the post store at ``store``: they replace stored posts with their ``tid``."""
+    merge_into(post_info_rows(raw), store, ["tid"])
 
 
 def post_info_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = work_dir(spark, "post-info")
-    path = load_post_info(spark, tables.posts(spark, data_dir), None, out + "/v1")
-    return spark.read.parquet(path)
+    store = work_dir(spark, "post-info")
+    load_post_info(tables.posts(spark, data_dir), store)
+    return spark.read.parquet(store).drop(PART)
+
+
+def post_store_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The post store after two days' dumps: posts crawled again replace their stored copy."""
+    store = work_dir(spark, "post-store")
+    for dump in (tables.posts(spark, data_dir), tables.next_posts(spark, data_dir)):
+        load_post_info(dump, store)
+    return spark.read.parquet(store).drop(PART)
 
 
 def publish_feed(raw: DataFrame, target: str, fmt: str = "text", options: dict | None = None) -> None:

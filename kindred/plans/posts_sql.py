@@ -124,3 +124,9 @@ QUALIFY row_number() OVER (PARTITION BY id_str ORDER BY created_at DESC NULLS LA
   text DESC NULLS LAST, "user".description DESC NULLS LAST, "user".id_str DESC NULLS LAST,
   "user".screen_name DESC NULLS LAST) = 1
 """
+
+POST_STORE_MERGE_SQL = f"""
+WITH stored AS ({POST_INFO_LOAD_SQL}),
+incoming AS ({POST_INFO_LOAD_SQL.replace("FROM posts", "FROM next_posts")})
+SELECT * FROM incoming UNION ALL SELECT * FROM stored WHERE tid NOT IN (SELECT tid FROM incoming)
+"""

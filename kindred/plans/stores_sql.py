@@ -68,3 +68,13 @@ scores AS (
   FROM top a JOIN top b ON a.word = b.word AND a.uid <> b.uid GROUP BY a.uid, b.uid)
 SELECT * FROM scores QUALIFY row_number() OVER (PARTITION BY "user" ORDER BY score DESC, other) = 1
 """
+
+# The merged post store in the shape of the raw dump.
+DAILY_MATCH_UPDATE_SQL = f"""
+WITH posts AS (
+  SELECT 'en' AS lang, tid AS id_str, tweet AS text,
+         {{'id_str': uid, 'screen_name': uname, 'description': udesc}} AS "user"
+  FROM ({POST_STORE_MERGE_SQL})
+)
+SELECT * FROM ({BEST_MATCH_PER_USER_SQL})
+"""

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from kindred.functions import text as T
 from kindred.operators import posts as P
 from kindred.operators import vocab as V
+from kindred.operators.upsert import merge_into
 from kindred.sources import tables
 from kindred.session import work_dir
 
@@ -76,30 +77,18 @@ def weighted_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return V.weighted_term_counts(english(spark, data_dir), stop_words(spark, data_dir), 2.0, 1.0)
 
 
-def build_daily_index(spark: SparkSession, raw_posts: DataFrame, stops: list[str], out_dir: str,
-                      existing_user_vocab: DataFrame | None = None,
-                      existing_vocab_user: DataFrame | None = None) -> dict[str, str]:
+def build_daily_index(spark: SparkSession, raw_posts: DataFrame, stops: list[str], out_dir: str) -> dict[str, str]:
     """The daily batch job: English posts to stored edges and both indexes.
 
-    Writes ``edges`` (uid, word, tf), ``user_vocab`` (user, words) and
-    ``vocab_user`` (word, users) under ``out_dir``. When existing indexes are
-    given, today's rows replace theirs by key and the merged index is written;
-    the inputs are never overwritten. Returns the written paths.
+    Writes today's ``edges`` (uid, word, tf) and merges ``user_vocab`` (user,
+    words) and ``vocab_user`` (word, users) into the indexes under ``out_dir``,
+    where today's rows replace stored ones by key. Returns the paths.
     """
-    from kindred.operators.upsert import upsert
-
-    e = V.user_word_edges(P.english_posts(raw_posts), stops, TOP_K)
     paths = {name: f"{out_dir}/{name}" for name in ("edges", "user_vocab", "vocab_user")}
-    e.write.mode("overwrite").parquet(paths["edges"])
-    stored = spark.read.parquet(paths["edges"])
-    fwd = V.forward_index(stored)
-    inv = V.inverted_index(stored)
-    if existing_user_vocab is not None:
-        fwd = upsert(existing_user_vocab, fwd, ["user"])
-    if existing_vocab_user is not None:
-        inv = upsert(existing_vocab_user, inv, ["word"])
-    fwd.write.mode("overwrite").parquet(paths["user_vocab"])
-    inv.write.mode("overwrite").parquet(paths["vocab_user"])
+    V.user_word_edges(P.english_posts(raw_posts), stops, TOP_K).write.mode("overwrite").parquet(paths["edges"])
+    edges = spark.read.parquet(paths["edges"])
+    merge_into(V.forward_index(edges), paths["user_vocab"], ["user"])
+    merge_into(V.inverted_index(edges), paths["vocab_user"], ["word"])
     return paths
 
 

@@ -9,9 +9,14 @@ from kindred.session import read_table, spread
 from kindred.sources.schemas import RAW_POST_SCHEMA
 
 
-def posts(spark: SparkSession, data_dir: str) -> DataFrame:
+def posts(spark: SparkSession, data_dir: str, name: str = "posts") -> DataFrame:
     """The raw post dump under the declared raw post schema."""
-    return spread(spark.read.schema(RAW_POST_SCHEMA).parquet(f"{data_dir.rstrip('/')}/posts.parquet"))
+    return spread(spark.read.schema(RAW_POST_SCHEMA).parquet(f"{data_dir.rstrip('/')}/{name}.parquet"))
+
+
+def next_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dump of the following day."""
+    return posts(spark, data_dir, "next_posts")
 
 
 def post_messages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,13 @@
 """Stored tables over several days and sources."""
 
 import json
+import os
+import random
 
 from pyspark.sql import functions as F
 
+from kindred.operators import matching as M
+from kindred.operators.upsert import merge_into
 from kindred.plans import stores, vocabulary
 from kindred.sources.schemas import RAW_POST_SCHEMA
 from kindred.sources.vocab_text import read_vocab_file
@@ -29,19 +33,54 @@ def test_backfill_equals_daily_builds_in_turn(spark, scratch_dir):
     paths = stores.backfill_indexes(posts, [], f"{scratch_dir}/all", "json", {"compression": "gzip"})
     got = {name: {tuple(r[c] for c in cols) for r in spark.read.json(paths[name]).collect()}
            for name, cols in (("user_vocab", ("user", "words")), ("vocab_user", ("word", "users")))}
-    kept = [None, None]
     # The last day is built twice: a rerun changes nothing.
-    for step, day in enumerate((1, 2, 3, 3)):
+    for day in (1, 2, 3, 3):
         todays = posts.where(F.col("timestamp_ms") == str(day * DAY))
-        out = vocabulary.build_daily_index(spark, todays, [], f"{scratch_dir}/{step}", *kept)
-        kept = [spark.read.parquet(out[name]) for name in ("user_vocab", "vocab_user")]
+        out = vocabulary.build_daily_index(spark, todays, [], f"{scratch_dir}/in_turn")
         if day == 3:
-            assert {tuple(r) for r in kept[0].collect()} == got["user_vocab"]
-            assert {tuple(r) for r in kept[1].collect()} == got["vocab_user"]
+            for name, want in got.items():
+                assert {tuple(r) for r in spark.read.parquet(out[name]).drop("part").collect()} == want
     assert got["user_vocab"] == {("a", "plums"), ("b", "pears|plums"), ("c", "apples|grapes")}
     assert got["vocab_user"] == {("apples", "c"), ("grapes", "c"), ("pears", "a|b"), ("plums", "a")}
 
 
+def test_merge_writes_only_partitions_with_loaded_keys(spark, scratch_dir):
+    path, schema = f"{scratch_dir}/table", "k int, v string"
+
+    def load(rows, removed=None):
+        gone = spark.createDataFrame([(k,) for k in removed], "k int") if removed else None
+        merge_into(spark.createDataFrame(rows, schema), path, ["k"], gone)
+        files = {os.path.join(folder, f) for folder, _, names in os.walk(path) for f in names if f.endswith(".parquet")}
+        return {(r.k, r.v) for r in spark.read.parquet(path).collect()}, files
+
+    first, files = load([(k, "old") for k in range(60)])
+    assert len(first) == 60
+    second, later = load([(7, "new"), (7, "newer"), (99, "new")], removed=[8])
+    assert second == {(k, "old") for k in range(60) if k not in (7, 8)} | {(7, "new"), (7, "newer"), (99, "new")}
+    assert len({os.path.dirname(f) for f in files - later}) <= 3
+    assert load([(7, "new"), (7, "newer"), (99, "new")])[0] == second
+    # Also where a partition loses its last row.
+    assert load([(5, "new")], removed=range(100))[0] == {(5, "new")}
+
+
+def test_daily_loads_equal_a_full_build(spark, scratch_dir):
+    rng = random.Random(4)
+    texts = [f"w{int(30 * rng.random() ** 2)}a w{int(30 * rng.random() ** 2)}b w{int(30 * rng.random() ** 2)}c" for _ in range(200)]
+    days = [[(i, 1, f"u{i % 17}", texts[i]) for i in range(60)]]
+    # Edited posts, one of them under another author, one left without terms, and new ones.
+    days.append([(3, 2, "u3", "x"), (20, 2, "u3", texts[99]), (7, 2, "u16", texts[98])] + [(i, 2, f"u{i % 23}", texts[i]) for i in range(60, 75)])
+    days.append([(i, 3, "u1", "x") for i in range(60) if i % 17 == 1])
+    days.append(days[-1])
+    stored = {}
+    for posts in days:
+        paths = stores.load_day(make_posts(spark, posts), [], f"{scratch_dir}/days")
+        stored |= {row[0]: row for row in posts}
+        edges = vocabulary.V.user_word_edges(make_posts(spark, list(stored.values())), [])
+        want = {tuple(r) for r in M.best_matches(M.overlap_scores(edges)).collect()}
+        got = spark.read.parquet(paths["matches"]).select("user", "other", "score").collect()
+        assert {tuple(r) for r in got} == want and len(got) == len(want)
+
+
 def test_each_post_counts_once_over_all_sources(spark):
     posts = make_posts(spark, ROWS[:2] + ROWS[:1])
     values = [{"id": 1, "lang": "en", "text": "zebras"}, {"id": 9, "text": "late"}, {"limit": {"track": 1}}]
