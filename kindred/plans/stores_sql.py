@@ -1,7 +1,7 @@
 """Reference SQL (DuckDB dialect) for the jobs in ``kindred.plans.stores`` and what else works on several tables."""
 
-from kindred.plans.posts_sql import POST_MS_SQL
-from kindred.plans.vocabulary_sql import USER_VOCAB_UPSERT_SQL, VOCAB_CTE, WEIGHTED_TERM_COUNTS_SQL, token_list_sql
+from kindred.plans.posts_sql import POST_MS_SQL, POST_STORE_MERGE_SQL
+from kindred.plans.vocabulary_sql import BEST_MATCH_PER_USER_SQL, USER_VOCAB_UPSERT_SQL, VOCAB_CTE, WEIGHTED_TERM_COUNTS_SQL, token_list_sql
 
 DAILY_INDEX_BACKFILL_SQL = f"""
 WITH stops AS (SELECT list(term) AS words FROM stop_terms WHERE term IS NOT NULL),

@@ -27,6 +27,11 @@ def archive_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "archive_files")
 
 
+def bundle_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tar archives as numbered blocks of bytes."""
+    return read_table(spark, data_dir, "bundle_blocks")
+
+
 def vocab_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "vocab_lines")
 
