@@ -32,9 +32,6 @@ from pyspark.sql import functions as F
 # Feed-specific stop words used when no stop-word table is given.
 CUSTOM_STOP_WORDS = ["ll", "let", "followback", "follow", "yay", "http", "retweet", "rt"]
 
-# How many leading words of Spark's English stop-word list form the standard list.
-STANDARD_STOP_WORD_COUNT = 127
-
 NON_ASCII = r"[^\x01-\x7E]"
 LEADING_URL = r"^https?://[^ ]+"
 ANY_URL = r"(^| )https?://[^ ]+"
@@ -51,14 +48,6 @@ MIN_TERM_LENGTH = 2
 LINK_RESIDUE_PREFIX = "tco"
 
 
-def default_stop_words(spark) -> list[str]:
-    """Standard English stop words plus the feed's custom list."""
-    from pyspark.ml.feature import StopWordsRemover
-
-    standard = StopWordsRemover.loadDefaultStopWords("english")[:STANDARD_STOP_WORD_COUNT]
-    return list(standard) + CUSTOM_STOP_WORDS
-
-
 def compose_text(udesc: Column, tweet: Column) -> Column:
     """Description, one space, post text; a null description counts as empty."""
     return F.concat(F.coalesce(udesc, F.lit("")), F.lit(" "), tweet)

@@ -223,3 +223,17 @@ def test_archive_stream_over_several_batches(spark, sf001, scratch_dir):
     files.repartition(3).write.parquet(os.path.join(scratch_dir, "archive_files.parquet"))
     got = sorted((tuple(r) for r in live.archive_stream_ingest(spark, scratch_dir).collect()), key=repr)
     assert got == _landed(sf001)
+
+
+def test_inferred_schema_reads_every_record(spark, sf001):
+    want = []
+    for *_, line in _member_lines(sf001):
+        try:
+            record = json.loads(line)
+        except ValueError:
+            continue
+        if isinstance(record, dict):
+            want.append((record.get("id"), record.get("text"), (record.get("user") or {}).get("screen_name")))
+    rows = PA.archive_json_inferred(spark, sf001)
+    got = [tuple(r) for r in rows.where("_corrupt_record IS NULL").select("id", "text", "user.screen_name").collect()]
+    assert sorted(got, key=repr) == sorted(want, key=repr)

@@ -159,3 +159,11 @@ def test_no_user_is_left_out(spark, data_root, size):
     found = {r.user: r.score for r in approx.approx_best_match(spark, folder).collect()}
     assert found.keys() == exact.keys()
     assert sum(found[u] >= 0.9 * s for u, s in exact.items()) >= 0.95 * len(exact)
+
+
+def test_pared_posts_in_sql_equal_the_dataframe_form(spark, odd):
+    from kindred.operators import posts as P
+    from kindred.sources import tables
+
+    raw = tables.posts(spark, odd)
+    assert sorted(map(repr, P.pare_posts_sql(raw).collect())) == sorted(map(repr, P.pare_posts(raw).collect()))

@@ -183,3 +183,14 @@ def test_long_digit_times_are_kept(spark):
     ms = TM.epoch_millis_text(F.col("t"))
     got = df.select(ms, TM.millis_to_timestamp(ms).isNotNull(), TM.utc_date(ms).isNotNull()).collect()
     assert [tuple(r) for r in got] == [(9300000000000000, False, False), (None, False, False), (1440000000000, True, True)]
+
+
+def test_continuous_feed_holds_both_days_once(spark, sf001):
+    from kindred.plans import live, posts
+    from kindred.sources import tables
+
+    sent = live.continuous_feed_publish(spark, sf001).collect()
+    first = {r.value for r in posts.feed_publish(spark, sf001).collect()}
+    both = [d(spark, sf001).where("text IS NOT NULL").select("id").collect() for d in (tables.posts, tables.next_posts)]
+    assert sorted(repr(r.id) for r in sent) == sorted(repr(r.id) for day in both for r in day)
+    assert first <= {r.value for r in sent}

@@ -46,9 +46,3 @@ def test_terms_and_bigrams(spark):
     df = spark.createDataFrame([(["ab", "x", "tcoq", "cd", "ef"],), ([],), (["ab"],)], "a array<string>")
     out = df.select(T.bigrams(T.terms(F.col("a"))).alias("b")).collect()
     assert [list(r.b) for r in out] == [["ab cd", "cd ef"], [], []]
-
-
-def test_default_stop_words(spark):
-    words = T.default_stop_words(spark)
-    assert len(words) == T.STANDARD_STOP_WORD_COUNT + len(T.CUSTOM_STOP_WORDS)
-    assert words[0] == "i" and words[T.STANDARD_STOP_WORD_COUNT - 1] == "now"
