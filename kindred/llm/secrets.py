@@ -1,9 +1,9 @@
 """Credentials in text: fixed patterns, and formats learned from what the patterns find.
 
 Three patterns find labelled credentials. From a bounded sample of them, and of
-other long tokens, probabilistic automata learn what each kind looks like. Every
-long token is then scored, and those far more likely to be a credential than
-ordinary text are reported as well.
+other tokens, probabilistic automata learn what each kind looks like. Every token
+as long as a labelled credential can be is then scored, and those far more likely
+to be a credential than ordinary text are reported as well.
 """
 
 from __future__ import annotations
@@ -16,7 +16,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +25,8 @@ from kindred.llm.batches import change, report, store
 
 KINDS = ("assign", "access", "hex", "learned")
 ASSIGN, ACCESS, HEX, LEARNED = range(4)
+# Among the examples, the number of other tokens that are short; LEARNED is that of long ones.
+SHORT = 4
 
 ASSIGNMENT = re.compile(
     rb"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -37,8 +38,10 @@ _HEX_DIGIT = ta.byte_table(b"0123456789abcdef")
 _SEPARATOR = ta.byte_table(b":=")
 _TOKEN = ta.byte_table(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-")
 
-# A token is scored from this length on.
-MIN_TOKEN = 16
+# A token is scored from the least length of a labelled credential on.
+MIN_TOKEN = MIN_ASSIGNED
+# Ordinary tokens from this length on are learned apart: they are rare, and look unlike words.
+LONG_TOKEN = 16
 # Examples that each automaton learns from.
 SAMPLE = 400
 # How much likelier (as a natural logarithm) a learned format must be than ordinary text.
@@ -47,18 +50,23 @@ MIN_LOG_ODDS = 20.0
 
 @dataclass
 class Formats:
-    """Automata of credential values and of other long tokens."""
+    """Automata of credential values and of other tokens."""
 
     secret: list[Automaton]
-    ordinary: Automaton | None
+    ordinary: list[Automaton]
 
     def odds(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         if not self.secret or not len(starts):
             return np.full(len(starts), -math.inf)
+        # Most tokens are repeated words, which are scored once.
+        hashes = ta.span_hashes(ta.prefix_sums(ta._BYTE_CODES[data]), starts, ends)
+        _, first, same = np.unique(hashes, return_index=True, return_inverse=True)
+        starts, ends = starts[first], ends[first]
         best = np.max([a.score(data, starts, ends) for a in self.secret], axis=0)
         # Without examples of other tokens, all bytes count as equally likely.
-        other = self.ordinary.score(data, starts, ends) if self.ordinary else -math.log(256) * (ends - starts + 1)
-        return best - other
+        even = -math.log(256) * (ends - starts + 1)
+        other = np.max([a.score(data, starts, ends) for a in self.ordinary], axis=0) if self.ordinary else even
+        return (best - other)[same]
 
 
 @dataclass
@@ -91,14 +99,17 @@ def _pattern_spans(texts: ta.Texts) -> Spans:
     return Spans(*np.array(found, dtype=np.int64).reshape(-1, 4).T)
 
 
-def _other_tokens(texts: ta.Texts, known: Spans) -> tuple[np.ndarray, np.ndarray]:
-    """Long tokens that no pattern touches."""
+def _other_tokens(texts: ta.Texts, known: Spans, untouched: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """Tokens that don't lie within one span of a pattern, or on request only those that no span touches."""
     tokens = ta.find_runs(texts, _TOKEN)
     long_enough = tokens.ends - tokens.starts >= MIN_TOKEN
     starts, ends = tokens.starts[long_enough], tokens.ends[long_enough]
     order = np.argsort(known.start)
     reach = np.concatenate([[0], np.maximum.accumulate(known.end[order])]) if len(order) else np.zeros(1, dtype=np.int64)
-    free = reach[np.searchsorted(known.start[order], ends)] <= starts
+    if untouched:
+        free = reach[np.searchsorted(known.start[order], ends)] <= starts
+    else:
+        free = reach[np.searchsorted(known.start[order], starts, side="right")] < ends
     return starts[free], ends[free]
 
 
@@ -122,25 +133,30 @@ def learn_formats(df: DataFrame, text: str = "text", sample: int = SAMPLE) -> Fo
     """
 
     def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        least: list[dict[int, bytes]] = [{} for _ in KINDS]
+        least: list[dict[int, bytes]] = [{} for _ in range(SHORT + 1)]
         for batch in batches:
             for texts in ta.slices(batch.column(0)):
                 known = _pattern_spans(texts)
-                starts, ends = _other_tokens(texts, known)
-                raw = texts.data.tobytes()
-                for kind, a, b in (*zip(known.kind, known.value, known.end), *((LEARNED, a, b) for a, b in zip(starts, ends))):
-                    least[kind][xxhash.xxh64_intdigest(raw[a:b]) >> 1] = raw[a:b]
-                least = [{h: x[h] for h in heapq.nsmallest(sample, x)} if len(x) > 4 * sample else x for x in least]
+                starts, ends = _other_tokens(texts, known, untouched=True)
+                kinds = np.concatenate([known.kind, np.where(ends - starts < LONG_TOKEN, SHORT, LEARNED)])
+                starts, ends = np.concatenate([known.value, starts]), np.concatenate([known.end, ends])
+                hashes = ta.span_hashes(ta.prefix_sums(ta._BYTE_CODES[texts.data]), starts, ends) >> np.uint64(1)
+                for kind, seen in enumerate(least):
+                    own = np.flatnonzero(kinds == kind)
+                    smallest, first = np.unique(hashes[own], return_index=True)
+                    for h, i in zip(smallest[:sample].tolist(), own[first[:sample]].tolist()):
+                        seen[h] = texts.data[starts[i] : ends[i]].tobytes()
+                    least[kind] = {h: seen[h] for h in heapq.nsmallest(sample, seen)}
         rows = [(kind, h, x[h]) for kind, x in enumerate(least) for h in heapq.nsmallest(sample, x)]
         names, types = ("kind", "hash", "value"), (pa.int32(), pa.int64(), pa.binary())
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(list(zip(*rows)) or [()] * 3, types)], names)
 
     found = store(df.select(text).mapInArrow(examples, "kind int, hash long, value binary"), "credential-examples")
     automata = []
-    for kind in range(len(KINDS)):
+    for kind in range(SHORT + 1):
         rows = found.where(F.col("kind") == kind).select("hash", "value").distinct().orderBy("hash").limit(sample).collect()
         automata.append(Automaton([bytes(r.value) for r in rows]) if rows else None)
-    return Formats([a for a in automata[:LEARNED] if a], automata[LEARNED])
+    return Formats(*([a for a in part if a] for part in (automata[:LEARNED], automata[LEARNED:])))
 
 
 def find_secrets(df: DataFrame, formats: Formats, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -171,7 +187,10 @@ def find_secrets(df: DataFrame, formats: Formats, key: str = "doc_id", text: str
 
 
 def mask_secrets(df: DataFrame, formats: Formats, text: str = "text", mask: str = "<secret>") -> DataFrame:
-    """``df`` with each credential in ``text`` replaced by ``mask``; overlapping spans are replaced together."""
+    """``df`` with each credential in ``text`` replaced by ``mask``; overlapping spans are replaced together.
+
+    Null and empty texts stay as they are, and so do all other columns and repeated rows.
+    """
 
     def edit(batch: pa.RecordBatch) -> pa.RecordBatch:
         place, column = batch.schema.get_field_index(text), batch.column(text)

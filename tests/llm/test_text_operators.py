@@ -169,7 +169,7 @@ def test_secrets(spark):
     rows = [f"é {prose(rng, 5)} token = \"{key(40)}\" and AKIA{key(16, upper)} {prose(rng, 3)}" for _ in range(150)]
     rows += [f"{prose(rng, 4)} {''.join(rng.choice('etaoinshr') for _ in range(18))}" for _ in range(150)]
     plain = len(rows)
-    rows += [None, "", "password: short", "secret=token=abcdefgh x", "API_KEY := 12345678", f"loose {key(24)} here"]
+    rows += [None, "", "password: short", "secret=token=abcdefgh x", "API_KEY := 12345678", f"{key(33)}{key(3, 'GHIJ')}", f"loose {key(24)} here"]
     df = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
     formats = secrets.learn_formats(df)
     got = {r.doc_id: [tuple(s) for s in r.found] for r in secrets.find_secrets(df, formats).collect()}
@@ -178,7 +178,15 @@ def test_secrets(spark):
         want += [("access", m.start(), m.end()) for m in re.finditer("AKIA[A-Z0-9]+", text or "") if len(m[0]) >= 16]
         want += [("hex", m.start(), m.end()) for m in re.finditer("[0-9a-f]+", text or "") if len(m[0]) >= 32]
         assert [s for s in got[i] if s[0] != "learned"] == sorted(want, key=lambda s: (s[1], secrets.KINDS.index(s[0])))
-        assert any(s[0] == "learned" for s in got[i]) == (i == len(rows) - 1)
+        # Every token of a labelled value's least length is scored on its own, if it isn't found as a whole already.
+        learned = []
+        for m in re.finditer("[A-Za-z0-9+/_=-]{8,}", text or ""):
+            token = np.frombuffer(m[0].encode(), dtype=np.uint8)
+            odds = formats.odds(token, np.array([0]), np.array([len(token)]))[0]
+            if odds >= secrets.MIN_LOG_ODDS and not any(a <= m.start() and m.end() <= b for _, a, b in want):
+                learned.append(("learned", m.start(), m.end()))
+        assert [s for s in got[i] if s[0] == "learned"] == learned
+        assert bool(learned) == (i >= len(rows) - 2)
     masked = {r.doc_id: r.text for r in secrets.mask_secrets(df, formats).collect()}
     assert masked[plain] is None and masked[len(rows) - 1] == "loose <secret> here" and masked[0].count("<secret>") == 2
     nothing = secrets.learn_formats(df.where("doc_id < 0"))
