@@ -1,10 +1,12 @@
 """Licences of files: notices found by TF-IDF similarity, and inherited from licence files above.
 
-Everything here is built-in DataFrame functions. Whole licence texts and the
-headers of source files are found by the phrases that they start with; from there
-on, as many words as the template has are compared with it as a sparse TF-IDF
-vector. Short notices are compared line by line. A file without a notice of its
-own takes the licence of the nearest directory above it that has a licence file.
+Everything here is built-in DataFrame functions. Every licence file, and every
+comment that a file begins with, is compared with all templates as a sparse TF-IDF
+vector. So reworded licences are recognised too. Within longer texts, licences and headers
+are found by the phrases that they start with, and as many words as the
+template has are compared from there on. Short notices are compared line by line. A
+file without a notice of its own takes the licence of the nearest directory above
+it that has a licence file.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from collections.abc import Mapping
 from functools import reduce
 from pathlib import Path
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kindred.llm.batches import store
@@ -77,7 +79,7 @@ HEADERS = (
     ("CC-BY-NC-ND-4.0", _CC_OPENING.format("Attribution-NonCommercial-NoDerivatives")),
 )
 
-# Every text and header has one of these phrases, and is compared from there on.
+# Every template has one of these phrases. Wherever a text has it too, it is compared from there on.
 STARTS = (
     "permission is hereby granted free of charge to any person obtaining a copy",
     "redistribution and use in source and binary forms with or without modification",
@@ -97,8 +99,16 @@ STARTS = (
 _ID = r"\(*[A-Za-z0-9][A-Za-z0-9.+:-]*\)*"
 SPDX_TAG = rf"SPDX-License-Identifier:[ \t]*({_ID}(?: +(?:AND|OR|WITH) +{_ID})*)"
 
+# A line of a comment; one that only separates paragraphs; and comments that have an end mark.
+COMMENT_LINE = r"^\s*(#|//|/?\*|--|;|%|$)"
+PARAGRAPH_END = r"\n[ \t]*(?:#+|//+|\*|--|;+|%+)?[ \t]*(?=\n)"
+COMMENT_MARKS = (("/*", "*/"), ("<!--", "-->"), ('"""', '"""'))
+
 LICENSE_FILE = r"(?i)^(licen[sc]e|copying|notice)([.-][^/]*)?$"
 NOT_WORD = r"[^a-z0-9]+"
+AFTER_ALL_PLACES = 2**31 - 1
+# Words of a template that whole texts are compared with. Shorter ones differ by little more than a name.
+LEAST_WHOLE = 20
 
 
 def _words(text: Column) -> Column:
@@ -130,36 +140,82 @@ def _plain(text: str) -> str:
     return f" {' '.join(w for w in re.split(NOT_WORD, text.lower()) if w)} "
 
 
+def long_texts() -> list[tuple[str, str]]:
+    """``(license, text)`` of every whole licence and header."""
+    return [(f.name.removesuffix(".txt"), f.read_text()) for f in sorted(TEXTS.glob("*.txt"))] + list(HEADERS)
+
+
 def _long_templates() -> list[tuple[str, str, list[str]]]:
-    """``(license, start, words after it)`` of every licence text and header."""
+    """``(license, start, words after it)`` of :func:`long_texts`."""
     found = []
-    for name, text in [(f.name.removesuffix(".txt"), f.read_text()) for f in sorted(TEXTS.glob("*.txt"))] + list(HEADERS):
+    for name, text in long_texts():
         plain = _plain(text)
         start = min((s for s in STARTS if f" {s} " in plain), key=plain.index)
         found.append((name, start, plain.split(f" {start} ")[1].split()))
     return found
 
 
-def _long_notices(texts: DataFrame, min_cosine: float) -> DataFrame:
-    """``(path, license, cosine, place)`` of the licence texts and headers in ``texts``.
+def _template_vectors(spark: SparkSession, templates: list[list[str]]) -> tuple[DataFrame, float]:
+    """``(word, idf, weights)`` with a word's weight in each template, by number, and the idf of all other words.
 
     Document frequencies are counted over the templates, so that headers which every file has do not lose weight.
     """
-    templates = _long_templates()
-    frequency = Counter(word for *_, words in templates for word in set(words))
+    frequency = Counter(word for words in templates for word in set(words))
     idf = {word: math.log((1 + len(templates)) / (1 + n)) + 1 for word, n in frequency.items()}
-    unseen = math.log(1 + len(templates)) + 1
     by_word: dict[str, dict[str, float]] = {word: {} for word in idf}
-    for i, (*_, words) in enumerate(templates):
+    for i, words in enumerate(templates):
         weights = {word: n * idf[word] for word, n in Counter(words).items()}
         length = math.sqrt(sum(w * w for w in weights.values()))
         for word, weight in weights.items():
             by_word[word][str(i)] = weight / length
     table = json.dumps([{"word": word, "idf": idf[word], "weights": weights} for word, weights in by_word.items()])
-    vectors = texts.sparkSession.range(1).select(
-        F.inline(F.from_json(F.lit(table), "array<struct<word:string,idf:double,weights:map<string,double>>>"))
+    rows = F.inline(F.from_json(F.lit(table), "array<struct<word:string,idf:double,weights:map<string,double>>>"))
+    return spark.range(1).select(rows), math.log(1 + len(templates)) + 1
+
+
+def _opening_comment(text: Column) -> Column:
+    """The comment that a text begins with, or an empty string."""
+    lines = F.split(text, "\n")
+    other = F.array_position(F.transform(lines, lambda line: line.rlike(COMMENT_LINE)), False)
+    comment = F.when(text.rlike(COMMENT_LINE), F.array_join(F.when(other > 0, F.slice(lines, 1, (other - 1).cast("int"))).otherwise(lines), "\n"))
+    begin = F.ltrim(text)
+    for mark, end in COMMENT_MARKS:
+        closed = F.substring_index(F.substring(begin, F.lit(len(mark) + 1), F.length(begin)), end, 1)
+        comment = F.when(F.startswith(begin, F.lit(mark)), closed).otherwise(comment)
+    return F.coalesce(comment, F.lit(""))
+
+
+def _whole_notices(texts: DataFrame, min_cosine: float) -> DataFrame:
+    """``(path, license, cosine, place)`` of licence files and opening comments that are like a template as a whole.
+
+    A comment's paragraphs are compared one by one as well. All these count after
+    what is found by its first words.
+    """
+    templates = [(name, words) for name, text in long_texts() if len(words := _plain(text).split()) >= LEAST_WHOLE]
+    vectors, unseen = _template_vectors(texts.sparkSession, [words for _, words in templates])
+    is_license = F.coalesce(F.element_at(F.split("path", "/"), -1).rlike(LICENSE_FILE), F.lit(False))
+    comment = _opening_comment(F.col("text"))
+    units = texts.select("path", F.when(is_license, F.col("text")).otherwise(comment).alias("unit")).where("unit != ''")
+    parts = F.array_distinct(F.concat(F.array("unit"), F.split("unit", PARAGRAPH_END)))
+    words = units.select("path", F.explode(parts).alias("unit")).select(
+        "path", F.xxhash64("unit").alias("part"), F.explode(_words(F.col("unit"))).alias("word")
+    ).groupBy("path", "part", "word").count()
+    weight = F.col("count") * F.coalesce("idf", F.lit(unseen))
+    dots = [
+        F.struct(F.sum(weight * F.coalesce(F.col("weights")[str(i)], F.lit(0.0))).alias("dot"), F.lit(name).alias("license"))
+        for i, (name, _) in enumerate(templates)
+    ]
+    best = words.join(F.broadcast(vectors), "word", "left").groupBy("path", "part").agg(
+        F.array_max(F.array(*dots)).alias("best"), F.sqrt(F.sum(weight * weight)).alias("length")
     )
+    cosine = F.col("best.dot") / F.col("length")
+    return best.select("path", "best.license", cosine.alias("cosine"), F.lit(AFTER_ALL_PLACES).alias("place")).where(cosine >= min_cosine)
+
 
+def _long_notices(texts: DataFrame, min_cosine: float) -> DataFrame:
+    """``(path, license, cosine, place)`` of the licence texts and headers that begin anywhere in ``texts``."""
+    templates = _long_templates()
+    vectors, unseen = _template_vectors(texts.sparkSession, [words for *_, words in templates])
     starts = F.array(*(
         F.struct(
             F.lit(f" {start} ").alias("phrase"),
@@ -192,8 +248,9 @@ def license_notices(
 ) -> DataFrame:
     """``(path, license, cosine)`` of every path whose text has a notice.
 
-    An SPDX tag counts before licence texts and headers, and these before the
-    short ``notices``. Of several texts or headers the first one in the file
+    An SPDX tag counts before licence texts and headers found by their first words,
+    these before licence files and comments that are like a template as a whole, and all of
+    them before the short ``notices``. Of several texts or headers the first one in the file
     counts, of several short notices the most similar one. For these, document
     frequencies are counted over all ``files``, and a word that no notice has
     weighs as much as one seen in a single file.
@@ -231,7 +288,7 @@ def license_notices(
     tags = texts.where(F.contains("text", F.lit("SPDX-License-Identifier:"))).select(
         "path", F.regexp_extract("text", SPDX_TAG, 1).alias("license"), F.lit(1.0).alias("cosine"), F.lit(0).alias("place")
     ).where("license != ''")
-    found = short.union(_long_notices(texts, min_cosine)).union(tags)
+    found = short.union(_long_notices(texts, min_cosine)).union(_whole_notices(texts, min_cosine)).union(tags)
     # Nulls are the least, so that short notices come last.
     first = F.max(F.struct(-F.col("place"), "cosine", "license")).alias("first")
     return found.groupBy("path").agg(first).select("path", "first.license", "first.cosine")

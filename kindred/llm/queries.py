@@ -53,7 +53,8 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     from sentencepiece import SentencePieceProcessor
 
     model = SentencePieceProcessor(model_file=str(tokenizer_file("piece_bpe_32k.model")))
-    ids = range(model.get_piece_size())
+    # Pieces that stand for no text, such as the mark of a text's beginning, are ordinary text where they are spelled out.
+    ids = [i for i in range(model.get_piece_size()) if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))]
     vocabulary = token_counts.Vocabulary(tuple(map(model.id_to_piece, ids)), tuple(map(model.get_score, ids)))
     return token_counts.count_tokens(table(spark, data_dir, "documents"), vocabulary)
 

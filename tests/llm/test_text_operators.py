@@ -4,6 +4,7 @@ Credentials, repeated lines and damaged archives in these rows are made up.
 """
 
 import hashlib
+import math
 import os
 import random
 import re
@@ -367,6 +368,38 @@ import os"""),
     assert got == {k: (name, None) for k, (name, _) in rows.items()} | {"mit/src/a.py": ("MIT", "mit")}
 
 
+def test_reworded_licenses_equal_a_plain_comparison(spark):
+    templates = [(name, t) for name, text in licenses.long_texts() if len(t := licenses._plain(text).split()) >= licenses.LEAST_WHOLE]
+    frequency = Counter(w for _, t in templates for w in set(t))
+
+    def vector(words):
+        weights = {w: n * (math.log((1 + len(templates)) / (1 + frequency[w])) + 1) for w, n in Counter(words).items()}
+        length = math.sqrt(sum(x * x for x in weights.values()))
+        return {w: x / length for w, x in weights.items()}
+
+    def best(unit):
+        own = vector(licenses._plain(unit).split())
+        return max((sum(own.get(w, 0) * x for w, x in vector(t).items()), name) for name, t in templates)
+
+    mit = " ".join((licenses.TEXTS / "MIT.txt").read_text().split()).replace("to any person obtaining", "to anyone obtaining")
+    apache = dict(licenses.HEADERS)["Apache-2.0"].replace("under the Apache License", "under the terms of the Apache License")
+    hashed = "\n".join("# " + line.strip() for line in apache.split("\n"))
+    rows = {
+        "a/LICENSE": ("Copyright A. Person\n\n" + mit, mit), "b/x.c": (f"/*\n{mit}\n*/\nint x;\n", mit),
+        "c/x.py": (f"# A tool that does a lot\n# of things\n#\n{hashed}\nimport os\n", hashed),
+        "d/x.py": ("# Just a comment that has words, as most of them have,\n# and no licence.\nimport os", None), "e/x.py": (mit, None),
+    }
+    table = spark.createDataFrame([(k, text) for k, (text, _) in rows.items()], "path string, text string")
+    got = {r.path: r for r in licenses.file_licenses(table).collect()}
+    for path, (_, unit) in rows.items():
+        if unit is None:
+            assert got[path].license is None
+        else:
+            cosine, name = best(unit)
+            assert got[path].license == name and got[path].cosine > 0.8
+            assert path == "a/LICENSE" or abs(got[path].cosine - cosine) < 1e-9
+
+
 def test_empty_tables(spark, docs, tokenizer_dir):
     none, benchmark = docs.where("doc_id < 0"), spark.createDataFrame([], "item_id long, text string")
     for found in (
