@@ -11,6 +11,7 @@ they can go wherever Spark can write.
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import re
 import struct
@@ -22,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 DICTIONARY_MAGIC = 0x184D2A5D
+FRAME_MAGIC = 0xFD2FB528
 # Magic number 0x184D2A50 and length zero.
 EMPTY_FRAME = b"P*M\x18\0\0\0\0"
 
@@ -33,7 +35,8 @@ TRAINING_BYTES = 2 << 20
 
 RECORD_ID = "<urn:x-page:{}>"
 PARSED_ID = re.compile(r"<urn:x-page:(.*)>")
-NEEDED = ("WARC-Type", "WARC-Record-ID", "WARC-Date", "Content-Length")
+NEEDED = ("warc-type", "warc-record-id", "warc-date", "content-length")
+DIGESTS = ("md5", "sha1", "sha256", "sha384", "sha512")
 
 RECORDS = (
     "key string, record_type string, url string, payload_bytes long, payload_digest string, "
@@ -134,32 +137,61 @@ def _frame_end(data: memoryview, start: int) -> int:
     return at + 4 * zstandard.get_frame_parameters(head).has_checksum
 
 
+def _digest_bytes(stated: str) -> tuple[str, bytes]:
+    """Algorithm and value of a digest such as ``sha1:...``, written in hexadecimal or Base32 digits."""
+    name, _, value = stated.partition(":")
+    name = name.lower().replace("-", "")
+    if name not in DIGESTS:
+        raise ValueError(f"the digest {stated} is of no known kind")
+    if len(value) == 2 * hashlib.new(name).digest_size:
+        return name, bytes.fromhex(value)
+    return name, base64.b32decode(value.upper() + "=" * (-len(value) % 8))
+
+
+def _name(record_id: str | None) -> str | None:
+    """The key in an id that :func:`write_archives` made, or any other id without its brackets."""
+    own = PARSED_ID.fullmatch(record_id or "")
+    return (own[1] if own else (record_id or "").strip("<>")) or None
+
+
 def _parse(record: bytes) -> dict:
     """A record's fields; raises ValueError where headers or lengths are wrong."""
     head, gap, rest = record.partition(b"\r\n\r\n")
     version, *lines = head.decode().split("\r\n")
-    headers = dict(line.split(": ", 1) for line in lines)
+    headers = {name.lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
     if not gap or not re.fullmatch(r"WARC/1\.[01]", version) or not all(name in headers for name in NEEDED):
         raise ValueError("the record's headers are incomplete")
-    length = int(headers["Content-Length"])
+    length = int(headers["content-length"])
     if len(rest) != length + 4 or rest[length:] != b"\r\n\r\n":
         raise ValueError("the record's length is wrong")
-    http, _, payload = rest[:length].partition(b"\r\n\r\n")
-    size = int(re.search(rb"(?i)\r\ncontent-length: *(\d+)", http)[1])
-    digest = headers["WARC-Payload-Digest"].removeprefix("sha256:")
-    stored = headers["WARC-Type"] == "response"
-    if stored and (len(payload) != size or hashlib.sha256(payload).hexdigest() != digest):
-        raise ValueError("the payload is not the one described")
-    ids = [PARSED_ID.fullmatch(headers.get(name, "")) for name in ("WARC-Record-ID", "WARC-Refers-To")]
+    kind, payload, size = headers["warc-type"], rest[:length], None
+    if headers.get("content-type", "").startswith("application/http"):
+        http, _, payload = payload.partition(b"\r\n\r\n")
+        stated = re.search(rb"(?i)\r\ncontent-length: *(\d+)", http)
+        size = stated and int(stated[1])
+    digest = headers.get("warc-payload-digest")
+    name, value = _digest_bytes(digest) if digest else (None, None)
+    if kind == "revisit":
+        payload, digest = None, value.hex() if name == "sha256" else digest
+    else:
+        if (size is not None and len(payload) != size) or (name and hashlib.new(name, payload).digest() != value):
+            raise ValueError("the payload is not the one described")
+        size, digest = len(payload), hashlib.sha256(payload).hexdigest()
     return {
-        "key": ids[0] and ids[0][1] or None, "record_type": headers["WARC-Type"], "url": headers.get("WARC-Target-URI"),
-        "payload_bytes": size, "payload_digest": digest, "refers_to": ids[1] and ids[1][1],
-        "payload": payload if stored else None, "problem": None,
+        "key": _name(headers["warc-record-id"]), "record_type": kind, "url": headers.get("warc-target-uri"), "payload_bytes": size,
+        "payload_digest": digest, "refers_to": _name(headers.get("warc-refers-to")), "payload": payload, "problem": None,
     }
 
 
+def _dictionary(data: bytes) -> zstandard.ZstdCompressionDict:
+    """The dictionary of an archive's first frame, which may be compressed itself."""
+    if data[:4] == FRAME_MAGIC.to_bytes(4, "little"):
+        data = zstandard.ZstdDecompressor().decompressobj().decompress(data)
+    return zstandard.ZstdCompressionDict(data)
+
+
 def parse_archive(content: bytes) -> Iterator[dict]:
-    """The archive's records in order.
+    """The archive's records in order, of any type.
 
     A damaged record gives a row with only its ``problem``. Where a frame's own
     length can't be read, the rest of the archive is one problem.
@@ -175,11 +207,15 @@ def parse_archive(content: bytes) -> Iterator[dict]:
             return
         magic = struct.unpack_from("<I", data, at)[0]
         if magic == DICTIONARY_MAGIC and at == 0:
-            decompressor = zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(bytes(data[8:end])))
-        elif magic == 0xFD2FB528:
             try:
-                yield _parse(decompressor.decompress(data[at:end]))
-            except (ValueError, KeyError, TypeError, zstandard.ZstdError) as error:
+                decompressor = zstandard.ZstdDecompressor(dict_data=_dictionary(bytes(data[8:end])))
+            except zstandard.ZstdError as error:
+                yield {"problem": f"byte {at}: {error}"}
+        elif magic == FRAME_MAGIC:
+            try:
+                # Unlike a plain call, this reads frames that don't state their content's size.
+                yield _parse(decompressor.decompressobj().decompress(data[at:end]))
+            except (ValueError, zstandard.ZstdError) as error:
                 yield {"problem": f"byte {at}: {error}"}
         at = end
 
@@ -187,8 +223,10 @@ def parse_archive(content: bytes) -> Iterator[dict]:
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """One row for each record in the archives of a folder, with the fields of ``RECORDS``.
 
-    A revisit has the size and digest of the payload that it refers to, but no
-    ``payload``. ``problem`` says what is wrong with a damaged record.
+    ``payload_digest`` is the payload's SHA-256 in hexadecimal digits. A revisit has the size
+    and digest that it states for the payload it refers to, but no ``payload``; a digest of
+    another kind stays as it is. Records that hold no HTTP message, such as ``warcinfo``, have
+    their whole content as payload. ``problem`` says what is wrong with a damaged record.
     """
     names = [field.split()[0] for field in RECORDS.split(", ")]
     types = dict.fromkeys(names, pa.string()) | {"payload_bytes": pa.int64(), "payload": pa.binary()}

@@ -3,11 +3,13 @@
 Credentials, repeated lines and damaged archives in these rows are made up.
 """
 
+import base64
 import hashlib
 import math
 import os
 import random
 import re
+import struct
 import zlib
 from collections import Counter, defaultdict
 
@@ -15,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import xxhash
+import zstandard
 from pyspark.sql import functions as F
 
 from kindred.llm import (
@@ -316,6 +319,34 @@ def test_damaged_archives():
     assert [bool(r["problem"]) for r in warc.parse_archive(wrong)] == [False, True, False]
 
 
+def test_archives_of_other_writers():
+    def record(kind, number, block, **headers):
+        lines = [f"WARC-Type: {kind}", f"warc-record-id: <urn:uuid:{number}>", "WARC-Date: 2020-01-01T00:00:00Z", f"Content-Length:{len(block)}"]
+        lines += [f"{name.replace('_', '-')}: {value}" for name, value in headers.items()]
+        return "\r\n".join(["WARC/1.0", *lines, "", ""]).encode() + block + b"\r\n\r\n"
+
+    http, body = {"Content_Type": "application/http; msgtype=response"}, b"<p>made up for the test</p>" * 9
+    sha1 = "sha1:" + base64.b32encode(hashlib.sha1(body).digest()).decode()
+    records = [record("warcinfo", 0, b"software: x\r\n", Content_Type="application/warc-fields")]
+    for i in range(1, 80):
+        records.append(record("response", i, b"HTTP/1.1 200 OK\r\nServer: x\r\n\r\n" + body, WARC_Payload_Digest=sha1, **http))
+    records.append(record("revisit", 80, b"HTTP/1.1 200 OK\r\n\r\n", WARC_Payload_Digest=sha1, WARC_Refers_To="<urn:uuid:1>", **http))
+    records.append(record("response", 81, b"HTTP/1.1 200 OK\r\n\r\n" + body[1:], WARC_Payload_Digest=sha1, **http))
+    trained = zstandard.train_dictionary(2048, records)
+    packed = zstandard.ZstdCompressor().compress(trained.as_bytes())
+    compressor = zstandard.ZstdCompressor(dict_data=trained, write_content_size=False)
+    for frame in (packed, trained.as_bytes()):
+        archive = struct.pack("<II", warc.DICTIONARY_MAGIC, len(frame)) + frame + b"".join(map(compressor.compress, records))
+        info, *pages, revisit, wrong = warc.parse_archive(archive)
+        assert (info["key"], info["record_type"], info["payload"]) == ("urn:uuid:0", "warcinfo", b"software: x\r\n")
+        assert len(pages) == 79 and all(
+            (r["payload"], r["payload_bytes"], r["payload_digest"], r["problem"]) == (body, len(body), hashlib.sha256(body).hexdigest(), None)
+            for r in pages
+        )
+        assert (revisit["refers_to"], revisit["payload_digest"], revisit["payload"]) == ("urn:uuid:1", sha1, None)
+        assert "not the one described" in wrong["problem"]
+
+
 def test_licenses(spark):
     notice = licenses.NOTICES
     rows = [
