@@ -1,8 +1,8 @@
 """Benchmark passages inside training documents, found with suffix arrays.
 
 The words of each shard of training text are sorted as suffixes. Every suffix
-of every benchmark item is looked up in them by binary search, and each place
-found is extended to the longest verbatim match.
+of every benchmark item is looked up in them by binary search. Places that
+overlap or touch are joined, which gives the longest verbatim matches.
 """
 
 from __future__ import annotations
@@ -54,9 +54,13 @@ def _items(column: pa.Array, window: int) -> Items:
 
 
 def _matches(codes: np.ndarray, bounds: np.ndarray, text_of: np.ndarray, items: Items) -> tuple[np.ndarray, ...]:
-    """Maximal matches: start in the texts, start in the items, length."""
-    ends = bounds[1:][text_of]
-    shard = SuffixArray(codes, ends, int(items.needed.max(initial=1)))
+    """Where item windows occur: start in the texts, length, number of the window; then numbers and their items.
+
+    Windows of the same words have one number and one range in the suffix array.
+    Ranges of windows of one length don't overlap, so there are at most as many places
+    as the texts have words, for each length.
+    """
+    shard = SuffixArray(codes, bounds[1:][text_of], int(items.needed.max(initial=1)))
     low, high = np.zeros(len(items.starts), dtype=np.int64), np.full(len(items.starts), len(codes))
     active = np.arange(len(items.starts))
     for at in range(int(items.needed.max(initial=0))):
@@ -64,22 +68,12 @@ def _matches(codes: np.ndarray, bounds: np.ndarray, text_of: np.ndarray, items:
         wanted = items.symbols[items.starts[active] + at]
         low[active], high[active] = shard.narrow(low[active], high[active], at, wanted)
 
-    found = high - low
-    here = shard.order[ta.ragged_index(low, found)]
-    there, length = np.repeat(items.starts, found), np.repeat(items.needed, found)
-    # A match that can be extended to the left is part of the one that starts a word earlier.
-    first_here = here == bounds[text_of[here]]
-    first_there = (there == 0) | (items.item_of[there - 1] != items.item_of[there])
-    maximal = first_here | first_there | (codes[here - 1] != items.symbols[there - 1])
-    here, there, length = here[maximal], there[maximal], length[maximal]
-    growing = np.arange(len(here))
-    while len(growing):
-        a, b = here[growing] + length[growing], there[growing] + length[growing]
-        inside = (a < ends[here[growing]]) & (b < items.ends[there[growing]])
-        growing, a, b = growing[inside], a[inside], b[inside]
-        growing = growing[codes[a] == items.symbols[b]]
-        length[growing] += 1
-    return here, there, length
+    occurs = np.flatnonzero(high > low)
+    windows, number = np.unique(np.stack([low, high - low, items.needed])[:, occurs], axis=1, return_inverse=True)
+    first, places, length = windows
+    here = shard.order[ta.ragged_index(first, places)]
+    owners = np.unique(np.stack([number.ravel(), items.item_of[items.starts[occurs]]]), axis=1)
+    return here, np.repeat(length, places), np.repeat(np.arange(len(places)), places), *owners
 
 
 def _search(column: pa.Array, ids: list, items: Items) -> Iterator[list]:
@@ -87,7 +81,7 @@ def _search(column: pa.Array, ids: list, items: Items) -> Iterator[list]:
     for texts in ta.slices(column):
         words, codes = _words(texts)
         text_of = words.text_of
-        here, there, length = _matches(codes, words.bounds, text_of, items)
+        here, length, window, numbers, item = _matches(codes, words.bounds, text_of, items)
         hit = ta.covered(here, here + length, len(codes))
         filled = words.counts > 0
         begins, stops = hit.copy(), hit.copy()
@@ -97,7 +91,12 @@ def _search(column: pa.Array, ids: list, items: Items) -> Iterator[list]:
         stops[words.bounds[1:][filled] - 1] = hit[words.bounds[1:][filled] - 1]
         starts, stops = np.flatnonzero(begins), np.flatnonzero(stops) + 1
         spans = np.searchsorted(starts, words.bounds)
-        pairs = np.unique(np.stack([text_of[here], items.item_of[there]]), axis=1)
+        # Each window in a text once, then all items that have it.
+        count = max(int(numbers.max(initial=0)) + 1, 1)
+        text, window = np.divmod(np.unique(text_of[here] * count + window), count)
+        owned = np.searchsorted(numbers, np.arange(count + 1))
+        shares = np.diff(owned)[window]
+        pairs = np.unique(np.stack([np.repeat(text, shares), item[ta.ragged_index(owned[window], shares)]]), axis=1)
         owned = np.searchsorted(pairs[0], np.arange(len(texts) + 1))
         for i, n_words in enumerate(words.counts.tolist()):
             base, own = words.bounds[i], slice(spans[i], spans[i + 1])
