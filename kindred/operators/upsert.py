@@ -47,14 +47,19 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     return path
 
 
-def read_keyed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """The table that :func:`merge_into` keeps at ``path``; no rows before its first load."""
+def _existing(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
     try:
         return spark.read.schema(T.StructType([*schema.fields, T.StructField(PART, T.IntegerType())])).parquet(path)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        return spark.createDataFrame([], schema).withColumn(PART, F.lit(0))
+        return None
+
+
+def read_keyed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The table that :func:`merge_into` keeps at ``path``; no rows before its first load."""
+    found = _existing(spark, path, schema)
+    return spark.createDataFrame([], schema).withColumn(PART, F.lit(0)) if found is None else found
 
 
 def merge_into(new: DataFrame, path: str, keys: list[str], removed: DataFrame | None = None,
@@ -68,13 +73,16 @@ def merge_into(new: DataFrame, path: str, keys: list[str], removed: DataFrame |
     """
     spark = new.sparkSession
     part = F.pmod(F.xxhash64(*keys), F.lit(partitions)).cast("int").alias(PART)
+    old = _existing(spark, path, new.schema)
+    if old is None:
+        write_table(new.select("*", part).repartition(PART), path, [PART])
+        return
     rows = stored(new.select("*", part), "incoming")
     gone = rows.select(PART, *keys)
     if removed is not None:
         gone = stored(gone.unionByName(removed.select(part, *keys)), "replaced-keys")
     touched = [r[0] for r in gone.select(PART).distinct().collect()]  # at most ``partitions`` numbers
-    old = read_keyed(spark, path, new.schema).where(F.col(PART).isin(touched))
-    merged = stored(old.join(gone, [PART, *keys], "left_anti").unionByName(rows), "merged")
+    merged = stored(old.where(F.col(PART).isin(touched)).join(gone, [PART, *keys], "left_anti").unionByName(rows), "merged")
     write_table(merged.repartition(PART), path, [PART])
     # Spark leaves a partition alone when no row is written to it.
     for number in set(touched) - {r[0] for r in merged.select(PART).distinct().collect()}:
