@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from kindred.functions.time import utc_date
 from kindred.operators import posts as P
 from kindred.operators import quarantine as Q
-from kindred.operators.upsert import PART, greatest_per_key, merge_into
+from kindred.operators.upsert import PART, greatest_per_key, merge_into, read_keyed
 from kindred.session import work_dir
 from kindred.sources import tables
 from kindred.sources.schemas import RECORD_FIELDS
@@ -172,9 +172,9 @@ def load_post_info(raw: DataFrame, store: str) -> None:
 
 
 def post_info_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    store = work_dir(spark, "post-info")
-    load_post_info(tables.posts(spark, data_dir), store)
-    return spark.read.parquet(store).drop(PART)
+    store, dump = work_dir(spark, "post-info"), tables.posts(spark, data_dir)
+    load_post_info(dump, store)
+    return read_keyed(spark, store, post_info_rows(dump).schema).drop(PART)
 
 
 def post_store_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -182,7 +182,7 @@ def post_store_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     store = work_dir(spark, "post-store")
     for dump in (tables.posts(spark, data_dir), tables.next_posts(spark, data_dir)):
         load_post_info(dump, store)
-    return spark.read.parquet(store).drop(PART)
+    return read_keyed(spark, store, post_info_rows(dump).schema).drop(PART)
 
 
 def publish_feed(raw: DataFrame, target: str, fmt: str = "text", options: dict | None = None) -> None:
