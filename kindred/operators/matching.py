@@ -135,6 +135,13 @@ def with_names(scores: DataFrame, ids: DataFrame, key: str = "uid") -> DataFrame
     return scores.join(user, "user").join(other, "other").select(*[named.get(c, F.col(c)) for c in scores.columns])
 
 
+def with_ids(pairs: DataFrame, ids: DataFrame, key: str = "uid") -> DataFrame:
+    """``(user, other)`` as integer ids; pairs of users without an id are left out."""
+    user = ids.select(F.col(key).alias("user"), F.col("ix").alias("_user"))
+    other = ids.select(F.col(key).alias("other"), F.col("ix").alias("_other"))
+    return pairs.join(user, "user").join(other, "other").select(F.col("_user").alias("user"), F.col("_other").alias("other"))
+
+
 def ranked_matches(scores: DataFrame, k: int) -> DataFrame:
     """Each user's ``k`` best others by score descending, then other ascending."""
     w = Window.partitionBy("user").orderBy(F.col("score").desc(), F.col("other").asc())
@@ -207,8 +214,13 @@ def exact_scores(pairs: DataFrame, users: DataFrame, others: DataFrame) -> DataF
     return pairs.join(mine, "user").join(theirs, "other").select("user", "other", score.alias("score"))
 
 
+def _allowed(pairs: DataFrame, barred: DataFrame | None) -> DataFrame:
+    """``pairs`` without those in ``barred``, both with ``user`` and ``other``."""
+    return pairs if barred is None else pairs.join(barred, ["user", "other"], "left_anti")
+
+
 def likely_matches(asked: DataFrame, users: DataFrame, ranks: DataFrame, candidates: int,
-                   rare_holders: int = RARE_HOLDERS) -> DataFrame:
+                   rare_holders: int = RARE_HOLDERS, barred: DataFrame | None = None) -> DataFrame:
     """``(user, other, score)``: the ``candidates`` users that share the most rare words with each of ``asked``.
 
     A rare word has at most ``rare_holders`` users, so the number of pairs grows
@@ -223,11 +235,12 @@ def likely_matches(asked: DataFrame, users: DataFrame, ranks: DataFrame, candida
     blocks = _ranked_blocks(ranks.where(F.col("holders") <= rare_holders), DEFAULT_BLOCK)
     prepared = posting_blocks(rare(users, "uid"), blocks=blocks)
     pairs = _pairs_from(rare(asked, "user"), *prepared, F.col("user")).where(F.col("user") != F.col("other"))
-    scores = pairs.groupBy("user", "other").agg(F.count(F.lit(1)).alias("score"))
+    scores = _allowed(pairs.groupBy("user", "other").agg(F.count(F.lit(1)).alias("score")), barred)
     return exact_scores(ranked_matches(scores, candidates).select("user", "other"), asked, users)
 
 
-def matches_from(asked: DataFrame, users: DataFrame, ranks: DataFrame, block_size: int = DEFAULT_BLOCK) -> DataFrame:
+def matches_from(asked: DataFrame, users: DataFrame, ranks: DataFrame, block_size: int = DEFAULT_BLOCK,
+                 barred: DataFrame | None = None) -> DataFrame:
     """``(user, other, score)``: every pair that scores at least ``least`` for ``asked`` users ``(uid, words, least)``.
 
     The others are those in ``users``. Who shares ``least`` of a user's ``n`` words has one of any ``n - least + 1`` of
@@ -247,33 +260,37 @@ def matches_from(asked: DataFrame, users: DataFrame, ranks: DataFrame, block_siz
     pairs = _pairs_from(chosen, blocks, postings, F.col("user.id"))
     pairs = pairs.select(F.col("user.id").alias("user"), F.col("user.needed").alias("needed"), "other")
     met = pairs.where(F.col("user") != F.col("other")).groupBy("user", "needed", "other").agg(F.count(F.lit(1)).alias("met"))
-    return exact_scores(met.where(F.col("met") >= F.col("needed")).select("user", "other"), asked, users)
+    close = met.where(F.col("met") >= F.col("needed")).select("user", "other")
+    return exact_scores(_allowed(close, barred), asked, users)
 
 
 def nearest_of(asked: DataFrame, users: DataFrame, ranks: DataFrame, k: int, rare_holders: int = RARE_HOLDERS,
-               block_size: int = DEFAULT_BLOCK) -> DataFrame:
+               block_size: int = DEFAULT_BLOCK, barred: DataFrame | None = None) -> DataFrame:
     """``(user, other, score, rank)``: the ``k`` best others of each of the ``asked`` :func:`vocabularies`, exactly.
 
     The users with whom someone shares the most rare words are scored first.
     The ``k``-th best of them sets a lower bound, and :func:`matches_from` finds
-    everyone who reaches it.
+    everyone who reaches it. Pairs ``(user, other)`` in ``barred`` are never matched.
     """
-    likely = ranked_matches(likely_matches(asked, users, ranks, k * FIRST_CANDIDATES, rare_holders), k)
+    likely = ranked_matches(likely_matches(asked, users, ranks, k * FIRST_CANDIDATES, rare_holders, barred), k)
     bounds = likely.where(F.col("rank") == k).select(F.col("user").alias("uid"), F.col("score").alias("least"))
     bounded = asked.join(bounds, "uid", "left").withColumn("least", F.coalesce("least", F.lit(0)))
-    return ranked_matches(matches_from(bounded, users, ranks, block_size), k)
+    return ranked_matches(matches_from(bounded, users, ranks, block_size, barred), k)
 
 
 def nearest_users(edges: DataFrame, k: int, key: str = "uid", rare_holders: int = RARE_HOLDERS,
-                  block_size: int = DEFAULT_BLOCK) -> DataFrame:
+                  block_size: int = DEFAULT_BLOCK, barred: DataFrame | None = None) -> DataFrame:
     """``(user, rank, other, score)``: each user's ``k`` best others, exactly, without forming all pairs.
 
     Pairs are counted on 64-bit ids in string order, which aggregate faster than
-    strings and break ties in the same way. See :func:`nearest_of`.
+    strings and break ties in the same way. ``barred`` has pairs ``(user, other)`` that
+    must not be matched. See :func:`nearest_of`.
     """
     ids = ordered_ids(edges, key)
     users, ranks = vocabularies(edges, ids, key)
-    best = nearest_of(users, users, ranks, k, rare_holders, block_size)
+    if barred is not None:
+        barred = stored(with_ids(barred, ids, key), "barred-pairs")
+    best = nearest_of(users, users, ranks, k, rare_holders, block_size, barred)
     return with_names(best.select("user", F.col("rank").cast("int"), "other", "score"), ids, key)
 
 

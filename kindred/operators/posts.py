@@ -74,6 +74,20 @@ def grid_cell(value: Column, size: int, upper: float) -> Column:
     return F.when(value == F.lit(upper), F.lit(int(upper) - size)).otherwise(cell)
 
 
+def users_in_touch(raw: DataFrame) -> DataFrame:
+    """``(user, other)``, both ways round: one of them has mentioned or replied to a name that the other has posted under.
+
+    Posts in all languages count. A name that several users have had stands for each of them.
+    """
+    posts = raw.where("user.id_str IS NOT NULL")
+    uid = F.col("user.id_str")
+    names = posts.select(uid.alias("other"), F.col("user.screen_name").alias("name")).where("name IS NOT NULL").distinct()
+    mentioned = F.coalesce(F.col("entities.user_mentions.screen_name"), F.array().cast("array<string>"))
+    named = posts.select(uid.alias("user"), F.explode(F.concat(mentioned, F.array("in_reply_to_screen_name"))).alias("name"))
+    pairs = named.where("name IS NOT NULL").distinct().join(names, "name").select("user", "other").where("user <> other")
+    return pairs.union(pairs.select("other", "user")).distinct()
+
+
 def feed_messages(raw: DataFrame, record_fields: list[str]) -> DataFrame:
     """One unkeyed JSON message per post that has text."""
     return raw.where(F.col("text").isNotNull()).select(

@@ -16,8 +16,9 @@ from kindred.operators import matching as M
 from kindred.operators.upsert import write_table
 from kindred.plans.archive import land_archive, landed_view, read_landed
 from kindred.plans.posts import publish_feed, sent_messages
+from kindred.plans.vocab_file import existing_inverted, vocab_text_scan
 from kindred.plans.vocabulary import edges, stop_words
-from kindred.session import work_dir
+from kindred.session import stored, work_dir
 from kindred.sources import tables
 from kindred.sources.schemas import ARCHIVE_FILE_SCHEMA, MESSAGE_SCHEMA, RAW_POST_SCHEMA
 from kindred.streaming import jobs as J
@@ -147,6 +148,14 @@ def stream_realtime_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.where(F.col("other").isNotNull()).select("user", "other", F.col("score").cast("bigint"))
 
 
+def stream_active_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live users matched with others who post on the same day, by yesterday's stored vocabularies."""
+    out = work_dir(spark, "active-matches")
+    vocab = stored(existing_inverted(vocab_text_scan(spark, data_dir)), "stored-vocabularies")
+    J.start_active_matches(_message_stream(spark, data_dir), vocab, out, f"{out}/checkpoint", interval=None).awaitTermination()
+    return J.current_rows(spark, f"{out}/matches", ["day", "user"], J.ACTIVE_MATCH_SCHEMA)
+
+
 def archive_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land archive files as they arrive; each file is processed exactly once across restarts."""
     out = work_dir(spark, "archive-stream")

@@ -4,7 +4,7 @@ Streaming results are final results after all messages, so each is stated
 as a batch query over the whole message table.
 """
 
-from kindred.plans.vocabulary_sql import USER_WORD_EDGES_SQL, token_list_sql
+from kindred.plans.vocabulary_sql import USER_WORD_EDGES_SQL, VOCAB_CTE, token_list_sql
 
 _MESSAGE_CTES = r"""
 msgs AS (
@@ -130,3 +130,12 @@ STREAM_USER_VOCAB_SQL = _with(
     "SELECT uid, word, tf FROM counts\n"
     "QUALIFY row_number() OVER (PARTITION BY uid ORDER BY tf DESC, word) <= 100"
 )
+
+STREAM_ACTIVE_MATCHES_SQL = "WITH " + VOCAB_CTE.strip() + ",\n" + _MESSAGE_CTES.strip() + """,
+active AS (SELECT DISTINCT DATE '1970-01-01' + CAST(ts // 86400000 AS INTEGER) AS day, "user" FROM valid),
+words AS (SELECT day, "user", word FROM active JOIN old_pairs USING ("user"))
+SELECT a.day, a."user", b."user" AS other, count(*) AS score
+FROM words a JOIN words b ON a.day = b.day AND a.word = b.word AND a."user" <> b."user"
+GROUP BY a.day, a."user", b."user"
+QUALIFY row_number() OVER (PARTITION BY a.day, a."user" ORDER BY count(*) DESC, b."user") = 1
+"""

@@ -3,8 +3,8 @@
 from kindred.plans.posts_sql import POST_MS_SQL, POST_STORE_MERGE_SQL
 from kindred.plans.vocabulary_sql import BEST_MATCH_PER_USER_SQL, USER_VOCAB_UPSERT_SQL, VOCAB_CTE, WEIGHTED_TERM_COUNTS_SQL, token_list_sql
 
-DAILY_INDEX_BACKFILL_SQL = f"""
-WITH stops AS (SELECT list(term) AS words FROM stop_terms WHERE term IS NOT NULL),
+# Terms counted for each author and UTC day.
+_DAILY_COUNTS = f"""WITH stops AS (SELECT list(term) AS words FROM stop_terms WHERE term IS NOT NULL),
 eng AS (
   SELECT {POST_MS_SQL} // 86400000 AS day, "user".id_str AS uid, "user".description AS udesc, text
   FROM posts WHERE lang = 'en' AND text IS NOT NULL AND "user".id_str IS NOT NULL),
@@ -12,6 +12,10 @@ terms AS (SELECT day, uid, unnest({token_list_sql("udesc", "text", "s.words")})
 counts AS (
   SELECT day, uid, word, count(*) AS tf FROM terms
   WHERE NOT starts_with(word, 'tco') AND length(word) >= 2 GROUP BY day, uid, word),
+"""
+
+DAILY_INDEX_BACKFILL_SQL = f"""
+{_DAILY_COUNTS.strip()}
 edges AS (SELECT * FROM counts QUALIFY row_number() OVER (PARTITION BY day, uid ORDER BY tf DESC, word) <= 100),
 by_user AS (SELECT * FROM edges QUALIFY day = max(day) OVER (PARTITION BY uid)),
 by_word AS (SELECT * FROM edges QUALIFY day = max(day) OVER (PARTITION BY word))
@@ -19,6 +23,14 @@ SELECT 'user_vocab' AS store, uid AS name, string_agg(word, '|' ORDER BY word) A
 UNION ALL SELECT 'vocab_user', word, string_agg(uid, '|' ORDER BY uid) FROM by_word GROUP BY word
 """
 
+VOCAB_HISTORY_SQL = f"""
+{_DAILY_COUNTS.strip()}
+days AS (SELECT DISTINCT uid, day FROM eng WHERE day IS NOT NULL),
+so_far AS (SELECT d.uid, d.day, word, sum(tf) AS tf FROM days d JOIN counts c ON c.uid = d.uid AND c.day <= d.day GROUP BY ALL),
+top AS (SELECT * FROM so_far QUALIFY row_number() OVER (PARTITION BY uid, day ORDER BY tf DESC, word) <= 100)
+SELECT uid, DATE '1970-01-01' + CAST(day AS INTEGER) AS day, string_agg(word, '|' ORDER BY word) AS words FROM top GROUP BY uid, day
+"""
+
 STORED_INDEX_REQUESTS_SQL = f"""
 WITH {VOCAB_CTE.strip()},
 requests AS (

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from kindred.operators import vocab as V
 from kindred.operators.upsert import upsert
 from kindred.plans.vocabulary import screen_name_edges
-from kindred.session import work_dir
+from kindred.session import stored, work_dir
 from kindred.sources import tables
 from kindred.sources.schemas import TYPED_AUTHOR, TYPED_POST_SCHEMA
 from kindred.sources.vocab_text import parse_vocab_lines, word_pieces
@@ -133,3 +133,19 @@ def consistent_index_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     today = screen_name_edges(spark, data_dir).select(F.col("uid").alias("user"), "word")
     merged = upsert(old_pairs, today, ["user"])
     return _write_new(spark, V.inverted_index(merged, key="user"), "inverted-refresh")
+
+
+def stored_index_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """User-word pairs that only one of the two stored indexes holds after the daily upserts: ``(user, word, held_by)``.
+
+    Replacing a word's whole user list drops users who keep the word in their own
+    row, and replacing a user's row leaves them in the lists of words that they no longer have.
+    """
+    vocab = vocab_text_scan(spark, data_dir)
+    today = stored(screen_name_edges(spark, data_dir).select(F.col("uid").alias("user"), "word"), "name-edges")
+    merged = upsert(existing_forward(vocab), V.forward_index(today, key="user"), ["user"])
+    by_user = merged.select("user", F.explode(word_pieces()).alias("word")).distinct()
+    by_word = upsert(existing_inverted(vocab), today, ["word"])
+    held = by_user.withColumn("held_by", F.lit("user_vocab")).unionByName(by_word.withColumn("held_by", F.lit("vocab_user")))
+    pairs = held.groupBy("user", "word").agg(F.count(F.lit(1)).alias("n"), F.max("held_by").alias("held_by"))
+    return pairs.where("n = 1").select("user", "word", "held_by")

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kindred.functions import text as T
+from kindred.operators import history as H
 from kindred.operators import posts as P
 from kindred.operators import vocab as V
 from kindred.operators.upsert import merge_into
@@ -106,6 +107,11 @@ def inverted_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return V.inverted_index(edges(spark, data_dir))
 
 
+def vocab_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's vocabulary at the end of every day they posted on: ``(uid, day, words)``."""
+    return H.vocab_history(english(spark, data_dir), stop_words(spark, data_dir), TOP_K)
+
+
 def index_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first twenty forward-index rows in user order (a top-k, so the limit is the feature)."""
     first = forward_index(spark, data_dir).orderBy("user").limit(PREVIEW_ROWS)

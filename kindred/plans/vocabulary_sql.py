@@ -274,3 +274,23 @@ CONSISTENT_INDEX_REFRESH_SQL = _with_vocab(
          SELECT "user", word FROM old_pairs WHERE "user" NOT IN (SELECT "user" FROM name_edges))
        SELECT word, string_agg("user", '|' ORDER BY "user") AS users FROM merged GROUP BY word"""
 )
+
+STORED_INDEX_AUDIT_SQL = f"""
+WITH by_user AS (
+  SELECT DISTINCT "user", unnest(list_filter(string_split(words, '|'), lambda w: w <> '')) AS word FROM ({USER_VOCAB_UPSERT_SQL})),
+by_word AS ({_with_vocab("""SELECT "user", word FROM name_edges
+  UNION ALL SELECT "user", word FROM old_pairs WHERE word NOT IN (SELECT word FROM name_edges)""")})
+SELECT *, 'user_vocab' AS held_by FROM (SELECT "user", word FROM by_user EXCEPT SELECT "user", word FROM by_word)
+UNION ALL SELECT *, 'vocab_user' FROM (SELECT "user", word FROM by_word EXCEPT SELECT "user", word FROM by_user)
+"""
+
+NEW_CONTACT_MATCHES_SQL = f"""
+WITH names AS (SELECT DISTINCT "user".id_str AS uid, "user".screen_name AS name FROM posts),
+named AS (
+  SELECT "user".id_str AS uid, in_reply_to_screen_name AS name FROM posts
+  UNION SELECT uid, m.screen_name FROM (SELECT "user".id_str AS uid, unnest(entities.user_mentions) AS m FROM posts)),
+touch AS (SELECT a.uid AS a, b.uid AS b FROM named a JOIN names b ON a.name = b.name)
+SELECT "user", other, score FROM ({OVERLAP_SCORES_SQL}) s
+WHERE NOT EXISTS (FROM touch WHERE a = s."user" AND b = s.other) AND NOT EXISTS (FROM touch WHERE b = s."user" AND a = s.other)
+QUALIFY row_number() OVER (PARTITION BY "user" ORDER BY score DESC, other) = 1
+"""

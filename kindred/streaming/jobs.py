@@ -18,15 +18,16 @@ from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as ST
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
 
 from kindred.functions import text as T
-from kindred.functions.time import utc_hour
+from kindred.functions.time import utc_date, utc_hour
 from kindred.operators import matching as M
 from kindred.operators import vocab as V
+from kindred.session import stored
 from kindred.sources.schemas import MESSAGE_SCHEMA
 from kindred.streaming import messages as MS
 
@@ -97,14 +98,20 @@ def start_upserts(changed: DataFrame, path: str, checkpoint: str, interval: str
     return _start_with_provider(_trigger(writer, interval), changed.sparkSession, state_store)
 
 
-def current_rows(spark: SparkSession, path: str, keys: list[str], schema: ST.StructType) -> DataFrame:
-    """One row per key: the one that the latest micro-batch wrote. ``schema`` is that of the written rows."""
+def current_rows(spark: SparkSession, path: str, keys: list[str], schema: ST.StructType,
+                 before: int | None = None) -> DataFrame:
+    """One row per key: the one that the latest micro-batch wrote, or the latest one ``before`` a given batch.
+
+    ``schema`` is that of the written rows.
+    """
     try:
         written = spark.read.schema(ST.StructType([*schema.fields, ST.StructField("batch", ST.LongType())])).parquet(path)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         return spark.createDataFrame([], schema)  # no message has arrived yet
+    if before is not None:
+        written = written.where(F.col("batch") < before)
     values = [c for c in schema.fieldNames() if c not in keys]
     latest = written.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch").alias("row"))
     return latest.select(*keys, "row.*")
@@ -202,6 +209,47 @@ def match_latest_posts(latest: DataFrame, edges: DataFrame, stop_words: list[str
     return latest.select("user").join(best, "user", "left")
 
 
+def active_users(messages: DataFrame) -> DataFrame:
+    """``(day, user)`` once for every UTC date that a user's valid messages were written on."""
+    active = MS.valid_messages(messages).select(utc_date(F.col("timestamp")).alias("day"), "user")
+    return active.where("day IS NOT NULL").dropDuplicates(["day", "user"])
+
+
+ACTIVE_MATCH_SCHEMA = ST.StructType().add("day", "date").add("user", "string").add("other", "string").add("score", "long")
+
+
+def start_active_matches(messages: DataFrame, vocab: DataFrame, path: str, checkpoint: str,
+                         interval: str | None = DEFAULT_INTERVAL) -> StreamingQuery:
+    """Match users who are active on the same day by their stored ``vocab`` rows ``(user, word)``.
+
+    Read the result with ``current_rows(spark, f"{path}/matches", ["day", "user"], ACTIVE_MATCH_SCHEMA)``.
+    A micro-batch only looks at the days on which it brings new users, and there compares
+    known users with the new ones alone. It reads only what earlier batches wrote,
+    so one that is repeated gives the same rows.
+    """
+
+    def on_day(name: str) -> Column:
+        return F.struct("day", F.col(name).alias("name"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        batch.write.mode("overwrite").parquet(f"{path}/active/batch={batch_id}")
+        schema = ST.StructType([*batch.schema.fields, ST.StructField("batch", ST.LongType())])
+        active = spark.read.schema(schema).parquet(f"{path}/active").where(F.col("batch") <= batch_id)
+        new = active.where(F.col("batch") == batch_id)
+        days = new.select("day").distinct()
+        words = active.join(days, "day", "left_semi").join(vocab, "user").select(on_day("user").alias("uid"), on_day("word").alias("word"))
+        known = current_rows(spark, f"{path}/matches", ["day", "user"], ACTIVE_MATCH_SCHEMA, before=batch_id)
+        known = known.join(days, "day", "left_semi").select(on_day("user").alias("user"), on_day("other").alias("other"), "score")
+        best = M.updated_matches(known, stored(words, "active-vocabularies"), new.select(on_day("user").alias("uid")))
+        changed = best.join(known, best.columns, "left_anti")
+        rows = changed.select("user.day", F.col("user.name").alias("user"), F.col("other.name").alias("other"), "score")
+        rows.write.mode("overwrite").parquet(f"{path}/matches/batch={batch_id}")
+
+    writer = active_users(messages).writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(write)
+    return _start_with_provider(_trigger(writer, interval), messages.sparkSession, ROCKSDB_PROVIDER)
+
+
 def start_publish(posts: DataFrame, target: str, checkpoint: str, fmt: str = "text",
                   options: dict | None = None, interval: str | None = DEFAULT_INTERVAL) -> StreamingQuery:
     """Publish every streamed post that has text as one unkeyed JSON message.
