@@ -115,6 +115,15 @@ def overlap_with(chosen: DataFrame, edges: DataFrame, key: str = "uid",
     return pairs.groupBy("user", "other").agg(F.count(F.lit(1)).alias("score"))
 
 
+def overlaps_of(edges: DataFrame, chosen: DataFrame, key: str = "uid") -> DataFrame:
+    """The rows of :func:`overlap_scores` in which one of the ``chosen`` users takes part, on either side."""
+    chosen = chosen.select(key).distinct()
+    theirs = edges.join(chosen, key, "left_semi").select(F.col(key).alias("user"), "word")
+    scores = stored(overlap_with(theirs, edges, key), "chosen-overlaps")
+    turned = scores.select(F.col("other").alias("user"), F.col("user").alias("other"), "score")
+    return scores.unionByName(turned.join(chosen.withColumnRenamed(key, "user"), "user", "left_anti"))
+
+
 def ordered_ids(edges: DataFrame, key: str = "uid") -> DataFrame:
     """``(key, ix)``: a 64-bit id per user that increases with the key's string order.
 

@@ -1,7 +1,9 @@
 """Reference SQL (DuckDB dialect) for the jobs in ``kindred.plans.stores`` and what else works on several tables."""
 
 from kindred.plans.posts_sql import POST_MS_SQL, POST_STORE_MERGE_SQL
-from kindred.plans.vocabulary_sql import BEST_MATCH_PER_USER_SQL, USER_VOCAB_UPSERT_SQL, VOCAB_CTE, WEIGHTED_TERM_COUNTS_SQL, token_list_sql
+from kindred.plans.vocabulary_sql import (
+    BEST_MATCH_PER_USER_SQL, OVERLAP_SCORES_SQL, USER_VOCAB_UPSERT_SQL, VOCAB_CTE, WEIGHTED_TERM_COUNTS_SQL, token_list_sql,
+)
 
 # Terms counted for each author and UTC day.
 _DAILY_COUNTS = f"""WITH stops AS (SELECT list(term) AS words FROM stop_terms WHERE term IS NOT NULL),
@@ -82,11 +84,14 @@ SELECT * FROM scores QUALIFY row_number() OVER (PARTITION BY "user" ORDER BY sco
 """
 
 # The merged post store in the shape of the raw dump.
-DAILY_MATCH_UPDATE_SQL = f"""
+_BOTH_DAYS = f"""
 WITH posts AS (
   SELECT 'en' AS lang, tid AS id_str, tweet AS text,
          {{'id_str': uid, 'screen_name': uname, 'description': udesc}} AS "user"
   FROM ({POST_STORE_MERGE_SQL})
 )
-SELECT * FROM ({BEST_MATCH_PER_USER_SQL})
 """
+
+DAILY_MATCH_UPDATE_SQL = f"{_BOTH_DAYS}SELECT * FROM ({BEST_MATCH_PER_USER_SQL})"
+
+DAILY_OVERLAP_UPDATE_SQL = f"{_BOTH_DAYS}SELECT * FROM ({OVERLAP_SCORES_SQL})"

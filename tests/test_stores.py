@@ -1,18 +1,23 @@
 """Stored tables over several days and sources."""
 
+import datetime
 import json
 import os
 import random
+from collections import Counter
 
 from pyspark.sql import functions as F
 
 from kindred.operators import matching as M
+from kindred.operators.history import vocab_history
+from kindred.operators.lookup import look_up, write_sorted
 from kindred.operators.upsert import merge_into
 from kindred.plans import stores, vocabulary
 from kindred.sources.schemas import RAW_POST_SCHEMA
 from kindred.sources.vocab_text import read_vocab_file
 
 DAY = 86_400_000
+EPOCH = datetime.date(1970, 1, 1).toordinal()
 
 
 def make_posts(spark, rows):
@@ -81,6 +86,32 @@ def test_daily_loads_equal_a_full_build(spark, scratch_dir):
         assert {tuple(r) for r in got} == want and len(got) == len(want)
 
 
+def test_overlaps_kept_up_to_date_equal_a_rebuild(spark, scratch_dir):
+    days = [
+        {"a": "pqr", "b": "pq", "c": "rs", "d": "t"}, {"a": "rs", "e": "pt"}, {"b": "", "c": "", "d": "s"}, {"d": "s"},
+    ]
+    words = {}
+    for changed in days:
+        words |= changed
+        edges = spark.createDataFrame([(uid, w) for uid, held in words.items() for w in held], "uid string, word string")
+        stores.update_overlaps(edges, spark.createDataFrame([(u,) for u in changed], "uid string"), f"{scratch_dir}/overlaps")
+        got = [tuple(r) for r in spark.read.parquet(f"{scratch_dir}/overlaps").select("user", "other", "score").collect()]
+        want = {(a, b, len(set(words[a]) & set(words[b]))) for a in words for b in words if a != b and set(words[a]) & set(words[b])}
+        assert set(got) == want and len(got) == len(want)
+
+
+def test_a_lookup_reads_a_small_part_of_an_index(spark, scratch_dir):
+    rows = spark.range(200_000).select(F.sha2(F.col("id").cast("string"), 256).alias("word"), F.sha2(F.hex("id"), 512).alias("users"))
+    index = write_sorted(rows, f"{scratch_dir}/index", "word", row_group_bytes=1 << 20)
+    names = rows.where("users < '0001' ").limit(9).select("word").union(spark.createDataFrame([("absent",), (None,)], "word string"))
+    found = look_up(index, "word", names)
+    assert {r.word for r in found.collect()} == {r.word for r in names.collect()} - {"absent", None}
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 0 < scan.metrics().apply("numOutputRows").value() < 100_000
+    many = rows.limit(150).select("word")
+    assert look_up(index, "word", many).count() == 150
+
+
 def test_each_post_counts_once_over_all_sources(spark):
     posts = make_posts(spark, ROWS[:2] + ROWS[:1])
     values = [{"id": 1, "lang": "en", "text": "zebras"}, {"id": 9, "text": "late"}, {"limit": {"track": 1}}]
@@ -112,3 +143,16 @@ def test_purge_leaves_no_deleted_post(spark, scratch_dir):
     assert got == {(1, 2, 1), (77, 0, 0)}
     assert {r.id for r in spark.read.parquet(f"{scratch_dir}/posts").collect()} == {2, 3}
     assert spark.read.parquet(f"{scratch_dir}/messages").count() == 4
+
+
+def test_history_is_the_vocabulary_of_all_posts_so_far(spark):
+    rng = random.Random(7)
+    rows = [(i, 1 + i // 4, "ab"[rng.random() < 0.2], " ".join(f"w{int(12 * rng.random() ** 2)}a" for _ in range(3))) for i in range(50)]
+    rows += [(98, 1, "c", "x"), (99, 3, "c", "late"), (100, 5, "c", "x")]
+    got = {(r.uid, r.day.toordinal() - EPOCH): r.words for r in vocab_history(make_posts(spark, rows), [], k=3).collect()}
+    want = {}
+    for day, uid in {row[1:3] for row in rows}:
+        counts = Counter(w for _, d, u, text in rows if u == uid and d <= day for w in text.split() if len(w) > 1)
+        if counts:
+            want[uid, day] = "|".join(sorted(sorted(counts, key=lambda w: (-counts[w], w))[:3]))
+    assert got == want and ("c", 1) not in got and got["c", 5] == "late"

@@ -194,3 +194,28 @@ def test_continuous_feed_holds_both_days_once(spark, sf001):
     both = [d(spark, sf001).where("text IS NOT NULL").select("id").collect() for d in (tables.posts, tables.next_posts)]
     assert sorted(repr(r.id) for r in sent) == sorted(repr(r.id) for day in both for r in day)
     assert first <= {r.value for r in sent}
+
+
+def test_active_users_are_matched_over_batches_and_a_restart(spark, scratch_dir):
+    day = 86_400_000
+    held = {"ann": "pqr", "bob": "pq", "cat": "pqr", "dan": "r", "eve": "z"}
+    vocab = spark.createDataFrame([(u, w) for u, words in held.items() for w in words], "user string, word string")
+    batches = [[("ann", 1), ("bob", 1), ("eve", 1)], [("dan", 2), ("cat", 1), ("bob", 1), ("new", 1)], [("ann", 2), ("cat", 2)]]
+    src, out = os.path.join(scratch_dir, "src"), os.path.join(scratch_dir, "out")
+    seen = set()
+    # The first two batches arrive together; the last one after a stop.
+    for number, batch in enumerate(batches):
+        rows = [("feed", 0, 10 * number + i, None, _msg(u, "en", str(d * day + i), "hi")) for i, (u, d) in enumerate(batch)]
+        spark.createDataFrame(rows, MESSAGE_SCHEMA).coalesce(1).write.parquet(f"{src}/b{number}")
+        seen |= set(batch)
+        if number == 0:
+            continue
+        J.start_active_matches(_stream(spark, src), vocab, out, f"{out}/checkpoint", interval=None).awaitTermination()
+        table = J.current_rows(spark, f"{out}/matches", ["day", "user"], J.ACTIVE_MATCH_SCHEMA)
+        want = {}
+        for user, d in seen:
+            scores = [(-len(set(held.get(user, "")) & set(held.get(o, ""))), o) for o, e in seen if e == d and o != user]
+            if scores and min(scores)[0] < 0:
+                want[d, user] = (min(scores)[1], -min(scores)[0])
+        assert {(r.day.day - 1, r.user): (r.other, r.score) for r in table.collect()} == want
+    assert want[1, "ann"] == ("cat", 3) and want[2, "dan"] == ("ann", 1)
