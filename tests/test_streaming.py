@@ -3,7 +3,9 @@
 import json
 import os
 import uuid
+from types import SimpleNamespace
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from kindred.sources.schemas import MESSAGE_SCHEMA
@@ -132,6 +134,27 @@ def test_live_vocabulary_over_batches_and_restart_equals_batch_top_terms(spark,
         assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
 
 
+def test_live_vocabulary_uses_the_state_once_for_all_words_of_an_author():
+    class State:
+        value, calls = None, 0
+
+        def get(self):
+            self.calls += 1
+            return self.value
+
+        def update(self, value):
+            self.calls += 1
+            self.value = value
+
+    state = State()
+    top = J.TopWords(2)
+    top.init(SimpleNamespace(getValueState=lambda name, schema: state))
+    for words, want in ((["b", "a", "c", "b"], [["b", "a"], [2, 1]]), (["c", "c", "d"], [["c", "b"], [3, 2]])):
+        (rows,) = top.handleInputRows(("ann",), iter([pd.DataFrame({"word": words})]), None)
+        assert [rows["words"][0], rows["tfs"][0]] == want
+    assert state.calls == 4
+
+
 def test_publisher_neither_loses_nor_repeats_posts(spark, sf001, scratch_dir):
     from kindred.plans import posts as PP
     from kindred.sources.schemas import RAW_POST_SCHEMA
