@@ -48,6 +48,15 @@ def test_overlaps_of_chosen_users_have_both_directions(spark):
     assert got == sorted(tuple(r) for r in M.overlap_scores(edges).where(either).collect())
 
 
+def test_users_only_meet_others_of_their_part(spark):
+    rng = random.Random(8)
+    held = {u: (u % 3, rng.sample(range(12), 4)) for u in range(40)}
+    users = spark.createDataFrame([(u, part, words) for u, (part, words) in held.items()], "uid long, part int, words array<long>")
+    got = B.compared(M._as_asked(users), M._as_others(users), block_users=5).collect()
+    scores = {(a, b): len(set(held[a][1]) & set(held[b][1])) for a in held for b in held if a != b and held[a][0] == held[b][0]}
+    assert sorted(map(tuple, got)) == sorted((a, b, s) for (a, b), s in scores.items() if s)
+
+
 def test_small_files_share_a_micro_batch(spark):
     out = work_dir(spark, "small-files")
     spark.range(6).repartition(6).write.parquet(f"{out}/numbers.parquet")
