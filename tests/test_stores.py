@@ -8,6 +8,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from kindred.operators import history
 from kindred.operators import matching as M
 from kindred.operators.history import vocab_history
 from kindred.operators.lookup import look_up, write_sorted
@@ -156,3 +157,13 @@ def test_history_is_the_vocabulary_of_all_posts_so_far(spark):
         if counts:
             want[uid, day] = "|".join(sorted(sorted(counts, key=lambda w: (-counts[w], w))[:3]))
     assert got == want and ("c", 1) not in got and got["c", 5] == "late"
+
+
+def test_history_goes_through_all_days_of_a_span_at_once(spark, monkeypatch):
+    tables = []
+    monkeypatch.setattr(history, "stored", lambda df, purpose: tables.append(purpose) or df.localCheckpoint())
+    rows = [(i, 1 + i, "a", f"w{i * i % 11}a w{i % 5}a") for i in range(30)]
+    posts = make_posts(spark, rows)
+    whole = {tuple(r) for r in vocab_history(posts, [], k=3, span_days=64).collect()}
+    assert len(whole) == 30 and len(tables) == 2
+    assert {tuple(r) for r in vocab_history(posts, [], k=3, span_days=4).collect()} == whole
