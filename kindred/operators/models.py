@@ -2,7 +2,8 @@
 
 - Language guessing: character unigram-to-trigram counts, hashed into a
   fixed feature space, with multinomial naive Bayes. Training is one
-  aggregation pass over the labelled posts; prediction is a map.
+  aggregation pass over the labelled posts, which leaves one row of counts for
+  each language; prediction is a map.
 - Topic model: LDA over each user's vocabulary (the top-term edges, term
   counts as weights), hashed into a fixed feature space.
 - Interest clusters: k-means over L2-normalised TF-IDF vectors of the same
@@ -14,16 +15,27 @@ user's document grows with their activity.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
 from pyspark.ml.clustering import LDA, KMeans
-from pyspark.ml.feature import HashingTF, IDF, IndexToString, Normalizer, StringIndexer
+from pyspark.ml.feature import HashingTF, IDF, Normalizer, StringIndexerModel
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kindred.operators.grams import gram_features
+from kindred.session import stored
+
 LANGUAGES = ["en", "es", "fr", "de", "ja"]
 HASH_FEATURES = 1 << 18
+# A feature that every text has once more, so languages with short texts aren't at a disadvantage.
+WHOLE_TEXT = 42
+SLICE_TEXTS = 1024
 HOLDOUT_BUCKETS = 10
 TOPIC_FEATURES = 1 << 13
 TOPICS = 8
@@ -31,32 +43,58 @@ CLUSTERS = 8
 SEED = 7
 
 
-def _chars(text):
-    """Lower-cased characters of a text, with spaces as word boundaries."""
-    return F.split(F.lower(F.concat(F.lit(" "), text, F.lit(" "))), "")
+def is_holdout(id_col) -> F.Column:
+    """One tenth of post ids, chosen by hash, never used for training."""
+    return F.pmod(F.xxhash64(id_col), F.lit(HOLDOUT_BUCKETS)) == F.lit(0)
 
 
-def language_features(df: DataFrame, text_col: str = "text") -> DataFrame:
-    """``grams``: every character unigram, bigram and trigram of the text, in one array."""
-    c = _chars(F.col(text_col))
-    n = F.size(c)
-    two = F.zip_with(F.slice(c, 1, n - 1), F.slice(c, 2, n - 1), lambda a, b: F.concat(a, b))
-    three = F.zip_with(two, F.slice(c, 3, n - 2), lambda a, b: F.concat(a, b))
-    return df.withColumn("grams", F.concat(c, two, three))
+def gram_counts(texts: DataFrame, features: int = HASH_FEATURES) -> DataFrame:
+    """``(lang, feature, n)``: how often each feature occurs in the texts ``(lang, text)`` of a language.
 
+    The row of the feature ``features`` has the number of texts.
+    """
 
-def language_pipeline() -> Pipeline:
-    stages = [
-        StringIndexer(inputCol="lang", outputCol="label", handleInvalid="skip"),
-        HashingTF(inputCol="grams", outputCol="features", numFeatures=HASH_FEATURES),
-        NaiveBayes(modelType="multinomial", smoothing=0.1),
-    ]
-    return Pipeline(stages=stages)
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[str, np.ndarray] = {}
+        for batch in batches:
+            for lang in batch["lang"].unique().to_pylist():
+                mine = batch.filter(pc.equal(batch["lang"], lang))
+                total = totals.setdefault(lang, np.zeros(features + 1, np.int64))
+                found = np.concatenate(gram_features(mine["text"], features)[0])
+                total[:features] += np.bincount(found, minlength=features + 1)[:features]
+                total[[WHOLE_TEXT, features]] += mine.num_rows
+        for lang, total in totals.items():
+            held = np.flatnonzero(total)
+            yield pa.record_batch({"lang": pa.array([lang] * len(held)), "feature": held, "n": total[held]})
 
+    counts = texts.select("lang", "text").mapInArrow(count, "lang string, feature bigint, n bigint")
+    return counts.groupBy("lang", "feature").agg(F.sum("n").alias("n"))
 
-def is_holdout(id_col) -> F.Column:
-    """One tenth of post ids, chosen by hash, never used for training."""
-    return F.pmod(F.xxhash64(id_col), F.lit(HOLDOUT_BUCKETS)) == F.lit(0)
+
+def language_model(counts: DataFrame, features: int = HASH_FEATURES) -> tuple[list[str], NaiveBayesModel]:
+    """Languages, the most frequent first, and the model fitted to their :func:`gram_counts`.
+
+    Naive Bayes needs only the sum of a language's texts, so their mean stands for all of them, with their number as its weight.
+    """
+    counts = stored(counts, "language-features")
+    sizes = counts.where(F.col("feature") == features).select("lang", F.col("n").cast("double").alias("weight"))
+    labels = [r.lang for r in sizes.orderBy(F.col("weight").desc(), "lang").collect()]
+
+    @F.udf(VectorUDT())
+    def mean(entries, weight):
+        return Vectors.sparse(features, [(e.feature, e.n / weight) for e in entries])
+
+    entries = counts.where(F.col("feature") < features).groupBy("lang").agg(F.collect_list(F.struct("feature", "n")).alias("entries"))
+    means = entries.join(sizes, "lang").select("lang", "weight", mean("entries", "weight").alias("features"))
+    indexed = StringIndexerModel.from_labels(labels, inputCol="lang", outputCol="label").transform(means)
+    return labels, NaiveBayes(modelType="multinomial", smoothing=0.1, weightCol="weight").fit(indexed)
+
+
+def _in_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Small enough for the arrays over their characters to stay in a core's cache."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, SLICE_TEXTS):
+            yield batch.slice(start, SLICE_TEXTS)
 
 
 def guess_languages(posts: DataFrame, languages: list[str] = LANGUAGES) -> DataFrame:
@@ -65,16 +103,22 @@ def guess_languages(posts: DataFrame, languages: list[str] = LANGUAGES) -> DataF
     Trains on posts labelled with one of ``languages`` outside the holdout
     and predicts every post, including unlabelled and odd-label ones.
     """
-    texts = posts.where(F.col("text").isNotNull() & ~F.col("text").rlike(r"^\s*\z")).select("id", "text", "lang")
-    feats = language_features(texts)
-    train = feats.where(F.col("lang").isin(languages) & ~is_holdout(F.col("id")))
-    model = language_pipeline().fit(train)
-    labels = model.stages[0].labels
-    # The fitted label indexer would drop rows whose language it never saw
-    # (null, und, en-gb); prediction ignores the label, so give every row a known one.
-    scored = model.transform(feats.withColumn("lang", F.lit(labels[0])))
-    decode = IndexToString(inputCol="prediction", outputCol="predicted", labels=labels)
-    return decode.transform(scored).select("id", "predicted")
+    texts = posts.where(F.col("text").isNotNull() & ~F.col("text").rlike(r"^\s*\z"))
+    # Spaces mark where words begin and end.
+    texts = texts.select("id", "lang", F.lower(F.concat(F.lit(" "), "text", F.lit(" "))).alias("text"))
+    labels, model = language_model(gram_counts(texts.where(F.col("lang").isin(languages) & ~is_holdout(F.col("id")))))
+    # The last row is for no feature.
+    chances = np.vstack([model.theta.toArray().T, np.zeros(len(labels))])
+    always = model.pi.toArray() + chances[WHOLE_TEXT]
+
+    def predict(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = pa.array(labels)
+        for batch in _in_slices(batches):
+            (one, two, three), firsts = gram_features(batch["text"], len(chances) - 1)
+            scores = np.add.reduceat(chances[one] + chances[two] + chances[three], firsts) + always
+            yield pa.record_batch({"id": batch["id"], "predicted": names.take(pa.array(scores.argmax(axis=1)))})
+
+    return texts.select("id", "text").mapInArrow(predict, f"id {texts.schema['id'].dataType.simpleString()}, predicted string")
 
 
 def user_vectors(edges: DataFrame, features: int = TOPIC_FEATURES, weight: str = "tf") -> DataFrame:

@@ -3,11 +3,14 @@
 import math
 import os
 
+import pyarrow as pa
 import pytest
 
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import functions as F
 
 from kindred.functions.time import post_time_millis
+from kindred.operators.grams import gram_features
 from kindred.operators import models as ML
 from kindred.operators import posts as P
 from kindred.operators import vocab as V
@@ -167,3 +170,23 @@ def test_pared_posts_in_sql_equal_the_dataframe_form(spark, odd):
 
     raw = tables.posts(spark, odd)
     assert sorted(map(repr, P.pare_posts_sql(raw).collect())) == sorted(map(repr, P.pare_posts(raw).collect()))
+
+
+def test_grams_of_many_texts_have_the_features_of_single_ones(spark):
+    # Invented texts, made up for the test, with characters of one to four bytes.
+    texts = ["left out", " añ€𝒳𝒳𝒳é 1 ", " a ", " ab cd "]
+    single, size = HashingTF(numFeatures=ML.HASH_FEATURES), ML.HASH_FEATURES
+    found, firsts = gram_features(pa.array(texts).slice(1), size)
+    for n, features in enumerate(found, 1):
+        assert features.tolist() == [single.indexOf(t[i : i + n]) if i + n <= len(t) else size for t in texts[1:] for i in range(len(t))]
+    assert firsts.tolist() == [0, len(texts[1]), len(texts[1]) + len(texts[2])]
+
+
+def test_language_model_is_fitted_to_one_row_for_each_language(spark):
+    texts = spark.createDataFrame([("en", " the "), ("en", " a the "), ("fr", " le ")], "lang string, text string")
+    counts = ML.gram_counts(texts)
+    labels, model = ML.language_model(counts)
+    assert labels == ["en", "fr"] and model.numFeatures == ML.HASH_FEATURES
+    the = HashingTF(numFeatures=ML.HASH_FEATURES).indexOf("the")
+    assert {(r.lang, r.n) for r in counts.where(F.col("feature") == the).collect()} == {("en", 2)}
+    assert [round(math.exp(p), 3) for p in model.pi.toArray()] == [round(2.1 / 3.2, 3), round(1.1 / 3.2, 3)]
