@@ -57,6 +57,21 @@ def test_users_only_meet_others_of_their_part(spark):
     assert sorted(map(tuple, got)) == sorted((a, b, s) for (a, b), s in scores.items() if s)
 
 
+def test_rows_that_leave_tasks_do_not_grow_with_the_number_of_blocks(spark):
+    rng = random.Random(9)
+    held = {u: [0, *rng.sample(range(1, 30), 6)] for u in range(90)}
+    apart = {(u, v) for u in held for v in rng.sample(range(90), 5)}
+    users = spark.createDataFrame(list(held.items()), "uid long, words array<long>")
+    barred = spark.createDataFrame(sorted(apart), "user long, uid long")
+    found = B.compared(M._as_asked(users), M._as_others(users), 2, barred, block_users=3)
+    best = {}
+    for row in found.collect():
+        best.setdefault(row.user, []).append((-row.score, row.other))
+    assert max(map(len, best.values())) <= 2 * 8
+    scores = {u: sorted((-len(set(held[u]) & set(held[v])), v) for v in held if v != u and (u, v) not in apart) for u in held}
+    assert {u: sorted(rows)[:2] for u, rows in best.items()} == {u: rows[:2] for u, rows in scores.items()}
+
+
 def test_small_files_share_a_micro_batch(spark):
     out = work_dir(spark, "small-files")
     spark.range(6).repartition(6).write.parquet(f"{out}/numbers.parquet")
